@@ -59,7 +59,7 @@ def to_points(feed: DataFrame, keep: list[str] | None = None,
     return feed.select(
         *(keep or []),
         F.lit(measurement).alias("measurement"),
-        F.try_cast(F.get_json_object(text, "$.Datetime"), "timestamp").alias("time"),
+        F.get_json_object(text, "$.Datetime").try_cast("timestamp").alias("time"),
         F.create_map().cast("map<string,string>").alias("tags"),
         F.try_parse_json(text).alias("fields"),
     )
