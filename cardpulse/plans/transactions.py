@@ -133,3 +133,18 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = decode_transactions(_topic(spark, tables_dir), fields=["txn_datetime"],
                                keep=["partition", "offset", "timestamp"])
     return reports.lateness_profile(rows)
+
+
+def topic_replay_decode(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+    """Replay the raw topic from its earliest record to the end and decode the nine table fields.
+
+    Plain and string-wrapped objects decode alike. With ``servers`` the replay
+    reads Kafka from the earliest to the latest offsets; otherwise the archived table.
+    """
+    from ..sources.topics import read_topic
+    use_job_settings(spark)
+    if servers:
+        records = read_topic(spark, "txn-raw", servers=servers, starting="earliest", ending="latest")
+    else:
+        records = read_table(spark, tables_dir, "txn_topic")
+    return decode_transactions(records, fields=TABLE_FIELDS, unwrap=True)

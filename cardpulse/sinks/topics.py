@@ -20,12 +20,51 @@ def publish(df: DataFrame, topic: str, servers: str | None = None, path: str | N
         return
     if not path:
         raise ValueError("give Kafka servers or an archived topic path")
-    archived_layout(msgs, topic, partitions).write.mode("append").parquet(path)
+    archived_layout(msgs, topic, next_offset(msgs.sparkSession, path), partitions) \
+        .write.mode("append").parquet(path)
 
 
-def archived_layout(msgs: DataFrame, topic: str, partitions: int = 8) -> DataFrame:
-    """Record layout of an archived topic for (key, value) messages."""
+def next_offset(spark, path: str) -> int:
+    """First free offset of an archived topic folder (0 when it does not exist yet)."""
+    try:
+        top = spark.read.parquet(path).agg(F.max("offset")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 0
+        raise
+    return 0 if top is None else int(top) + 1
+
+
+def archived_layout(msgs: DataFrame, topic: str, first_offset: int = 0, partitions: int = 8) -> DataFrame:
+    """Record layout of an archived topic for (key, value) messages.
+
+    Keyed messages hash to a partition by key (unkeyed ones by value). Offsets
+    are unique and above every earlier offset of the folder, but not dense: they
+    are assigned inside each task, with no global numbering pass.
+    """
     part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int")
     return msgs.select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"),
-                       F.monotonically_increasing_id().alias("offset"),
+                       (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def publish_stream(stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
+                   path: str | None = None, trigger: str | None = "5 seconds",
+                   available_now: bool = False, partitions: int = 8):
+    """Start a stream that appends its (key, value) rows to a topic, at least once.
+
+    Offsets and progress live in ``checkpoint``; a restart resumes from it.
+    """
+    msgs = stream.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    writer = msgs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    if servers:
+        return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).start())
+    if not path:
+        raise ValueError("give Kafka servers or an archived topic path")
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, topic, path=path, partitions=partitions)
+
+    return writer.foreachBatch(append_batch).start()

@@ -33,10 +33,12 @@ def read_topic(spark: SparkSession, topic: str, servers: str | None = None, path
 
 def read_topic_stream(spark: SparkSession, topic: str, servers: str | None = None,
                       path: str | None = None, starting: str = "earliest",
-                      max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, file_pattern: str | None = None,
+                      options: dict | None = None) -> DataFrame:
     """Subscribe to a topic as a stream; lost offsets are tolerated, not fatal.
 
-    ``max_per_trigger`` caps records (Kafka) or files (archived folder) per micro-batch.
+    ``max_per_trigger`` caps records (Kafka) or files (archived folder) per
+    micro-batch. ``file_pattern`` picks the topic's files inside a shared folder.
     """
     if servers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -50,6 +52,8 @@ def read_topic_stream(spark: SparkSession, topic: str, servers: str | None = Non
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet").option("path", path)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        if file_pattern:
+            reader = reader.option("pathGlobFilter", file_pattern)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
