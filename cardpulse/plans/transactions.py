@@ -18,6 +18,127 @@ from ..tables import read_table
 
 REPORT_FIELDS = ["card_type", "state", "gender", "amount", "txn_datetime"]
 
+# DuckDB reference SQL (used by the tests to check these jobs on another engine).
+# Distinct records of txn_topic decoded as the jobs decode them: a JSON object
+# only, exact field names, text verbatim, amount only from a JSON integer within
+# 32 bits, txn_datetime 'yyyy-MM-dd HH:mm:ss' (or with 'T'), else null.
+DECODED_MESSAGES_SQL = """
+records AS (
+  SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS broker_ts
+  FROM txn_topic GROUP BY "partition", "offset"
+), texts AS (
+  SELECT "partition", "offset", broker_ts, decode(value) AS t FROM records
+), objects AS (
+  SELECT "partition", "offset", broker_ts,
+         CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM texts
+), decoded AS (
+  SELECT "partition", "offset", broker_ts,
+    json_extract_string(j, '$.card_no') AS card_no,
+    json_extract_string(j, '$.age') AS age,
+    json_extract_string(j, '$.gender') AS gender,
+    json_extract_string(j, '$.card_type') AS card_type,
+    json_extract_string(j, '$.city') AS city,
+    json_extract_string(j, '$.state') AS state,
+    CASE WHEN regexp_matches(json_extract_string(j, '$.txn_datetime'),
+                             '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(replace(json_extract_string(j, '$.txn_datetime'), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+    END AS txn_datetime,
+    CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.amount') AS INTEGER) END AS amount,
+    json_extract_string(j, '$.expense_type') AS expense_type,
+    json_extract_string(j, '$.txn_type') AS txn_type,
+    json_extract_string(j, '$.merchant') AS merchant,
+    json_extract_string(j, '$.payment_type') AS payment_type
+  FROM objects
+)"""
+
+JSON_DECODE_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_no, age, gender, card_type, city, state, txn_datetime, amount,
+       expense_type, txn_type, merchant, payment_type FROM decoded"""
+
+CONFORMED_COLUMNS_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_no, age, gender, card_type, city, state, txn_datetime, amount,
+       expense_type FROM decoded"""
+
+EVENT_TIME_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", txn_datetime AS "Datetime" FROM decoded"""
+
+GENDER_FLAGS_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", gender,
+       CASE WHEN gender = 'M' THEN 1 ELSE 0 END AS "Male",
+       CASE WHEN gender = 'F' THEN 1 ELSE 0 END AS "Female" FROM decoded"""
+
+TIER_FLAGS_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_type,
+       CASE WHEN card_type = 'Platinum' THEN 1 ELSE 0 END AS "Platinum",
+       CASE WHEN card_type = 'Silver' THEN 1 ELSE 0 END AS "Silver",
+       CASE WHEN card_type = 'Gold' THEN 1 ELSE 0 END AS "Gold",
+       CASE WHEN card_type = 'Signature' THEN 1 ELSE 0 END AS "Signature" FROM decoded"""
+
+OUTPUT_NAMES_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_no AS "Card_no", card_type AS "Card_type", state AS "State",
+       expense_type AS "Expense_type", amount AS "Amount", amount AS "Revenue" FROM decoded"""
+
+# Five-minute spend report per card tier and state.
+FIVE_MINUTE_SPEND_REPORT_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT strftime(time_bucket(INTERVAL 5 MINUTE, txn_datetime), '%Y-%m-%d %H:%M:%S') AS "start",
+       strftime(time_bucket(INTERVAL 5 MINUTE, txn_datetime) + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M:%S') AS "end",
+       card_type AS "Card_type", state AS "State",
+       CAST(sum(CASE WHEN gender = 'M' THEN 1 ELSE 0 END) AS BIGINT) AS "totalMale",
+       CAST(sum(CASE WHEN gender = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS "totalFemale",
+       CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM decoded WHERE txn_datetime IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
+WINDOWED_SPEND_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT card_type AS "Card_type", state AS "State",
+       time_bucket(INTERVAL 5 MINUTE, txn_datetime) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, txn_datetime) + INTERVAL 5 MINUTE AS window_end,
+       CAST(sum(CASE WHEN gender = 'M' THEN 1 ELSE 0 END) AS BIGINT) AS "totalMale",
+       CAST(sum(CASE WHEN gender = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS "totalFemale",
+       CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM decoded WHERE txn_datetime IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
+HOURLY_STATE_SPEND_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT date_trunc('hour', txn_datetime) AS window_start, state AS "State",
+       count(*) AS transactions,
+       CAST(sum(CASE WHEN gender = 'M' THEN 1 ELSE 0 END) AS BIGINT) AS "totalMale",
+       CAST(sum(CASE WHEN gender = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS "totalFemale",
+       CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM decoded WHERE txn_datetime IS NOT NULL
+GROUP BY 1, 2"""
+
+STATE_EXPENSE_TOTALS_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT state AS "State", expense_type AS "Expense_type", count(*) AS transactions,
+       CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM decoded GROUP BY 1, 2"""
+
+MERCHANT_PAYMENT_TOTALS_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT merchant, payment_type, txn_type, count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM decoded GROUP BY 1, 2, 3"""
+
+CARD_DAILY_SPEND_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT card_no, CAST(txn_datetime AS DATE) AS day, count(*) AS transactions,
+       CAST(sum(amount) AS BIGINT) AS "Amount", max(amount) AS max_amount
+FROM decoded WHERE card_no IS NOT NULL AND txn_datetime IS NOT NULL GROUP BY 1, 2"""
+
+DISTINCT_CARDS_PER_STATE_DAY_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT state AS "State", CAST(txn_datetime AS DATE) AS day, count(*) AS transactions,
+       count(DISTINCT card_no) AS cards,
+       count(DISTINCT CASE WHEN gender = 'M' THEN card_no END) AS male_cards,
+       count(DISTINCT CASE WHEN gender = 'F' THEN card_no END) AS female_cards
+FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2"""
+
+LATENESS_PROFILE_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT to_timestamp(floor(epoch(broker_ts) / 3600) * 3600) AS hour, count(*) AS records,
+       count(txn_datetime) AS with_time,
+       count(*) FILTER (WHERE epoch(broker_ts) - epoch(txn_datetime) > 300) AS late_5min,
+       count(*) FILTER (WHERE epoch(txn_datetime) > epoch(broker_ts)) AS early,
+       max(epoch(broker_ts) - epoch(txn_datetime)) AS max_lateness_s
+FROM decoded GROUP BY 1"""
+
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_job_settings(spark)
