@@ -12,6 +12,34 @@ from ..sources.topics import RECORD_COLUMNS
 from ..tables import read_table
 
 
+# DuckDB reference SQL over feed_topic, for checks on another engine.
+FEED_RECORDS_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, any_value(topic) AS topic, "partition", "offset",
+       any_value("timestamp") AS "timestamp"
+FROM feed_topic GROUP BY "partition", "offset"
+"""
+
+FEED_WINDOW_TOTALS_SQL = """
+WITH records AS (
+  SELECT "partition", "offset", any_value(value) AS value FROM feed_topic GROUP BY "partition", "offset"
+), docs AS (
+  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM records
+), fields AS (
+  SELECT TRY_CAST(json_extract_string(j, '$.Datetime') AS TIMESTAMPTZ) AS t,
+         json_extract_string(j, '$.State') AS "State",
+         json_extract_string(j, '$.Expense_type') AS "Expense_type",
+         CASE WHEN json_type(j, '$.Male') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.Male') AS BIGINT) END AS male,
+         CASE WHEN json_type(j, '$.Female') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.Female') AS BIGINT) END AS female,
+         CASE WHEN json_type(j, '$.Revenue') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.Revenue') AS BIGINT) END AS revenue
+  FROM docs WHERE j IS NOT NULL
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, t) AS window_start, "State", "Expense_type", count(*) AS transactions,
+       CAST(coalesce(sum(male), 0) AS BIGINT) AS "totalMale", CAST(coalesce(sum(female), 0) AS BIGINT) AS "totalFemale",
+       CAST(sum(revenue) AS BIGINT) AS "Revenue"
+FROM fields WHERE t IS NOT NULL GROUP BY 1, 2, 3"""
+
+
 def _feed(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     use_job_settings(spark)
     return distinct_records(read_table(spark, tables_dir, "feed_topic").select(*columns))

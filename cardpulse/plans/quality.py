@@ -14,6 +14,113 @@ from ..session import use_job_settings, work_dir
 from ..tables import read_table
 
 
+from .transactions import DECODED_MESSAGES_SQL
+
+# DuckDB reference SQL for the audits (used by the tests on another engine).
+UNIQUE_KEY_GATE_SQL = """
+SELECT count(*) AS "rows", count(DISTINCT card_no) AS distinct_keys,
+       count(DISTINCT card_no) = count(*) AS passed
+FROM cards"""
+
+CARD_DUPLICATES_SQL = """
+WITH versions AS (
+  SELECT card_no, age, gender, card_type, city, state, count(*) AS n
+  FROM cards GROUP BY ALL
+)
+SELECT card_no, CAST(sum(n) AS BIGINT) AS "rows", count(*) AS versions, count(*) > 1 AS conflicting
+FROM versions GROUP BY card_no HAVING sum(n) >= 2"""
+
+CARD_CITY_MISMATCH_SQL = """
+SELECT DISTINCT c.card_no, c.city, c.state,
+       CASE WHEN c.city IS NULL OR c.state IS NULL THEN 'missing'
+            WHEN c.city NOT IN (SELECT city FROM cities) THEN 'unknown_city'
+            ELSE 'wrong_state' END AS issue
+FROM cards c
+WHERE NOT EXISTS (SELECT 1 FROM cities x WHERE x.city = c.city AND x.state = c.state)"""
+
+EXPENSE_RANGES_SQL = """
+WITH parts AS (
+  SELECT expense_type, regexp_replace(min_max, '\\s', '', 'g') AS mm FROM expense_ranges
+), bounds AS (
+  SELECT expense_type,
+         CASE WHEN regexp_matches(split_part(mm, ',', 1), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(split_part(mm, ',', 1) AS INTEGER) END AS lo,
+         CASE WHEN strpos(mm, ',') > 0 AND regexp_matches(substr(mm, strpos(mm, ',') + 1), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(substr(mm, strpos(mm, ',') + 1) AS INTEGER) END AS hi
+  FROM parts
+)
+SELECT expense_type, lo, hi, coalesce(lo <= hi, false) AS valid FROM bounds"""
+
+AMOUNT_RANGE_CHECK_SQL = "WITH " + DECODED_MESSAGES_SQL + ", ranges AS (" + EXPENSE_RANGES_SQL + """
+)
+SELECT d.expense_type, count(*) AS transactions,
+       count(*) FILTER (WHERE d.amount IS NULL) AS null_amounts,
+       min(d.amount) AS min_amount, max(d.amount) AS max_amount,
+       CASE WHEN bool_or(r.expense_type IS NOT NULL)
+            THEN count(*) FILTER (WHERE d.amount < r.lo OR d.amount > r.hi) END AS out_of_range
+FROM decoded d LEFT JOIN ranges r ON d.expense_type = r.expense_type
+GROUP BY d.expense_type"""
+
+MESSAGE_CARD_MISMATCH_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT d."partition", d."offset", d.card_no,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM cards c WHERE c.card_no = d.card_no) THEN 'unknown_card'
+            ELSE 'details_differ' END AS issue
+FROM decoded d
+WHERE d.card_no IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM cards c WHERE c.card_no = d.card_no
+    AND CAST(c.age AS VARCHAR) IS NOT DISTINCT FROM d.age AND c.gender IS NOT DISTINCT FROM d.gender
+    AND c.card_type IS NOT DISTINCT FROM d.card_type AND c.city IS NOT DISTINCT FROM d.city
+    AND c.state IS NOT DISTINCT FROM d.state)"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM txn_topic GROUP BY "partition"
+"""
+
+RETRY_SUSPECTS_SQL = """
+WITH records AS (
+  SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
+  FROM txn_topic GROUP BY "partition", "offset"
+)
+SELECT value, count(*) AS records, min(ts) AS first_seen, max(ts) AS last_seen
+FROM records WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING count(*) >= 2"""
+
+LUHN_SQL_BODY = """list_sum(list_transform(range(length({b})), lambda i:
+    CASE WHEN i % 2 = 0
+         THEN (CAST(substr({b}, length({b}) - i, 1) AS INTEGER) * 2)
+              - CASE WHEN CAST(substr({b}, length({b}) - i, 1) AS INTEGER) * 2 > 9 THEN 9 ELSE 0 END
+         ELSE CAST(substr({b}, length({b}) - i, 1) AS INTEGER) END))"""
+
+CARD_CHECK_DIGIT_SQL = """
+WITH numbers AS (
+  SELECT DISTINCT card_no, substr(card_no, 1, length(card_no) - 1) AS body
+  FROM cards WHERE regexp_matches(card_no, '^[0-9]{2,}$')
+), digits AS (
+  SELECT card_no, body, CAST((10 - (""" + LUHN_SQL_BODY.format(b="body") + """) % 10) % 10 AS INTEGER) AS check_digit
+  FROM numbers
+)
+SELECT card_no, body, check_digit, body || CAST(check_digit AS VARCHAR) AS completed FROM digits"""
+
+CARD_LUHN_AUDIT_SQL = """
+WITH numbers AS (
+  SELECT card_no, count(*) AS "rows" FROM cards GROUP BY card_no
+), checked AS (
+  SELECT card_no, "rows",
+         CASE WHEN regexp_matches(card_no, '^[0-9]+$')
+              THEN CAST((10 - (""" + LUHN_SQL_BODY.format(b="substr(card_no, 1, length(card_no) - 1)") + """) % 10) % 10 AS INTEGER)
+         END AS expected_last
+  FROM numbers
+)
+SELECT card_no, coalesce(regexp_matches(card_no, '^5[1-5][0-9]{14}$'), false) AS well_formed,
+       coalesce(expected_last = CAST(right(card_no, 1) AS INTEGER), false) AS luhn_valid,
+       expected_last, "rows"
+FROM checked"""
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_job_settings(spark)
     return read_table(spark, tables_dir, name)

@@ -53,6 +53,43 @@ records AS (
   FROM objects
 )"""
 
+# The same decoding, where a JSON string holding an object is unwrapped once first.
+UNWRAPPED_MESSAGES_SQL = DECODED_MESSAGES_SQL.replace(
+    "decode(value) AS t FROM records",
+    "CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'VARCHAR'"
+    " AND starts_with(ltrim(json_extract_string(decode(value), '$')), '{')"
+    " THEN json_extract_string(decode(value), '$') ELSE decode(value) END AS t FROM records")
+
+# Feed message value built from decoded columns: compact JSON, null fields left out.
+FEED_VALUE_SQL = """'{' || concat_ws(',',
+    CASE WHEN txn_datetime IS NOT NULL
+         THEN '"Datetime":"' || strftime(txn_datetime, '%Y-%m-%dT%H:%M:%S.%gZ') || '"' END,
+    '"Male":' || CASE WHEN gender = 'M' THEN 1 ELSE 0 END,
+    '"Female":' || CASE WHEN gender = 'F' THEN 1 ELSE 0 END,
+    '"Platinum":' || CASE WHEN card_type = 'Platinum' THEN 1 ELSE 0 END,
+    '"Silver":' || CASE WHEN card_type = 'Silver' THEN 1 ELSE 0 END,
+    '"Gold":' || CASE WHEN card_type = 'Gold' THEN 1 ELSE 0 END,
+    '"Signature":' || CASE WHEN card_type = 'Signature' THEN 1 ELSE 0 END,
+    CASE WHEN state IS NOT NULL THEN '"State":' || to_json(state) END,
+    CASE WHEN amount IS NOT NULL THEN '"Revenue":' || amount END,
+    CASE WHEN expense_type IS NOT NULL THEN '"Expense_type":' || to_json(expense_type) END) || '}'"""
+
+KEYED_FEED_MESSAGES_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_no AS key, """ + FEED_VALUE_SQL + """ AS value FROM decoded"""
+
+FEED_MESSAGES_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT card_no AS key, """ + FEED_VALUE_SQL + """ AS value FROM decoded"""
+
+UNWRAPPED_TABLE_FIELDS_SQL = "WITH " + UNWRAPPED_MESSAGES_SQL + """
+SELECT "partition", "offset", card_no, age, gender, card_type, city, state, txn_datetime, amount,
+       expense_type FROM decoded"""
+
+TOPIC_RECORDS_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, any_value(topic) AS topic, "partition", "offset",
+       any_value("timestamp") AS "timestamp"
+FROM txn_topic GROUP BY "partition", "offset"
+"""
+
 JSON_DECODE_SQL = "WITH " + DECODED_MESSAGES_SQL + """
 SELECT "partition", "offset", card_no, age, gender, card_type, city, state, txn_datetime, amount,
        expense_type, txn_type, merchant, payment_type FROM decoded"""

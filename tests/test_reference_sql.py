@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from cardpulse.plans import feed as fd
+from cardpulse.plans import logs as lg
+from cardpulse.plans import quality as qa
+from cardpulse.plans import shared as sh
 from cardpulse.plans import transactions as tx
 
 from conftest import assert_same_rows
@@ -23,6 +27,9 @@ CASES = {
     "card_daily_spend": (tx.card_daily_spend, tx.CARD_DAILY_SPEND_SQL),
     "distinct_cards_per_state_day": (tx.distinct_cards_per_state_day, tx.DISTINCT_CARDS_PER_STATE_DAY_SQL),
     "lateness_profile": (tx.lateness_profile, tx.LATENESS_PROFILE_SQL),
+    "keyed_json_encode": (tx.keyed_json_encode, tx.KEYED_FEED_MESSAGES_SQL),
+    "wrapped_json_decode": (tx.wrapped_json_decode, tx.UNWRAPPED_TABLE_FIELDS_SQL),
+    "topic_replay_decode": (tx.topic_replay_decode, tx.UNWRAPPED_TABLE_FIELDS_SQL),
 }
 
 
@@ -30,3 +37,42 @@ CASES = {
 def test_job_matches_reference_sql(name, spark, tables, duck):
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables), duck, sql)
+
+
+QUALITY_CASES = {
+    "unique_key_gate": (qa.unique_key_gate, qa.UNIQUE_KEY_GATE_SQL),
+    "card_duplicates_report": (qa.card_duplicates_report, qa.CARD_DUPLICATES_SQL),
+    "card_city_mismatch": (qa.card_city_mismatch, qa.CARD_CITY_MISMATCH_SQL),
+    "expense_range_parse": (qa.expense_range_parse, qa.EXPENSE_RANGES_SQL),
+    "amount_range_check": (qa.amount_range_check, qa.AMOUNT_RANGE_CHECK_SQL),
+    "message_card_mismatch": (qa.message_card_mismatch, qa.MESSAGE_CARD_MISMATCH_SQL),
+    "topic_offset_gaps": (qa.topic_offset_gaps, qa.TOPIC_OFFSET_GAPS_SQL),
+    "retry_suspects": (qa.retry_suspects, qa.RETRY_SUSPECTS_SQL),
+    "card_check_digit": (qa.card_check_digit, qa.CARD_CHECK_DIGIT_SQL),
+    "card_luhn_audit": (qa.card_luhn_audit, qa.CARD_LUHN_AUDIT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+def test_audit_matches_reference_sql(name, spark, tables, duck):
+    job, sql = QUALITY_CASES[name]
+    assert_same_rows(job(spark, tables), duck, sql)
+
+
+OTHER_CASES = {
+    "shared_table_transactions": (sh.shared_table_transactions, sh.SHARED_TRANSACTIONS_SQL),
+    "shared_window_report": (sh.shared_window_report, sh.SHARED_SPEND_REPORT_SQL),
+    "shared_window_report_dense": (sh.shared_window_report_dense, sh.SHARED_DENSE_SPEND_REPORT_SQL),
+    "transaction_log_ingest": (lg.transaction_log_ingest, lg.VALID_LOG_ROWS_SQL),
+    "window_report_from_log": (lg.window_report_from_log, lg.LOG_SPEND_REPORT_SQL),
+    "transaction_detail_scan": (lg.transaction_detail_scan, lg.TYPED_TABLE_ROWS_SQL),
+    "topic_replay": (fd.topic_replay, fd.FEED_RECORDS_SQL),
+    "shared_enriched_feed": (sh.shared_enriched_feed, sh.SHARED_FEED_SQL),
+    "feed_window_totals": (fd.feed_window_totals, fd.FEED_WINDOW_TOTALS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OTHER_CASES))
+def test_other_jobs_match_reference_sql(name, spark, tables, duck):
+    job, sql = OTHER_CASES[name]
+    assert_same_rows(job(spark, tables), duck, sql)
