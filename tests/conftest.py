@@ -5,16 +5,14 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 import time
-from collections import Counter
 
 import pytest
 
+from rowcompare import duck_for
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -51,56 +49,8 @@ def odd_tables() -> str:
     return data_dir("odd")
 
 
-def duck_for(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
-    return con
 
 
 @pytest.fixture(scope="session")
 def duck(tables):
     return duck_for(tables)
-
-
-def normalize(value):
-    """Engine-neutral form of one value for comparison."""
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, decimal.Decimal):
-        value = float(value)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6) if value != int(value) else int(value)
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def spark_rows(df) -> tuple[list[str], Counter]:
-    return df.columns, Counter(tuple(normalize(v) for v in row) for row in df.collect())
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
-    rel = con.sql(sql)
-    cols = list(rel.columns)
-    return cols, Counter(tuple(normalize(v) for v in row) for row in rel.fetchall())
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(con, sql)
-    assert s_cols == d_cols
-    missing = d_rows - s_rows
-    extra = s_rows - d_rows
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows only in the SQL result, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} only in Spark, e.g. {list(extra)[:3]}")

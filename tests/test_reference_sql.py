@@ -10,7 +10,7 @@ from cardpulse.plans import quality as qa
 from cardpulse.plans import shared as sh
 from cardpulse.plans import transactions as tx
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 CASES = {
     "json_decode": (tx.json_decode, tx.JSON_DECODE_SQL),
