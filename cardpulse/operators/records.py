@@ -16,8 +16,15 @@ RECORD_KEY = ["partition", "offset"]
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (partition, offset).
 
-    Stored copies are identical rows, so any survivor is the record. Project to the
-    columns a job needs before calling this: only they are shuffled, and the
-    partial aggregate removes most copies before the shuffle.
+    Stored copies of a record are identical rows, so after any projection that
+    keeps partition and offset they are still identical, and a plain ``distinct``
+    leaves exactly one row per record. Unlike ``dropDuplicates`` on the key
+    (``first()`` of every other column, which forces a sort-based aggregate), this
+    is a hash aggregate with no aggregate buffer. Project to the columns a job
+    needs first: only they are shuffled, and the map-side partial aggregate drops
+    most copies before the shuffle.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"records need their {missing} column(s) to be told apart")
+    return df.distinct()
