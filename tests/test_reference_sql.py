@@ -10,7 +10,7 @@ from cardpulse.plans import quality as qa
 from cardpulse.plans import shared as sh
 from cardpulse.plans import transactions as tx
 
-from rowcompare import assert_same_rows
+from rowcompare import assert_same_rows, duck_for
 
 CASES = {
     "json_decode": (tx.json_decode, tx.JSON_DECODE_SQL),
@@ -76,3 +76,17 @@ OTHER_CASES = {
 def test_other_jobs_match_reference_sql(name, spark, tables, duck):
     job, sql = OTHER_CASES[name]
     assert_same_rows(job(spark, tables), duck, sql)
+
+
+ALL_CASES = {**CASES, **QUALITY_CASES, **OTHER_CASES}
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    return duck_for(odd_tables)
+
+
+@pytest.mark.parametrize("name", sorted(ALL_CASES))
+def test_jobs_match_reference_sql_on_odd_tables(name, spark, odd_tables, odd_duck):
+    job, sql = ALL_CASES[name]
+    assert_same_rows(job(spark, odd_tables), odd_duck, sql)
