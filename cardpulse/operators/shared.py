@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from .lookups import bounded_broadcast
+
 # Expense categories, indexed by event_id % 7.
 EXPENSE_BY_EVENT = ["Bills", "Grocery", "Food", "Entertainment", "Fuel", "Travel", "Shopping"]
 
@@ -20,9 +22,9 @@ def derived_cards(customer: DataFrame, nation: DataFrame, region: DataFrame) ->
             .when(key % 8 < 6, "Platinum").otherwise("Signature"))
     geo = nation.join(region, nation.n_regionkey == region.r_regionkey).select(
         "n_nationkey", "n_name", "r_name")
-    # nation and region are fixed-size lookups (25 and 5 rows).
+    # nation and region are small lookups; broadcast them once their size is checked.
     return customer.select("c_custkey", "c_nationkey").join(
-        F.broadcast(geo), F.col("c_nationkey") == F.col("n_nationkey")).select(
+        bounded_broadcast(geo, max_rows=100_000), F.col("c_nationkey") == F.col("n_nationkey")).select(
         key.alias("card_id"),
         F.concat(F.lit("5"), (F.lit(1) + key % 5).cast("string"),
                  F.lpad(key.cast("string"), 14, "0")).alias("card_no"),
