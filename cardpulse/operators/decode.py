@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.json_codec import parse_message, unwrap_json_string, value_text
 from ..functions.schemas import MESSAGE_FIELDS, TABLE_FIELDS
-from .records import RECORD_KEY, distinct_records
+from .records import RECORD_KEY, distinct_records, spread_thin_scan
 
 
 def decode_transactions(topic: DataFrame, fields: list[str] | None = None,
@@ -25,6 +25,8 @@ def decode_transactions(topic: DataFrame, fields: list[str] | None = None,
     """
     wanted = fields or MESSAGE_FIELDS
     carry = RECORD_KEY if keep is None else keep
+    if dedupe:
+        topic = spread_thin_scan(topic)
     text = value_text(F.col("value"))
     if unwrap:
         text = unwrap_json_string(text)

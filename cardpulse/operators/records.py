@@ -28,3 +28,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"records need their {missing} column(s) to be told apart")
     return df.distinct()
+
+
+def spread_thin_scan(records: DataFrame) -> DataFrame:
+    """Hash-distribute topic records by (partition, offset) when their scan is under-split.
+
+    A topic table stored as a few large files (or one large row group) is read by
+    fewer tasks than the cluster has cores, and the JSON decode fused into the
+    scan would run on those few tasks. Then the raw records are first spread by
+    record key: the decode runs on every core, and the later per-record
+    ``distinct`` finds its input already clustered, so it adds no shuffle. A scan
+    with enough splits is left alone: it decodes in parallel where it reads and
+    shuffles only the decoded fields.
+    """
+    if records.isStreaming:
+        return records
+    parallelism = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= parallelism:
+        return records
+    return records.repartition(parallelism, *RECORD_KEY)

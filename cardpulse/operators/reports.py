@@ -7,6 +7,8 @@ therefore costs one partial row per task, not one row per transaction.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.flags import gender_indicators
@@ -33,6 +35,30 @@ def spend_measures(gender: str = "gender", amount: str = "amount", count: bool =
     return measures
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_micros(duration: str) -> int:
+    """Length of a fixed duration such as '5 minutes' or '1 hour', in microseconds."""
+    match = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", duration)
+    if not match:
+        raise ValueError(f"unsupported window duration: {duration!r}")
+    return int(match.group(1)) * _UNIT_SECONDS[match.group(2)] * 1_000_000
+
+
+def tumbling_window(time: Column, duration: str) -> Column:
+    """The epoch-aligned window [start, end) holding ``time``, as a struct; null for a null time.
+
+    Plain arithmetic, unlike ``window()``, which adds a not-null filter that Catalyst
+    pushes down to the scan, where it would parse each message a second time.
+    """
+    size = duration_micros(duration)
+    micros = F.unix_micros(time)
+    start = micros - F.pmod(micros, F.lit(size))
+    return F.when(time.isNotNull(), F.struct(F.timestamp_micros(start).alias("start"),
+                                             F.timestamp_micros(start + size).alias("end")))
+
+
 def windowed_spend(df: DataFrame, keys: dict[str, str] | None = None, time: str = "txn_datetime",
                    duration: str = "5 minutes", watermark: str | None = None,
                    count: bool = False) -> DataFrame:
@@ -41,13 +67,21 @@ def windowed_spend(df: DataFrame, keys: dict[str, str] | None = None, time: str
     Rows without an event time are dropped; null keys form their own group; text
     keys are grouped verbatim. With ``watermark`` (streams only) rows later than
     the watermark are dropped and finished windows are evicted from state.
+
+    Rows without time are dropped after the aggregate, by a condition on an
+    aggregate output that cannot be pushed below the record dedupe: pushing it
+    down would parse each message twice to save about one row in a hundred.
     """
     keys = keys or {"Card_type": "card_type", "State": "state"}
-    rows = df.where(F.col(time).isNotNull())
-    if watermark:
-        rows = rows.withWatermark(time, watermark)
-    return (rows.groupBy(*_keys(keys), F.window(F.col(time), duration).alias("window"))
-            .agg(*spend_measures(count=count)))
+    measures = [*spend_measures(count=count), F.count(F.col(time)).alias("_timed")]
+    if watermark or df.isStreaming:
+        rows = df.where(F.col(time).isNotNull())
+        if watermark:
+            rows = rows.withWatermark(time, watermark)
+        return rows.groupBy(*_keys(keys), F.window(F.col(time), duration).alias("window")) \
+            .agg(*measures).drop("_timed")
+    agg = df.groupBy(*_keys(keys), tumbling_window(F.col(time), duration).alias("window")).agg(*measures)
+    return agg.where(F.col("_timed") > 0).drop("_timed")
 
 
 def window_bounds_as_timestamps(agg: DataFrame, keys: list[str]) -> DataFrame:
@@ -88,14 +122,17 @@ def card_daily_spend(df: DataFrame) -> DataFrame:
     """Spend, count and largest amount per card and UTC day.
 
     One card may dominate the table; the partial aggregate folds its rows per task
-    before the shuffle, so the hot key never gathers raw rows in one task.
+    before the shuffle, so the hot key never gathers raw rows in one task. Rows
+    without card or time fall into null groups that are dropped after the aggregate.
     """
-    rows = df.where(F.col("card_no").isNotNull() & F.col("txn_datetime").isNotNull())
-    return rows.groupBy("card_no", F.to_date("txn_datetime").alias("day")).agg(
+    agg = df.groupBy("card_no", F.to_date("txn_datetime").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast("bigint").alias("Amount"),
         F.max("amount").alias("max_amount"),
+        F.count("card_no").alias("_carded"),
+        F.count("txn_datetime").alias("_timed"),
     )
+    return agg.where((F.col("_carded") > 0) & (F.col("_timed") > 0)).drop("_carded", "_timed")
 
 
 def distinct_cards_per_state_day(df: DataFrame) -> DataFrame:
@@ -103,38 +140,43 @@ def distinct_cards_per_state_day(df: DataFrame) -> DataFrame:
 
     Two grouped aggregates instead of several DISTINCT aggregates: first per
     (state, day, card), then per (state, day). No Expand doubling the rows, and the
-    first level combines a hot card's rows map-side.
+    first level combines a hot card's rows map-side. Rows without time form a null
+    day, dropped at the end.
     """
-    rows = df.where(F.col("txn_datetime").isNotNull())
-    per_card = rows.groupBy(F.col("state").alias("State"), F.to_date("txn_datetime").alias("day"),
-                            "card_no").agg(
+    per_card = df.groupBy(F.col("state").alias("State"), F.to_date("txn_datetime").alias("day"),
+                          "card_no").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count("txn_datetime").alias("timed"),
         F.max(F.when(F.col("gender") == "M", 1)).alias("m"),
         F.max(F.when(F.col("gender") == "F", 1)).alias("f"),
     )
-    return per_card.groupBy("State", "day").agg(
+    agg = per_card.groupBy("State", "day").agg(
         F.sum("n").cast("bigint").alias("transactions"),
         F.count("card_no").alias("cards"),
         F.count(F.when(F.col("m") == 1, F.col("card_no"))).alias("male_cards"),
         F.count(F.when(F.col("f") == 1, F.col("card_no"))).alias("female_cards"),
+        F.sum("timed").alias("_timed"),
     )
+    return agg.where(F.col("_timed") > 0).drop("_timed")
 
 
 def distinct_cards_per_window(df: DataFrame, duration: str = "5 minutes",
                               relative_error: float = 0.02) -> DataFrame:
     """Approximate distinct cards next to exact transaction counts per window, tier and state.
 
-    HyperLogLog++ sketches merge map-side, so the shuffle carries one sketch per
-    group and task. The estimate is capped by the exact transaction count.
+    Only rows with time and card count. HyperLogLog++ sketches merge map-side, so
+    the shuffle carries one sketch per group and task. The estimate is capped by the
+    exact transaction count.
     """
-    rows = df.where(F.col("txn_datetime").isNotNull() & F.col("card_no").isNotNull())
-    agg = rows.groupBy(F.window("txn_datetime", duration).alias("window"),
-                       F.col("card_type").alias("Card_type"), F.col("state").alias("State")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("card_no", relative_error).alias("cards"),
+    carded = F.when(F.col("txn_datetime").isNotNull(), F.col("card_no"))
+    agg = df.groupBy(tumbling_window(F.col("txn_datetime"), duration).alias("window"),
+                     F.col("card_type").alias("Card_type"), F.col("state").alias("State")).agg(
+        F.count(carded).alias("transactions"),
+        F.approx_count_distinct(carded, relative_error).alias("cards"),
     )
-    return agg.select(F.col("window.start").alias("window_start"), "Card_type", "State",
-                      "transactions", F.least("cards", "transactions").alias("cards"))
+    return agg.where(F.col("transactions") > 0).select(
+        F.col("window.start").alias("window_start"), "Card_type", "State",
+        "transactions", F.least("cards", "transactions").alias("cards"))
 
 
 def lateness_profile(df: DataFrame, late_after_s: int = 300) -> DataFrame:
