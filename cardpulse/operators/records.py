@@ -8,7 +8,7 @@ never removed here).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 RECORD_KEY = ["partition", "offset"]
 
@@ -27,10 +27,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
     missing = [c for c in RECORD_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"records need their {missing} column(s) to be told apart")
-    return df.distinct()
+    return spread_thin_scan(df).distinct()
 
 
-def spread_thin_scan(records: DataFrame) -> DataFrame:
+def spread_thin_scan(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Hash-distribute topic records by (partition, offset) when their scan is under-split.
 
     A topic table stored as a few large files (or one large row group) is read by
@@ -39,11 +39,15 @@ def spread_thin_scan(records: DataFrame) -> DataFrame:
     record key: the decode runs on every core, and the later per-record
     ``distinct`` finds its input already clustered, so it adds no shuffle. A scan
     with enough splits is left alone: it decodes in parallel where it reads and
-    shuffles only the decoded fields.
+    shuffles only the decoded fields. ``keys`` defaults to the record key; rows
+    without one are spread by a hash of all their columns.
     """
     if records.isStreaming:
         return records
     parallelism = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= parallelism:
         return records
-    return records.repartition(parallelism, *RECORD_KEY)
+    if keys is None:
+        keys = RECORD_KEY if all(c in records.columns for c in RECORD_KEY) else []
+    spread_by = [F.col(k) for k in keys] or [F.xxhash64(*[F.col(c) for c in records.columns])]
+    return records.repartition(parallelism, *spread_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import checks, profiles
 from ..operators.decode import decode_transactions
 from ..operators.feed import feed_consistency
-from ..operators.records import distinct_records
+from ..operators.records import distinct_records, spread_thin_scan
 from ..functions.json_codec import parse_message, value_text
 from ..functions.schemas import MESSAGE_FIELDS
 from ..session import use_job_settings, work_dir
@@ -181,8 +181,9 @@ def retry_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records with broken indicators, missing fields, bad revenue or unexpected keys."""
-    feed = distinct_records(_t(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
-    return feed_consistency(feed)
+    feed = spread_thin_scan(_t(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
+    # Issues are computed per stored row, then copies collapse on the narrow result.
+    return distinct_records(feed_consistency(feed))
 
 
 def quarantine_split(topic: DataFrame) -> DataFrame:
@@ -193,16 +194,18 @@ def quarantine_split(topic: DataFrame) -> DataFrame:
     decoded fields. Written partitioned by outcome, clean readers prune straight to
     their partition and no record is decoded twice.
     """
-    records = distinct_records(topic.select("partition", "offset", "value"))
+    records = spread_thin_scan(topic.select("partition", "offset", "value"))
     msg = parse_message(value_text(F.col("value")))
     decoded = records.select("partition", "offset", "value", *[msg[n].alias(n) for n in MESSAGE_FIELDS])
     reason, null_fields = checks.quarantine_reason(F.col("value"), {n: F.col(n) for n in MESSAGE_FIELDS})
-    return decoded.select(
+    # Judged per stored row; copies then collapse on the result, in which only
+    # quarantined records still carry their raw bytes.
+    return distinct_records(decoded.select(
         "partition", "offset",
         F.when(reason.isNull(), "clean").otherwise("quarantine").alias("outcome"),
         reason.alias("reason"), null_fields.alias("null_fields"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
-        *MESSAGE_FIELDS)
+        *MESSAGE_FIELDS))
 
 
 def write_quarantine_split(judged: DataFrame, path: str) -> None:
