@@ -57,6 +57,6 @@ def feed_window_totals(feed: DataFrame, duration: str = "5 minutes") -> DataFram
 
 
 def feed_consistency(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Feed records with at least one issue, issues sorted alphabetically."""
+    """Issues of every feed record, sorted alphabetically (empty when the record is sound)."""
     keep = keep or ["partition", "offset"]
-    return feed.select(*keep, F.array_sort(feed_issues(feed)).alias("issues")).where(F.size("issues") > 0)
+    return feed.select(*keep, F.array_sort(feed_issues(feed)).alias("issues"))

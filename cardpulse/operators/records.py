@@ -8,12 +8,12 @@ never removed here).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 RECORD_KEY = ["partition", "offset"]
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, keep_if: Column | None = None) -> DataFrame:
     """One row per (partition, offset).
 
     Stored copies of a record are identical rows, so after any projection that
@@ -23,11 +23,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
     is a hash aggregate with no aggregate buffer. Project to the columns a job
     needs first: only they are shuffled, and the map-side partial aggregate drops
     most copies before the shuffle.
+
+    ``keep_if`` keeps only records for which it holds. It is evaluated as an
+    aggregate of the dedupe, over columns already computed, so Catalyst cannot
+    push it below the dedupe into the scan, where it would repeat the JSON parse.
     """
     missing = [c for c in RECORD_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"records need their {missing} column(s) to be told apart")
-    return spread_thin_scan(df).distinct()
+    spread = spread_thin_scan(df)
+    if keep_if is None:
+        return spread.distinct()
+    kept = spread.groupBy(*df.columns).agg(F.max(F.coalesce(keep_if, F.lit(False)).cast("int")).alias("_keep"))
+    return kept.where(F.col("_keep") == 1).drop("_keep")
 
 
 def spread_thin_scan(records: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -183,7 +183,7 @@ def feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records with broken indicators, missing fields, bad revenue or unexpected keys."""
     feed = spread_thin_scan(_t(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
     # Issues are computed per stored row, then copies collapse on the narrow result.
-    return distinct_records(feed_consistency(feed))
+    return distinct_records(feed_consistency(feed), keep_if=F.size("issues") > 0)
 
 
 def quarantine_split(topic: DataFrame) -> DataFrame:

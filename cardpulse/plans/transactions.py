@@ -7,12 +7,15 @@ copies of a record by (partition, offset), then computes its result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.schemas import TABLE_FIELDS
+from ..functions.schemas import MESSAGE_FIELDS, TABLE_FIELDS
 from ..operators import reports
 from ..operators.decode import conform_columns, decode_transactions, output_names as rename_outputs
 from ..operators.enrich import feed_messages, transaction_messages, with_gender_flags, with_tier_flags
+from ..operators.records import distinct_records
 from ..session import use_job_settings
 from ..tables import read_table
 
@@ -229,8 +232,9 @@ def keyed_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer message bytes re-encoded from records whose twelve fields all decode."""
-    rows = decoded(spark, tables_dir)
-    complete = rows.dropna(how="any")
+    rows = decode_transactions(_topic(spark, tables_dir), dedupe=False)
+    all_set = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in MESSAGE_FIELDS])
+    complete = distinct_records(rows, keep_if=all_set)
     return transaction_messages(complete, keep=["partition", "offset"])
 
 

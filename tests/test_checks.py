@@ -138,7 +138,7 @@ def test_feed_checks_and_fields(spark):
               '{"Male":1,"Female":1,"Gold":1,"Silver":1,"Revenue":"200","meta":{"a":1}}',
               "heartbeat", "[1,2]"]
     feed = topic_rows(spark, values, topic="txn-enriched")
-    issues = {r["offset"]: r["issues"] for r in feed_consistency(feed).collect()}
+    issues = {r["offset"]: r["issues"] for r in feed_consistency(feed).collect() if r["issues"]}
     assert issues == {1: ["extra_keys", "indicator_conflict", "missing_datetime", "missing_state",
                           "revenue_not_integer"], 2: ["not_object"], 3: ["not_object"]}
     fields = {(r["offset"], r["field"]): (r["json_type"], r["value_text"]) for r in json_fields(feed).collect()}
