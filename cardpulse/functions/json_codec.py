@@ -51,15 +51,33 @@ def unwrap_json_string(text: Column) -> Column:
     return F.when(is_wrapped, inner).otherwise(text)
 
 
-def parse_message(text: Column, fields: list[str] | None = None) -> Column:
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def parse_wire(text: Column, fields: list[str] | None = None, flag_corrupt: bool = False) -> Column:
+    """The raw parsed message: a struct of the wire fields.
+
+    With ``flag_corrupt`` the struct also carries ``_corrupt_record``, which the
+    same parse leaves null exactly when the text is a JSON object whose fields all
+    have their declared types.
+    """
+    wanted = fields or MESSAGE_FIELDS
+    schema = T.StructType([f for f in WIRE_SCHEMA.fields if f.name in wanted])
+    options = dict(PARSE_OPTIONS)
+    if flag_corrupt:
+        schema = schema.add(CORRUPT_FIELD, T.StringType())
+        options["columnNameOfCorruptRecord"] = CORRUPT_FIELD
+    return F.from_json(text, schema, options)
+
+
+def parse_message(text: Column, fields: list[str] | None = None, raw: Column | None = None) -> Column:
     """Parse message text into a struct of the message fields (``txn_datetime`` typed).
 
     ``fields`` limits the struct to the fields a job needs, so the parser skips
-    the rest of each message.
+    the rest of each message. ``raw`` reuses an existing ``parse_wire`` result.
     """
     wanted = fields or MESSAGE_FIELDS
-    schema = T.StructType([f for f in WIRE_SCHEMA.fields if f.name in wanted])
-    raw = F.from_json(text, schema, PARSE_OPTIONS)
+    raw = raw if raw is not None else parse_wire(text, wanted)
     return F.struct(*[
         (parse_event_time(raw[name]) if name == "txn_datetime" else raw[name]).alias(name)
         for name in wanted

@@ -8,7 +8,7 @@ from ..operators import checks, profiles
 from ..operators.decode import decode_transactions
 from ..operators.feed import feed_consistency
 from ..operators.records import distinct_records, spread_thin_scan
-from ..functions.json_codec import parse_message, value_text
+from ..functions.json_codec import CORRUPT_FIELD, parse_message, parse_wire, value_text
 from ..functions.schemas import MESSAGE_FIELDS
 from ..session import use_job_settings, work_dir
 from ..tables import read_table
@@ -121,6 +121,29 @@ SELECT card_no, coalesce(regexp_matches(card_no, '^5[1-5][0-9]{14}$'), false) AS
 FROM checked"""
 
 
+DECODE_QUARANTINE_SQL = "WITH " + DECODED_MESSAGES_SQL + """, judged AS (
+  SELECT d.*, r.value,
+    list_filter([CASE WHEN card_no IS NULL THEN 'card_no' END, CASE WHEN age IS NULL THEN 'age' END,
+                 CASE WHEN gender IS NULL THEN 'gender' END, CASE WHEN card_type IS NULL THEN 'card_type' END,
+                 CASE WHEN city IS NULL THEN 'city' END, CASE WHEN state IS NULL THEN 'state' END,
+                 CASE WHEN txn_datetime IS NULL THEN 'txn_datetime' END, CASE WHEN amount IS NULL THEN 'amount' END,
+                 CASE WHEN expense_type IS NULL THEN 'expense_type' END,
+                 CASE WHEN txn_type IS NULL THEN 'txn_type' END, CASE WHEN merchant IS NULL THEN 'merchant' END,
+                 CASE WHEN payment_type IS NULL THEN 'payment_type' END], lambda x: x IS NOT NULL) AS nulls,
+    CASE WHEN r.value IS NULL OR octet_length(r.value) = 0 THEN 'empty'
+         WHEN NOT json_valid(decode(r.value)) THEN 'unparseable'
+         WHEN json_type(decode(r.value)) = 'VARCHAR'
+              AND coalesce(json_valid(json_extract_string(decode(r.value), '$')), false)
+              AND json_type(json_extract_string(decode(r.value), '$')) = 'OBJECT' THEN 'wrapped'
+         WHEN json_type(decode(r.value)) <> 'OBJECT' THEN 'not_object'
+    END AS early_reason
+  FROM decoded d JOIN records r USING ("partition", "offset")
+)
+SELECT "partition", "offset", coalesce(early_reason, 'invalid_fields') AS reason,
+       CASE WHEN early_reason IS NULL THEN nulls ELSE []::VARCHAR[] END AS null_fields, value
+FROM judged WHERE early_reason IS NOT NULL OR len(nulls) > 0"""
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_job_settings(spark)
     return read_table(spark, tables_dir, name)
@@ -195,9 +218,13 @@ def quarantine_split(topic: DataFrame) -> DataFrame:
     their partition and no record is decoded twice.
     """
     records = spread_thin_scan(topic.select("partition", "offset", "value"))
-    msg = parse_message(value_text(F.col("value")))
-    decoded = records.select("partition", "offset", "value", *[msg[n].alias(n) for n in MESSAGE_FIELDS])
-    reason, null_fields = checks.quarantine_reason(F.col("value"), {n: F.col(n) for n in MESSAGE_FIELDS})
+    raw = parse_wire(value_text(F.col("value")), flag_corrupt=True)
+    msg = parse_message(value_text(F.col("value")), raw=raw)
+    clean_object = raw.isNotNull() & raw[CORRUPT_FIELD].isNull()
+    decoded = records.select("partition", "offset", "value", clean_object.alias("_object"),
+                             *[msg[n].alias(n) for n in MESSAGE_FIELDS])
+    reason, null_fields = checks.quarantine_reason(F.col("value"), {n: F.col(n) for n in MESSAGE_FIELDS},
+                                                   is_object=F.col("_object"))
     # Judged per stored row; copies then collapse on the result, in which only
     # quarantined records still carry their raw bytes.
     return distinct_records(decoded.select(

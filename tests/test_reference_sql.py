@@ -50,6 +50,7 @@ QUALITY_CASES = {
     "retry_suspects": (qa.retry_suspects, qa.RETRY_SUSPECTS_SQL),
     "card_check_digit": (qa.card_check_digit, qa.CARD_CHECK_DIGIT_SQL),
     "card_luhn_audit": (qa.card_luhn_audit, qa.CARD_LUHN_AUDIT_SQL),
+    "decode_quarantine": (qa.decode_quarantine, qa.DECODE_QUARANTINE_SQL),
 }
 
 
