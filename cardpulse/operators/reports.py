@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.flags import gender_indicators
 from ..functions.times import utc_text
@@ -192,3 +192,47 @@ def lateness_profile(df: DataFrame, late_after_s: int = 300) -> DataFrame:
         F.count(F.when(F.col("txn_datetime") > F.col("timestamp"), 1)).alias("early"),
         F.max(lateness).alias("max_lateness_s"),
     )
+
+
+def tier_mix(df: DataFrame) -> DataFrame:
+    """Spend and transactions per state, UTC day and card tier, with the tier's share of the
+    state's daily spend and transactions.
+
+    The share is a window over the (state, day) totals, which are already
+    aggregated: the window sorts a few rows per state and day, never raw transactions.
+    """
+    per_tier = df.groupBy(F.col("state").alias("State"), F.to_date("txn_datetime").alias("day"),
+                          F.col("card_type").alias("Card_type")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").cast("bigint").alias("Amount"),
+        F.count("txn_datetime").alias("_timed"))
+    timed = per_tier.where(F.col("_timed") > 0).drop("_timed")
+    day = Window.partitionBy("State", "day")
+    return timed.select(
+        "State", "day", "Card_type", "transactions", "Amount",
+        (F.col("transactions") / F.sum("transactions").over(day)).alias("transaction_share"),
+        (F.col("Amount") / F.sum("Amount").over(day)).alias("amount_share"))
+
+
+def feed_reconciliation(report_side: DataFrame, feed_side: DataFrame) -> DataFrame:
+    """Compare per-window totals computed from raw messages with those from the feed.
+
+    Both inputs hold window_start, State, Expense_type, transactions and Revenue;
+    a full outer join on the key shows groups missing on either side, and the
+    differences show lost or repeated feed messages.
+    """
+    key = ["window_start", "State", "Expense_type"]
+    raw = report_side.select(*key, F.col("transactions").alias("raw_transactions"),
+                             F.col("Revenue").alias("raw_revenue"))
+    fed = feed_side.select(*key, F.col("transactions").alias("feed_transactions"),
+                           F.col("Revenue").alias("feed_revenue"))
+    cond = [raw[k].eqNullSafe(fed[k]) for k in key]
+    joined = raw.join(fed, cond[0] & cond[1] & cond[2], "full_outer")
+    return joined.select(
+        *[F.coalesce(raw[k], fed[k]).alias(k) for k in key],
+        F.coalesce("raw_transactions", F.lit(0)).alias("raw_transactions"),
+        F.coalesce("feed_transactions", F.lit(0)).alias("feed_transactions"),
+        "raw_revenue", "feed_revenue",
+        (F.coalesce("feed_transactions", F.lit(0)) - F.coalesce("raw_transactions", F.lit(0)))
+        .alias("transaction_gap"),
+        (F.coalesce("feed_revenue", F.lit(0)) - F.coalesce("raw_revenue", F.lit(0))).alias("revenue_gap"))

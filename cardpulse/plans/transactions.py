@@ -310,3 +310,37 @@ def topic_replay_decode(spark: SparkSession, tables_dir: str, servers: str | Non
     else:
         records = read_table(spark, tables_dir, "txn_topic")
     return decode_transactions(records, fields=TABLE_FIELDS, unwrap=True)
+
+
+TIER_MIX_SQL = "WITH " + DECODED_MESSAGES_SQL + """, per_tier AS (
+  SELECT state AS "State", CAST(txn_datetime AS DATE) AS day, card_type AS "Card_type",
+         count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS "Amount"
+  FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT "State", day, "Card_type", transactions, "Amount",
+       transactions / sum(transactions) OVER (PARTITION BY "State", day) AS transaction_share,
+       "Amount" / sum("Amount") OVER (PARTITION BY "State", day) AS amount_share
+FROM per_tier"""
+
+
+def tier_mix_per_state_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and transactions of each card tier within each state and UTC day, with shares."""
+    return reports.tier_mix(decoded(spark, tables_dir, ["state", "card_type", "amount", "txn_datetime"]))
+
+
+def feed_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per five-minute window, state and expense type: raw-message totals beside feed totals.
+
+    The raw side counts decoded transactions with an event time and sums their
+    amounts; the feed side is the feed's own window totals. Gaps point at lost or
+    repeated feed messages.
+    """
+    from ..operators import feed as feed_ops
+    rows = decoded(spark, tables_dir, ["state", "expense_type", "amount", "txn_datetime"])
+    raw = rows.groupBy(reports.tumbling_window(F.col("txn_datetime"), "5 minutes").alias("window"),
+                       F.col("state").alias("State"), F.col("expense_type").alias("Expense_type")).agg(
+        F.count("txn_datetime").alias("transactions"), F.sum("amount").cast("bigint").alias("Revenue"))
+    raw = raw.where(F.col("transactions") > 0).select(F.col("window.start").alias("window_start"), "State",
+                                                      "Expense_type", "transactions", "Revenue")
+    feed = distinct_records(read_table(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
+    return reports.feed_reconciliation(raw, feed_ops.feed_window_totals(feed))

@@ -77,3 +77,22 @@ def test_approximate_distinct_cards_stay_close_and_capped(spark):
     out = {r["State"]: r for r in reports.distinct_cards_per_window(decode_transactions(topic_rows(spark, rows))).collect()}
     assert out["S"]["transactions"] == 2000 and abs(out["S"]["cards"] - 500) <= 25
     assert out["T"]["cards"] == 1
+
+
+def test_feed_reconciliation_shows_lost_and_extra_messages(spark):
+    from cardpulse.operators.feed import feed_window_totals
+    raw_rows = decode_transactions(topic_rows(spark, [txn("M", "Gold", "K", "2024-01-01 10:00:00", 10),
+                                                      txn("F", "Gold", "K", "2024-01-01 10:01:00", 5),
+                                                      txn("F", "Gold", "L", "2024-01-01 10:01:00", 7)]))
+    raw = (raw_rows.groupBy(reports.tumbling_window(raw_rows.txn_datetime, "5 minutes").alias("w"),
+                            raw_rows.state.alias("State"), raw_rows.expense_type.alias("Expense_type"))
+           .agg({"*": "count", "amount": "sum"})
+           .selectExpr("w.start AS window_start", "State", "Expense_type", "`count(1)` AS transactions",
+                       "CAST(`sum(amount)` AS BIGINT) AS Revenue"))
+    feed = topic_rows(spark, ['{"Datetime":"2024-01-01T10:00:00.000Z","State":"K","Revenue":10,"Expense_type":"Fuel"}',
+                              '{"Datetime":"2024-01-01T10:02:00.000Z","State":"M","Revenue":1,"Expense_type":"Fuel"}'],
+                      topic="txn-enriched")
+    out = {r["State"]: r for r in reports.feed_reconciliation(raw, feed_window_totals(feed)).collect()}
+    assert (out["K"]["transaction_gap"], out["K"]["revenue_gap"]) == (-1, -5)
+    assert (out["L"]["feed_transactions"], out["L"]["transaction_gap"]) == (0, -1)
+    assert (out["M"]["raw_transactions"], out["M"]["transaction_gap"], out["M"]["revenue_gap"]) == (0, 1, 1)
