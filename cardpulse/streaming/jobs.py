@@ -20,6 +20,22 @@ from ..sinks.topics import publish_stream
 
 REPORT_KEY = ["start", "Card_type", "State"]
 
+# State store for stateful streams: RocksDB keeps state off the JVM heap and
+# checkpoints it incrementally, so a report that keeps every window can grow
+# past executor memory. Spark stores the choice in the checkpoint, so a
+# restarted query keeps the store it started with.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_PROVIDER) -> None:
+    """Choose the state store for queries started from now on (None keeps the session's)."""
+    if provider:
+        spark.conf.set(STATE_STORE_KEY, provider)
+        if provider == ROCKSDB_PROVIDER:
+            # Commit only the changes of each batch; snapshots are made in the background.
+            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def distinct_stream_records(records: DataFrame, copy_delay: str = "10 minutes") -> DataFrame:
     """Drop stored copies of a (partition, offset) record from a stream.
@@ -44,7 +60,7 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 
 def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
                         trigger: str = "60 seconds", available_now: bool = False,
-                        watermark: str | None = None) -> StreamingQuery:
+                        watermark: str | None = None, state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
     """Running five-minute spend report per tier and state, stored as updates per trigger.
 
     Update mode: each trigger stores only the groups it changed, as running
@@ -52,6 +68,7 @@ def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
     own folder, so stored updates stay exact. Without ``watermark`` every window
     stays in state and a row of any lateness still revises its window.
     """
+    use_state_store(records.sparkSession, state_store)
     rows = decoded_stream(records, ["card_type", "state", "gender", "amount", "txn_datetime"])
     report = reports.spend_report(rows, watermark=watermark)
 
@@ -76,13 +93,15 @@ def latest_updates(updates: DataFrame, key: list[str] | None = None) -> DataFram
 
 
 def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str, watermark: str = "10 minutes",
-                             trigger: str = "60 seconds", available_now: bool = False) -> StreamingQuery:
+                             trigger: str = "60 seconds", available_now: bool = False,
+                             state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
     """Five-minute report that drops rows later than ``watermark`` and emits each window once,
     when it closes; closed windows leave the state store.
 
     One event-time watermark serves both stateful steps: stored copies of a record
     share their event time, so they are dropped within the same watermark.
     """
+    use_state_store(records.sparkSession, state_store)
     rows = decode_transactions(records, ["card_type", "state", "gender", "amount", "txn_datetime"], dedupe=False)
     timed = (rows.where(F.col("txn_datetime").isNotNull()).withWatermark("txn_datetime", watermark)
              .dropDuplicatesWithinWatermark(RECORD_KEY))
