@@ -31,15 +31,18 @@ def distinct_records(df: DataFrame, keep_if: Column | None = None) -> DataFrame:
     missing = [c for c in RECORD_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"records need their {missing} column(s) to be told apart")
-    spread = spread_thin_scan(df)
     if keep_if is None:
-        return spread.distinct()
-    kept = spread.groupBy(*df.columns).agg(F.max(F.coalesce(keep_if, F.lit(False)).cast("int")).alias("_keep"))
+        return df.distinct()
+    kept = df.groupBy(*df.columns).agg(F.max(F.coalesce(keep_if, F.lit(False)).cast("int")).alias("_keep"))
     return kept.where(F.col("_keep") == 1).drop("_keep")
 
 
 def spread_thin_scan(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash-distribute topic records by (partition, offset) when their scan is under-split.
+    """Hash-distribute a table as read by (partition, offset) when its scan is under-split.
+
+    Call it on a table as read (a plain scan, optionally projected or filtered):
+    counting its splits is then split planning only. On a plan with a shuffle,
+    adaptive execution would have to run that shuffle to answer.
 
     A topic table stored as a few large files (or one large row group) is read by
     fewer tasks than the cluster has cores, and the JSON decode fused into the

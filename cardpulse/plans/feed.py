@@ -42,7 +42,7 @@ FROM fields WHERE t IS NOT NULL GROUP BY 1, 2, 3"""
 
 def _feed(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     use_job_settings(spark)
-    return distinct_records(read_table(spark, tables_dir, "feed_topic").select(*columns))
+    return distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True).select(*columns))
 
 
 def dynamic_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import checks, profiles
 from ..operators.decode import decode_transactions
 from ..operators.feed import feed_consistency
-from ..operators.records import distinct_records, spread_thin_scan
+from ..operators.records import distinct_records
 from ..functions.json_codec import CORRUPT_FIELD, parse_message, parse_wire, value_text
 from ..functions.schemas import MESSAGE_FIELDS
 from ..session import use_job_settings, work_dir
@@ -144,9 +144,9 @@ SELECT "partition", "offset", coalesce(early_reason, 'invalid_fields') AS reason
 FROM judged WHERE early_reason IS NOT NULL OR len(nulls) > 0"""
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _t(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     use_job_settings(spark)
-    return read_table(spark, tables_dir, name)
+    return read_table(spark, tables_dir, name, spread=spread)
 
 
 def unique_key_gate(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
@@ -181,13 +181,13 @@ def expense_range_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per expense category, transactions and amounts outside the configured range."""
-    rows = decode_transactions(_t(spark, tables_dir, "txn_topic"), fields=["expense_type", "amount"])
+    rows = decode_transactions(_t(spark, tables_dir, "txn_topic", spread=True), fields=["expense_type", "amount"])
     return checks.amount_range_check(rows, _t(spark, tables_dir, "expense_ranges"))
 
 
 def message_card_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages naming unknown cards or card details no issued version has."""
-    rows = decode_transactions(_t(spark, tables_dir, "txn_topic"),
+    rows = decode_transactions(_t(spark, tables_dir, "txn_topic", spread=True),
                                fields=["card_no", "age", "gender", "card_type", "city", "state"])
     return checks.message_card_mismatch(rows, _t(spark, tables_dir, "cards"))
 
@@ -199,12 +199,12 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message bytes delivered at more than one offset, for review."""
-    return profiles.retry_suspects(_t(spark, tables_dir, "txn_topic"))
+    return profiles.retry_suspects(_t(spark, tables_dir, "txn_topic", spread=True))
 
 
 def feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records with broken indicators, missing fields, bad revenue or unexpected keys."""
-    feed = spread_thin_scan(_t(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
+    feed = _t(spark, tables_dir, "feed_topic", spread=True).select("partition", "offset", "value")
     # Issues are computed per stored row, then copies collapse on the narrow result.
     return distinct_records(feed_consistency(feed), keep_if=F.size("issues") > 0)
 
@@ -217,7 +217,7 @@ def quarantine_split(topic: DataFrame) -> DataFrame:
     decoded fields. Written partitioned by outcome, clean readers prune straight to
     their partition and no record is decoded twice.
     """
-    records = spread_thin_scan(topic.select("partition", "offset", "value"))
+    records = topic.select("partition", "offset", "value")
     raw = parse_wire(value_text(F.col("value")), flag_corrupt=True)
     msg = parse_message(value_text(F.col("value")), raw=raw)
     clean_object = raw.isNotNull() & raw[CORRUPT_FIELD].isNull()
@@ -243,7 +243,7 @@ def write_quarantine_split(judged: DataFrame, path: str) -> None:
 def decode_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every transaction record, store clean and quarantined records, return the quarantine."""
     path = out_dir or work_dir(spark, "decode-quarantine")
-    write_quarantine_split(quarantine_split(_t(spark, tables_dir, "txn_topic")), path)
+    write_quarantine_split(quarantine_split(_t(spark, tables_dir, "txn_topic", spread=True)), path)
     stored = spark.read.parquet(path)
     return stored.where(F.col("outcome") == "quarantine").select(
         "partition", "offset", "reason", "null_fields", "value")

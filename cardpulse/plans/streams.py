@@ -96,7 +96,8 @@ def timeseries_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Append the feed's points to a store partitioned by measurement and date; read it back."""
     use_job_settings(spark)
     path = f"{out_dir or work_dir(spark, 'points')}/points"
-    feed = distinct_records(read_table(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
+    feed = distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True)
+                            .select("partition", "offset", "value"))
     points = make_points(feed).where(F.col("fields").isNotNull())
     write_points(points, path)
     return read_points(spark, path)
@@ -106,7 +107,8 @@ def topic_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Publish each feed record's (key, value) to a topic and read the topic back."""
     use_job_settings(spark)
     path = f"{out_dir or work_dir(spark, 'publish')}/topic"
-    msgs = distinct_records(read_table(spark, tables_dir, "feed_topic").select("partition", "offset", "key", "value"))
+    msgs = distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True)
+                            .select("partition", "offset", "key", "value"))
     publish(msgs, "txn-enriched", path=path)
     return spark.read.parquet(path).select("key", "value")
 

@@ -182,7 +182,7 @@ FROM decoded GROUP BY 1"""
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_job_settings(spark)
-    return read_table(spark, tables_dir, "txn_topic")
+    return read_table(spark, tables_dir, "txn_topic", spread=True)
 
 
 def decoded(spark: SparkSession, tables_dir: str, fields: list[str] | None = None,
@@ -308,7 +308,7 @@ def topic_replay_decode(spark: SparkSession, tables_dir: str, servers: str | Non
     if servers:
         records = read_topic(spark, "txn-raw", servers=servers, starting="earliest", ending="latest")
     else:
-        records = read_table(spark, tables_dir, "txn_topic")
+        records = read_table(spark, tables_dir, "txn_topic", spread=True)
     return decode_transactions(records, fields=TABLE_FIELDS, unwrap=True)
 
 
@@ -342,5 +342,6 @@ def feed_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
         F.count("txn_datetime").alias("transactions"), F.sum("amount").cast("bigint").alias("Revenue"))
     raw = raw.where(F.col("transactions") > 0).select(F.col("window.start").alias("window_start"), "State",
                                                       "Expense_type", "transactions", "Revenue")
-    feed = distinct_records(read_table(spark, tables_dir, "feed_topic").select("partition", "offset", "value"))
+    feed = distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True)
+                            .select("partition", "offset", "value"))
     return reports.feed_reconciliation(raw, feed_ops.feed_window_totals(feed))
