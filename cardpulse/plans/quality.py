@@ -237,7 +237,7 @@ def quarantine_split(topic: DataFrame) -> DataFrame:
 
 def write_quarantine_split(judged: DataFrame, path: str) -> None:
     """Store judged records as a table partitioned by outcome."""
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from ..session import use_job_settings, work_dir
 from ..sinks.timeseries import read_points, write_points
 from ..sinks.topics import publish
 from ..sources.topics import read_topic_stream
+from ..storage import write_once
 from ..streaming import generator, jobs
 from ..tables import read_table
 
@@ -129,7 +130,7 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
     highest = {"id": -1}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
+        write_once(batch, f"{root}/rows/batch_id={batch_id}")
         top = batch.agg(F.max("id")).first()[0]
         if top is not None:
             highest["id"] = max(highest["id"], top)

@@ -17,6 +17,7 @@ from ..operators.decode import decode_transactions
 from ..operators.enrich import feed_messages, to_points
 from ..operators.records import RECORD_KEY
 from ..sinks.topics import publish_stream
+from ..storage import write_once
 
 REPORT_KEY = ["start", "Card_type", "State"]
 
@@ -64,8 +65,8 @@ def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
     """Running five-minute spend report per tier and state, stored as updates per trigger.
 
     Update mode: each trigger stores only the groups it changed, as running
-    totals, under ``<updates_path>/batch_id=<id>``. A re-run of a batch replaces its
-    own folder, so stored updates stay exact. Without ``watermark`` every window
+    totals, under ``<updates_path>/batch_id=<id>``. A batch replayed after a failure
+    finds its folder committed and writes nothing again, so stored updates stay exact. Without ``watermark`` every window
     stays in state and a row of any lateness still revises its window.
     """
     use_state_store(records.sparkSession, state_store)
@@ -73,7 +74,7 @@ def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
     report = reports.spend_report(rows, watermark=watermark)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path.rstrip('/')}/batch_id={batch_id}")
+        write_once(batch, f"{updates_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (report.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(store))

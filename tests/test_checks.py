@@ -13,6 +13,7 @@ from cardpulse.operators.decode import decode_transactions
 from cardpulse.operators.feed import feed_consistency, feed_window_totals, json_fields
 from cardpulse.plans.quality import quarantine_split
 from cardpulse.plans.synthesis import UniquenessError, build_card_table
+from cardpulse.sources.files import read_card_snapshot
 
 from helpers import message, topic_rows
 
@@ -64,7 +65,11 @@ def test_card_table_refused_on_repeats_keeps_old_snapshot(spark, tmp_path):
     with pytest.raises(UniquenessError):
         build_card_table(dup, 3, snapshot, str(tmp_path / "stage2"))
     assert sorted(os.listdir(snapshot)) == before
-    assert sorted(r["card_no"] for r in spark.read.option("header", "true").csv(snapshot).collect()) == ["a", "b", "c"]
+    assert sorted(r["card_no"] for r in read_card_snapshot(spark, snapshot).collect()) == ["a", "b", "c"]
+    newer = spark.createDataFrame([(k, 30, "M", "Gold", "C", "S") for k in "xyz"], CARD_COLUMNS)
+    build_card_table(newer, 3, snapshot, str(tmp_path / "stage3"))
+    assert sorted(r["card_no"] for r in read_card_snapshot(spark, snapshot).collect()) == ["x", "y", "z"]
+    assert set(before) < set(os.listdir(snapshot))
 
 
 def test_card_duplicates_and_city_mismatch(spark):

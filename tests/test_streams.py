@@ -88,3 +88,12 @@ def test_watermarked_report_drops_very_late_rows(spark, tmp_path):
                                                           checkpoint, watermark="10 minutes", available_now=True))
     rows = {r["start"]: r["Amount"] for r in spark.read.parquet(out).collect()}
     assert rows["2024-01-01 10:00:00"] == 1
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from cardpulse.storage import write_once
+    path = str(tmp_path / "batch_id=3")
+    rows = spark.range(5)
+    assert write_once(rows, path) is True
+    assert write_once(rows, path) is False
+    assert spark.read.parquet(path).count() == 5
