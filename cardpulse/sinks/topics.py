@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..storage import child_dirs, is_committed
+
 
 def publish(df: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
             partitions: int = 8) -> None:
     """Append (key, value) messages to a topic. Delivery is at least once.
 
     With Kafka the broker assigns partitions and offsets. An archived folder gets
-    keyed messages hashed to a partition, unkeyed ones spread by their value, a
-    write-local offset and the write time.
+    one ``write=<sequence>`` folder per call (a single writer is assumed, as for a
+    stream), keyed messages hashed to a partition, unkeyed ones spread by their
+    value, and offsets above those of the previous write, found from that write
+    alone so the cost of a write never grows with the archive.
     """
     msgs = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if servers:
@@ -20,18 +24,19 @@ def publish(df: DataFrame, topic: str, servers: str | None = None, path: str | N
         return
     if not path:
         raise ValueError("give Kafka servers or an archived topic path")
-    archived_layout(msgs, topic, next_offset(msgs.sparkSession, path), partitions) \
-        .write.mode("append").parquet(path)
-
-
-def next_offset(spark, path: str) -> int:
-    """First free offset of an archived topic folder (0 when it does not exist yet)."""
-    try:
-        top = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
+    spark = msgs.sparkSession
+    root = path.rstrip("/")
+    writes = [d for d in child_dirs(spark, root) if d.startswith("write=")]
+    committed = [d for d in writes if is_committed(spark, f"{root}/{d}")]
+    first = next_offset(spark, f"{root}/{committed[-1]}") if committed else 0
+    sequence = int(writes[-1].split("=", 1)[1]) + 1 if writes else 0
+    archived_layout(msgs, topic, first, partitions).write.mode("errorifexists") \
+        .parquet(f"{root}/write={sequence:012d}")
+
+
+def next_offset(spark, write_path: str) -> int:
+    """First offset after those of one committed write folder of an archived topic."""
+    top = spark.read.parquet(write_path).agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
