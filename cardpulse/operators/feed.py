@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from .checks import feed_issues
+from .reports import tumbling_window
 
 # Typed view of a feed value for totals: indicators and revenue count only when
 # they are JSON integers; text fields are read verbatim.
@@ -42,12 +43,15 @@ def feed_window_totals(feed: DataFrame, duration: str = "5 minutes") -> DataFram
     rows = feed.select(doc["Datetime"].try_cast("timestamp").alias("t"), doc["State"].alias("State"),
                        doc["Expense_type"].alias("Expense_type"), doc["Male"].alias("Male"),
                        doc["Female"].alias("Female"), doc["Revenue"].alias("Revenue"))
-    agg = rows.where(F.col("t").isNotNull()).groupBy(
-        F.window("t", duration).alias("window"), "State", "Expense_type").agg(
+    # Records without a readable time fall into a null window, dropped after the
+    # aggregate (a filter before it would be pushed into the scan and parse twice).
+    agg = rows.groupBy(tumbling_window(F.col("t"), duration).alias("window"), "State", "Expense_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("Male").cast("bigint").alias("totalMale"),
         F.sum("Female").cast("bigint").alias("totalFemale"),
-        F.sum("Revenue").cast("bigint").alias("Revenue"))
+        F.sum("Revenue").cast("bigint").alias("Revenue"),
+        F.count("t").alias("_timed"))
+    agg = agg.where(F.col("_timed") > 0)
     # Indicator sums over no integer values are 0; revenue stays null when none is known.
     return agg.select(F.col("window.start").alias("window_start"), "State", "Expense_type",
                       "transactions",

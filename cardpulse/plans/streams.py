@@ -97,9 +97,9 @@ def timeseries_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Append the feed's points to a store partitioned by measurement and date; read it back."""
     use_job_settings(spark)
     path = f"{out_dir or work_dir(spark, 'points')}/points"
-    feed = distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True)
-                            .select("partition", "offset", "value"))
-    points = make_points(feed).where(F.col("fields").isNotNull())
+    raw = read_table(spark, tables_dir, "feed_topic", spread=True).select("partition", "offset", "value")
+    valid_json = F.try_parse_json(F.col("value").cast("string")).isNotNull()
+    points = make_points(distinct_records(raw, keep_if=valid_json))
     write_points(points, path)
     return read_points(spark, path)
 
