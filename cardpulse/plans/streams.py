@@ -130,8 +130,10 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
     highest = {"id": -1}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{root}/rows/batch_id={batch_id}")
-        top = batch.agg(F.max("id")).first()[0]
+        path = f"{root}/rows/batch_id={batch_id}"
+        write_once(batch, path)
+        # The highest id comes from the stored batch, not from generating it again.
+        top = spark.read.parquet(path).agg(F.max("id")).first()[0]
         if top is not None:
             highest["id"] = max(highest["id"], top)
 
