@@ -115,7 +115,8 @@ def topic_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None = None, rate: float = 10.0,
-                             seed: int = 7, out_dir: str | None = None) -> DataFrame:
+                             seed: int = 7, out_dir: str | None = None,
+                             rows_per_batch: int | None = None) -> DataFrame:
     """Generated transactions from an endless stream, stopped once ids reach n.
 
     n defaults to the number of raw transaction records; ids are emitted in
@@ -126,7 +127,8 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
     root = out_dir or work_dir(spark, "txn-stream")
     stream = generator.transaction_stream(spark, read_table(spark, tables_dir, "cards"),
                                           read_table(spark, tables_dir, "expense_ranges"), rate=rate,
-                                          seed=seed, rows_per_batch=max(1, min(size, 1_000_000)))
+                                          seed=seed,
+                                          rows_per_batch=rows_per_batch or max(1, min(size, 1_000_000)))
     highest = {"id": -1}
 
     def store(batch: DataFrame, batch_id: int) -> None:
