@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cardpulse.operators.decode import decode_transactions, output_names
 from cardpulse.operators.enrich import feed_messages, transaction_messages, with_gender_flags, with_tier_flags
