@@ -8,6 +8,7 @@ from cardpulse.plans import feed as fd
 from cardpulse.plans import logs as lg
 from cardpulse.plans import quality as qa
 from cardpulse.plans import shared as sh
+from cardpulse.plans import streams as st
 from cardpulse.plans import transactions as tx
 
 from rowcompare import assert_same_rows, duck_for
@@ -70,6 +71,12 @@ OTHER_CASES = {
     "transaction_detail_scan": (lg.transaction_detail_scan, lg.TYPED_TABLE_ROWS_SQL),
     "topic_replay": (fd.topic_replay, fd.FEED_RECORDS_SQL),
     "shared_enriched_feed": (sh.shared_enriched_feed, sh.SHARED_FEED_SQL),
+    "csv_log_append": (lg.csv_log_append, lg.APPENDED_LOG_ROWS_SQL),
+    "csv_snapshot_write": (lg.csv_snapshot_write, lg.CARD_SNAPSHOT_SQL),
+    "topic_stream_scan": (st.topic_stream_scan, tx.TOPIC_RECORDS_SQL),
+    "stream_window_report": (st.stream_window_report, tx.FIVE_MINUTE_SPEND_REPORT_SQL),
+    "stream_resume": (st.stream_resume, tx.FIVE_MINUTE_SPEND_REPORT_SQL),
+    "stream_enriched_feed": (st.stream_enriched_feed, tx.FEED_MESSAGES_SQL),
     "feed_window_totals": (fd.feed_window_totals, fd.FEED_WINDOW_TOTALS_SQL),
 }
 
