@@ -236,3 +236,38 @@ def feed_reconciliation(report_side: DataFrame, feed_side: DataFrame) -> DataFra
         (F.coalesce("feed_transactions", F.lit(0)) - F.coalesce("raw_transactions", F.lit(0)))
         .alias("transaction_gap"),
         (F.coalesce("feed_revenue", F.lit(0)) - F.coalesce("raw_revenue", F.lit(0))).alias("revenue_gap"))
+
+
+def late_revisions(df: DataFrame, trigger_seconds: int = 60, duration: str = "5 minutes") -> DataFrame:
+    """How late rows revise report windows that were already published.
+
+    A running report publishes a group (window, tier, state) in the trigger that
+    first sees one of its rows; rows reaching the topic in later triggers (by broker
+    time, ``trigger_seconds`` long) revise it. Per group: first and last trigger,
+    number of triggers that touched it, revising rows and the amount they added.
+    Aggregated per (group, trigger) first, then per group with ``min_by``, so no
+    raw rows are sorted.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    size = trigger_seconds * 1_000_000
+    trigger = F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
+    per_trigger = df.groupBy(tumbling_window(F.col("txn_datetime"), duration).alias("window"),
+                             F.col("card_type").alias("Card_type"), F.col("state").alias("State"),
+                             trigger.alias("trigger")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("bigint").alias("amt"),
+        F.count("txn_datetime").alias("_timed"))
+    timed = per_trigger.where(F.col("_timed") > 0)
+    per_group = timed.groupBy("window", "Card_type", "State").agg(
+        F.min("trigger").alias("first_report"),
+        F.max("trigger").alias("last_update"),
+        F.count(F.lit(1)).alias("updates"),
+        (F.sum("n") - F.min_by("n", "trigger")).cast("bigint").alias("revising_rows"),
+        F.sum("amt").alias("_total_amt"),
+        F.min_by("amt", "trigger").alias("_first_amt"),
+    )
+    revised = F.when(F.col("revising_rows") > 0,
+                     F.coalesce("_total_amt", F.lit(0)) - F.coalesce("_first_amt", F.lit(0)))
+    return per_group.select(
+        utc_text(F.col("window.start")).alias("start"), utc_text(F.col("window.end")).alias("end"),
+        "Card_type", "State", "first_report", "last_update", "updates", "revising_rows",
+        revised.cast("bigint").alias("revised_amount"))

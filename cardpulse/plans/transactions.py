@@ -345,3 +345,27 @@ def feed_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     feed = distinct_records(read_table(spark, tables_dir, "feed_topic", spread=True)
                             .select("partition", "offset", "value"))
     return reports.feed_reconciliation(raw, feed_ops.feed_window_totals(feed))
+
+
+LATE_REVISIONS_SQL = "WITH " + DECODED_MESSAGES_SQL + """, per_trigger AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, txn_datetime) AS w, card_type AS "Card_type", state AS "State",
+         to_timestamp(floor(epoch(broker_ts) / 60) * 60) AS trig, count(*) AS n, CAST(sum(amount) AS BIGINT) AS amt
+  FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2, 3, 4
+), per_group AS (
+  SELECT w, "Card_type", "State", min(trig) AS first_report, max(trig) AS last_update, count(*) AS updates,
+         CAST(sum(n) - arg_min(n, trig) AS BIGINT) AS revising_rows,
+         coalesce(sum(amt), 0) - arg_min(coalesce(amt, 0), trig) AS revised
+  FROM per_trigger GROUP BY 1, 2, 3
+)
+SELECT strftime(w, '%Y-%m-%d %H:%M:%S') AS "start", strftime(w + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M:%S') AS "end",
+       "Card_type", "State", first_report, last_update, updates, revising_rows,
+       CASE WHEN revising_rows > 0 THEN CAST(revised AS BIGINT) END AS revised_amount
+FROM per_group"""
+
+
+def late_revisions(spark: SparkSession, tables_dir: str, trigger_seconds: int = 60) -> DataFrame:
+    """Per report group, how rows arriving in later triggers revised an already published window."""
+    rows = decode_transactions(_topic(spark, tables_dir),
+                               fields=["card_type", "state", "amount", "txn_datetime"],
+                               keep=["partition", "offset", "timestamp"])
+    return reports.late_revisions(rows, trigger_seconds)
