@@ -15,7 +15,7 @@ from ..tables import read_table
 # DuckDB reference SQL over feed_topic, for checks on another engine.
 FEED_RECORDS_SQL = """
 SELECT any_value(key) AS key, any_value(value) AS value, any_value(topic) AS topic, "partition", "offset",
-       any_value("timestamp") AS "timestamp"
+       timezone('UTC', any_value("timestamp")) AS "timestamp"
 FROM feed_topic GROUP BY "partition", "offset"
 """
 
@@ -26,7 +26,7 @@ WITH records AS (
   SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
   FROM records
 ), fields AS (
-  SELECT TRY_CAST(json_extract_string(j, '$.Datetime') AS TIMESTAMPTZ) AS t,
+  SELECT timezone('UTC', TRY_CAST(json_extract_string(j, '$.Datetime') AS TIMESTAMPTZ)) AS t,
          json_extract_string(j, '$.State') AS "State",
          json_extract_string(j, '$.Expense_type') AS "Expense_type",
          CASE WHEN json_type(j, '$.Male') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.Male') AS BIGINT) END AS male,

@@ -82,7 +82,7 @@ FROM txn_topic GROUP BY "partition"
 
 RETRY_SUSPECTS_SQL = """
 WITH records AS (
-  SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
+  SELECT "partition", "offset", any_value(value) AS value, timezone('UTC', any_value("timestamp")) AS ts
   FROM txn_topic GROUP BY "partition", "offset"
 )
 SELECT value, count(*) AS records, min(ts) AS first_seen, max(ts) AS last_seen

@@ -27,7 +27,7 @@ REPORT_FIELDS = ["card_type", "state", "gender", "amount", "txn_datetime"]
 # 32 bits, txn_datetime 'yyyy-MM-dd HH:mm:ss' (or with 'T'), else null.
 DECODED_MESSAGES_SQL = """
 records AS (
-  SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS broker_ts
+  SELECT "partition", "offset", any_value(value) AS value, timezone('UTC', any_value("timestamp")) AS broker_ts
   FROM txn_topic GROUP BY "partition", "offset"
 ), texts AS (
   SELECT "partition", "offset", broker_ts, decode(value) AS t FROM records
@@ -89,7 +89,7 @@ SELECT "partition", "offset", card_no, age, gender, card_type, city, state, txn_
 
 TOPIC_RECORDS_SQL = """
 SELECT any_value(key) AS key, any_value(value) AS value, any_value(topic) AS topic, "partition", "offset",
-       any_value("timestamp") AS "timestamp"
+       timezone('UTC', any_value("timestamp")) AS "timestamp"
 FROM txn_topic GROUP BY "partition", "offset"
 """
 
@@ -172,7 +172,7 @@ SELECT state AS "State", CAST(txn_datetime AS DATE) AS day, count(*) AS transact
 FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2"""
 
 LATENESS_PROFILE_SQL = "WITH " + DECODED_MESSAGES_SQL + """
-SELECT to_timestamp(floor(epoch(broker_ts) / 3600) * 3600) AS hour, count(*) AS records,
+SELECT date_trunc('hour', broker_ts) AS hour, count(*) AS records,
        count(txn_datetime) AS with_time,
        count(*) FILTER (WHERE epoch(broker_ts) - epoch(txn_datetime) > 300) AS late_5min,
        count(*) FILTER (WHERE epoch(txn_datetime) > epoch(broker_ts)) AS early,
@@ -349,7 +349,7 @@ def feed_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 LATE_REVISIONS_SQL = "WITH " + DECODED_MESSAGES_SQL + """, per_trigger AS (
   SELECT time_bucket(INTERVAL 5 MINUTE, txn_datetime) AS w, card_type AS "Card_type", state AS "State",
-         to_timestamp(floor(epoch(broker_ts) / 60) * 60) AS trig, count(*) AS n, CAST(sum(amount) AS BIGINT) AS amt
+         date_trunc('minute', broker_ts) AS trig, count(*) AS n, CAST(sum(amount) AS BIGINT) AS amt
   FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2, 3, 4
 ), per_group AS (
   SELECT w, "Card_type", "State", min(trig) AS first_report, max(trig) AS last_update, count(*) AS updates,

@@ -100,3 +100,15 @@ def odd_duck(odd_tables):
 def test_jobs_match_reference_sql_on_odd_tables(name, spark, odd_tables, odd_duck):
     job, sql = ALL_CASES[name]
     assert_same_rows(job(spark, odd_tables), odd_duck, sql)
+
+
+ZONED_CASES = ["lateness_profile", "late_revisions", "retry_suspects", "topic_replay", "feed_window_totals",
+               "window_report", "card_daily_spend"]
+
+
+@pytest.mark.parametrize("name", ZONED_CASES)
+def test_reference_sql_does_not_depend_on_duckdb_time_zone(name, spark, tables):
+    con = duck_for(tables)
+    con.sql("SET TimeZone = 'America/St_Johns'")
+    job, sql = ALL_CASES[name]
+    assert_same_rows(job(spark, tables), con, sql)
