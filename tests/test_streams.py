@@ -97,3 +97,14 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert write_once(rows, path) is True
     assert write_once(rows, path) is False
     assert spark.read.parquet(path).count() == 5
+
+
+def test_records_per_trigger_can_be_capped(spark, tmp_path):
+    topic, out, checkpoint = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(3):
+        topic_rows(spark, CASE[i * 2:i * 2 + 2], start_offset=i * 2).coalesce(1).write.mode("append").parquet(topic)
+    records = read_topic_stream(spark, "txn-raw", path=topic, max_per_trigger=1)
+    query = jobs.start_record_copy(records, out, checkpoint, available_now=True)
+    jobs.run_until_done(query)
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3 and spark.read.parquet(out).count() == 6
