@@ -271,3 +271,30 @@ def late_revisions(df: DataFrame, trigger_seconds: int = 60, duration: str = "5
         utc_text(F.col("window.start")).alias("start"), utc_text(F.col("window.end")).alias("end"),
         "Card_type", "State", "first_report", "last_update", "updates", "revising_rows",
         revised.cast("bigint").alias("revised_amount"))
+
+
+def card_activity(df: DataFrame) -> DataFrame:
+    """Per card: transactions, active UTC days, first and last time, longest gap between
+    consecutive transaction times (seconds; null with a single distinct time).
+
+    Built so that no window partition grows with the data: rows first collapse to
+    distinct (card, second) pairs, gaps are taken inside each (card, day) — at most
+    86,400 rows — and then between consecutive active days of a card.
+    """
+    timed = df.groupBy("card_no", "txn_datetime").agg(
+        F.count(F.lit(1)).alias("n"), F.count("txn_datetime").alias("_timed"))
+    seconds = (timed.where((F.col("_timed") > 0) & F.col("card_no").isNotNull())
+               .select("card_no", F.col("txn_datetime").alias("t"), "n", F.to_date("txn_datetime").alias("day")))
+    in_day = Window.partitionBy("card_no", "day").orderBy("t")
+    gap = F.unix_seconds("t") - F.unix_seconds(F.lag("t").over(in_day))
+    per_day = (seconds.withColumn("gap", gap).groupBy("card_no", "day").agg(
+        F.sum("n").alias("n"), F.min("t").alias("day_first"), F.max("t").alias("day_last"),
+        F.max("gap").alias("day_gap")))
+    across = Window.partitionBy("card_no").orderBy("day")
+    cross = F.unix_seconds("day_first") - F.unix_seconds(F.lag("day_last").over(across))
+    return (per_day.withColumn("cross_gap", cross).groupBy("card_no").agg(
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.min("day_first").alias("first_seen"),
+        F.max("day_last").alias("last_seen"),
+        F.greatest(F.max("day_gap"), F.max("cross_gap")).cast("bigint").alias("longest_gap_s")))

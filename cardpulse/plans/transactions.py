@@ -369,3 +369,19 @@ def late_revisions(spark: SparkSession, tables_dir: str, trigger_seconds: int =
                                fields=["card_type", "state", "amount", "txn_datetime"],
                                keep=["partition", "offset", "timestamp"])
     return reports.late_revisions(rows, trigger_seconds)
+
+
+CARD_ACTIVITY_SQL = "WITH " + DECODED_MESSAGES_SQL + """, seconds AS (
+  SELECT card_no, txn_datetime AS t, count(*) AS n FROM decoded
+  WHERE card_no IS NOT NULL AND txn_datetime IS NOT NULL GROUP BY 1, 2
+), gaps AS (
+  SELECT card_no, t, n, epoch(t) - epoch(lag(t) OVER (PARTITION BY card_no ORDER BY t)) AS gap FROM seconds
+)
+SELECT card_no, CAST(sum(n) AS BIGINT) AS transactions, count(DISTINCT CAST(t AS DATE)) AS active_days,
+       min(t) AS first_seen, max(t) AS last_seen, CAST(max(gap) AS BIGINT) AS longest_gap_s
+FROM gaps GROUP BY card_no"""
+
+
+def card_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card: transactions, active days, first and last time and the longest gap between them."""
+    return reports.card_activity(decoded(spark, tables_dir, ["card_no", "txn_datetime"]))
