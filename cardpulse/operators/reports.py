@@ -298,3 +298,35 @@ def card_activity(df: DataFrame) -> DataFrame:
         F.min("day_first").alias("first_seen"),
         F.max("day_last").alias("last_seen"),
         F.greatest(F.max("day_gap"), F.max("cross_gap")).cast("bigint").alias("longest_gap_s")))
+
+
+def velocity_alerts(df: DataFrame, span_seconds: int = 600, max_transactions: int = 5,
+                    max_amount: int = 100_000) -> DataFrame:
+    """Card activity over any ``span_seconds`` span ending at one of its transactions,
+    kept where the count exceeds ``max_transactions`` or the amount exceeds ``max_amount``.
+
+    A range window per card would send a dominant card to one task. Instead rows
+    collapse to (card, second), window partitions are (card, UTC day), and each day's
+    last ``span_seconds`` are copied into the next day's partition as context only,
+    so a partition never holds more than a day of seconds plus one span.
+    """
+    secs = df.groupBy("card_no", "txn_datetime").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("bigint").alias("amt"),
+        F.count("txn_datetime").alias("_timed"))
+    secs = secs.where((F.col("_timed") > 0) & F.col("card_no").isNotNull()).select(
+        "card_no", F.col("txn_datetime").alias("t"), "n", "amt",
+        F.unix_seconds("txn_datetime").alias("s"), F.to_date("txn_datetime").alias("day"))
+    seconds_of_day = F.pmod(F.col("s"), F.lit(86_400))
+    carried = F.when(seconds_of_day >= 86_400 - span_seconds,
+                     F.array(F.struct(F.col("day").alias("part"), F.lit(False).alias("context")),
+                             F.struct(F.date_add("day", 1).alias("part"), F.lit(True).alias("context")))) \
+        .otherwise(F.array(F.struct(F.col("day").alias("part"), F.lit(False).alias("context"))))
+    placed = secs.select("*", F.explode(carried).alias("p")).select("card_no", "t", "s", "n", "amt", "p.*")
+    span = Window.partitionBy("card_no", "part").orderBy("s").rangeBetween(-(span_seconds - 1), 0)
+    totals = placed.select("card_no", "t", "context", F.sum("n").over(span).alias("transactions"),
+                           F.sum("amt").over(span).alias("Amount"))
+    alerts = totals.where(~F.col("context") & ((F.col("transactions") > max_transactions)
+                                               | (F.coalesce("Amount", F.lit(0)) > max_amount)))
+    return alerts.select("card_no", F.col("t").alias("span_end"),
+                         F.col("transactions").cast("bigint").alias("transactions"),
+                         F.col("Amount").cast("bigint").alias("Amount"))

@@ -385,3 +385,24 @@ FROM gaps GROUP BY card_no"""
 def card_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card: transactions, active days, first and last time and the longest gap between them."""
     return reports.card_activity(decoded(spark, tables_dir, ["card_no", "txn_datetime"]))
+
+
+CARD_VELOCITY_ALERTS_SQL = "WITH " + DECODED_MESSAGES_SQL + """, seconds AS (
+  SELECT card_no, txn_datetime AS t, count(*) AS n, CAST(sum(amount) AS BIGINT) AS amt FROM decoded
+  WHERE card_no IS NOT NULL AND txn_datetime IS NOT NULL GROUP BY 1, 2
+), spans AS (
+  SELECT card_no, t,
+         sum(n) OVER w AS transactions, sum(amt) OVER w AS amount
+  FROM seconds
+  WINDOW w AS (PARTITION BY card_no ORDER BY t RANGE BETWEEN INTERVAL 599 SECONDS PRECEDING AND CURRENT ROW)
+)
+SELECT card_no, t AS span_end, CAST(transactions AS BIGINT) AS transactions, CAST(amount AS BIGINT) AS "Amount"
+FROM spans WHERE transactions > 5 OR coalesce(amount, 0) > 100000"""
+
+
+def card_velocity_alerts(spark: SparkSession, tables_dir: str, span_seconds: int = 600,
+                         max_transactions: int = 5, max_amount: int = 100_000) -> DataFrame:
+    """Cards with more than ``max_transactions`` transactions or more than ``max_amount`` spent
+    within ten minutes, one row per alerting transaction second."""
+    rows = decoded(spark, tables_dir, ["card_no", "txn_datetime", "amount"])
+    return reports.velocity_alerts(rows, span_seconds, max_transactions, max_amount)

@@ -96,3 +96,15 @@ def test_feed_reconciliation_shows_lost_and_extra_messages(spark):
     assert (out["K"]["transaction_gap"], out["K"]["revenue_gap"]) == (-1, -5)
     assert (out["L"]["feed_transactions"], out["L"]["transaction_gap"]) == (0, -1)
     assert (out["M"]["raw_transactions"], out["M"]["transaction_gap"], out["M"]["revenue_gap"]) == (0, 1, 1)
+
+
+def test_velocity_alerts_across_midnight(spark):
+    times = ["2024-01-01 23:52:00", "2024-01-01 23:58:00", "2024-01-02 00:01:00", "2024-01-02 00:01:00",
+             "2024-01-02 00:20:00"]
+    # Made-up card numbers for the test.
+    values = [message(card_no="hot", txn_datetime=t, amount=100) for t in times]
+    values += [message(card_no="calm", txn_datetime="2024-01-02 00:01:00", amount=1)]
+    out = reports.velocity_alerts(decode_transactions(topic_rows(spark, values)), max_transactions=2,
+                                  max_amount=10_000).collect()
+    assert [(r["card_no"], r["span_end"], r["transactions"], r["Amount"]) for r in out] == [
+        ("hot", dt.datetime(2024, 1, 2, 0, 1), 4, 400)]
