@@ -282,8 +282,8 @@ def card_activity(df: DataFrame) -> DataFrame:
     86,400 rows — and then between consecutive active days of a card.
     """
     timed = df.groupBy("card_no", "txn_datetime").agg(
-        F.count(F.lit(1)).alias("n"), F.count("txn_datetime").alias("_timed"))
-    seconds = (timed.where((F.col("_timed") > 0) & F.col("card_no").isNotNull())
+        F.count(F.lit(1)).alias("n"), F.count("txn_datetime").alias("_timed"), F.count("card_no").alias("_carded"))
+    seconds = (timed.where((F.col("_timed") > 0) & (F.col("_carded") > 0))
                .select("card_no", F.col("txn_datetime").alias("t"), "n", F.to_date("txn_datetime").alias("day")))
     in_day = Window.partitionBy("card_no", "day").orderBy("t")
     gap = F.unix_seconds("t") - F.unix_seconds(F.lag("t").over(in_day))
@@ -312,8 +312,10 @@ def velocity_alerts(df: DataFrame, span_seconds: int = 600, max_transactions: in
     """
     secs = df.groupBy("card_no", "txn_datetime").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").cast("bigint").alias("amt"),
-        F.count("txn_datetime").alias("_timed"))
-    secs = secs.where((F.col("_timed") > 0) & F.col("card_no").isNotNull()).select(
+        F.count("txn_datetime").alias("_timed"), F.count("card_no").alias("_carded"))
+    # Conditions on aggregate outputs only: a test of a grouping key would be pushed
+    # into the scan and parse every message again.
+    secs = secs.where((F.col("_timed") > 0) & (F.col("_carded") > 0)).select(
         "card_no", F.col("txn_datetime").alias("t"), "n", "amt",
         F.unix_seconds("txn_datetime").alias("s"), F.to_date("txn_datetime").alias("day"))
     seconds_of_day = F.pmod(F.col("s"), F.lit(86_400))
