@@ -108,3 +108,13 @@ def test_records_per_trigger_can_be_capped(spark, tmp_path):
     jobs.run_until_done(query)
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) == 3 and spark.read.parquet(out).count() == 6
+
+
+def test_copy_dedupe_can_be_turned_off(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    first = topic_rows(spark, CASE[:2])
+    first.unionByName(first).write.parquet(topic)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.run_until_done(jobs.start_record_copy(read_topic_stream(spark, "txn-raw", path=topic), out, checkpoint,
+                                               available_now=True, copy_delay=None))
+    assert spark.read.parquet(out).count() == 4
