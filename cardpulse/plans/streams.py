@@ -26,17 +26,24 @@ def _records(spark: SparkSession, tables_dir: str, table: str = "txn_topic") ->
     return read_topic_stream(spark, table, path=tables_dir, file_pattern=f"{table}.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new stateful stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each raw transaction record once, delivered by a stream into a table."""
     root = out_dir or work_dir(spark, "topic-scan")
     jobs.run_until_done(jobs.start_record_copy(_records(spark, tables_dir), f"{root}/records",
-                                               f"{root}/checkpoint", available_now=True))
+                                               f"{root}/checkpoint", available_now=True,
+                                               state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/records")
 
 
 def _report_updates(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     jobs.run_until_done(jobs.start_window_report(_records(spark, tables_dir), f"{root}/updates",
-                                                 f"{root}/checkpoint", available_now=True))
+                                                 f"{root}/checkpoint", available_now=True,
+                                                 state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/updates")
 
 
@@ -71,7 +78,8 @@ def watermarked_window_report(spark: SparkSession, tables_dir: str, watermark: s
     root = out_dir or work_dir(spark, "watermarked-report")
     jobs.run_until_done(jobs.start_watermarked_report(_records(spark, tables_dir), f"{root}/report",
                                                       f"{root}/checkpoint", watermark=watermark,
-                                                      available_now=True))
+                                                      available_now=True,
+                                                      state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/report")
 
 
@@ -80,7 +88,8 @@ def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | No
     root = out_dir or work_dir(spark, "enriched-feed")
     jobs.run_until_done(jobs.start_enriched_feed(_records(spark, tables_dir), "txn-enriched",
                                                  f"{root}/checkpoint", path=f"{root}/topic",
-                                                 available_now=True))
+                                                 available_now=True,
+                                                 state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/topic").select(F.col("key").cast("string").alias("key"),
                                                       F.col("value").cast("string").alias("value"))
 
@@ -89,7 +98,8 @@ def feed_to_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Points stored by the feed-to-time-series stream, one per JSON-object feed message."""
     root = out_dir or work_dir(spark, "feed-points")
     jobs.run_until_done(jobs.start_points_writer(_records(spark, tables_dir, "feed_topic"), f"{root}/points",
-                                                 f"{root}/checkpoint", available_now=True))
+                                                 f"{root}/checkpoint", available_now=True,
+                                                 state_partitions=_state_partitions(spark)))
     return read_points(spark, f"{root}/points").select("measurement", "time", "tags", "fields")
 
 

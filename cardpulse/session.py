@@ -60,3 +60,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def start_stream(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query; a new stateful query gets ``state_partitions`` state partitions.
+
+    The count is fixed in the checkpoint when a query first runs (a restart keeps
+    it), and a query copies the session settings when it starts, so the session's
+    own shuffle setting is restored right after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import start_stream
 from ..storage import child_dirs, is_committed
 
 
@@ -55,7 +56,7 @@ def archived_layout(msgs: DataFrame, topic: str, first_offset: int = 0, partitio
 
 def publish_stream(stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                    path: str | None = None, trigger: str | None = "5 seconds",
-                   available_now: bool = False, partitions: int = 8):
+                   available_now: bool = False, partitions: int = 8, state_partitions: int | None = None):
     """Start a stream that appends its (key, value) rows to a topic, at least once.
 
     Offsets and progress live in ``checkpoint``; a restart resumes from it.
@@ -64,12 +65,12 @@ def publish_stream(stream: DataFrame, topic: str, checkpoint: str, servers: str
     writer = msgs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     if servers:
-        return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
-                .option("topic", topic).start())
+        return start_stream(writer.format("kafka").option("kafka.bootstrap.servers", servers)
+                            .option("topic", topic), stream.sparkSession, state_partitions)
     if not path:
         raise ValueError("give Kafka servers or an archived topic path")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         publish(batch, topic, path=path, partitions=partitions)
 
-    return writer.foreachBatch(append_batch).start()
+    return start_stream(writer.foreachBatch(append_batch), stream.sparkSession, state_partitions)

@@ -16,6 +16,7 @@ from ..operators import reports
 from ..operators.decode import decode_transactions
 from ..operators.enrich import feed_messages, to_points
 from ..operators.records import RECORD_KEY
+from ..session import start_stream
 from ..sinks.topics import publish_stream
 from ..storage import write_once
 
@@ -67,7 +68,8 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
                         trigger: str = "60 seconds", available_now: bool = False,
                         watermark: str | None = None, state_store: str | None = ROCKSDB_PROVIDER,
-                        copy_delay: str | None = "10 minutes") -> StreamingQuery:
+                        copy_delay: str | None = "10 minutes",
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running five-minute spend report per tier and state, stored as updates per trigger.
 
     Update mode: each trigger stores only the groups it changed, as running
@@ -84,7 +86,7 @@ def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
 
     writer = (report.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(store))
-    return _trigger(writer, trigger, available_now).start()
+    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
 
 
 def latest_updates(updates: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -101,7 +103,8 @@ def latest_updates(updates: DataFrame, key: list[str] | None = None) -> DataFram
 
 def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str, watermark: str = "10 minutes",
                              trigger: str = "60 seconds", available_now: bool = False,
-                             state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
+                             state_store: str | None = ROCKSDB_PROVIDER,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Five-minute report that drops rows later than ``watermark`` and emits each window once,
     when it closes; closed windows leave the state store.
 
@@ -115,21 +118,23 @@ def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str,
     report = reports.window_report(reports.windowed_spend(timed))
     writer = (report.writeStream.outputMode("append").format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger, available_now).start()
+    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
 
 
 def start_enriched_feed(records: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                         path: str | None = None, trigger: str = "5 seconds",
-                        available_now: bool = False, copy_delay: str | None = "10 minutes") -> StreamingQuery:
+                        available_now: bool = False, copy_delay: str | None = "10 minutes",
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Publish one keyed feed message per raw transaction record, none filtered (at least once)."""
     rows = decoded_stream(records, ["card_no", "gender", "card_type", "state", "txn_datetime", "amount",
                                     "expense_type"], keep=[], copy_delay=copy_delay)
     return publish_stream(feed_messages(rows), topic, checkpoint, servers=servers, path=path,
-                          trigger=trigger, available_now=available_now)
+                          trigger=trigger, available_now=available_now, state_partitions=state_partitions)
 
 
 def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: str, trigger: str = "5 seconds",
-                        available_now: bool = False, copy_delay: str | None = "10 minutes") -> StreamingQuery:
+                        available_now: bool = False, copy_delay: str | None = "10 minutes",
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Store every feed message that is a JSON object as a point, partitioned by measurement and date.
 
     The file sink commits each batch once through its own log, so a restart
@@ -141,16 +146,17 @@ def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: st
     out = points.select("measurement", "time", "tags", "fields", F.to_date("time").alias("date"))
     writer = (out.writeStream.outputMode("append").format("parquet").option("path", store_path)
               .option("checkpointLocation", checkpoint).partitionBy("measurement", "date"))
-    return _trigger(writer, trigger, available_now).start()
+    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
 
 
 def start_record_copy(records: DataFrame, out_path: str, checkpoint: str, trigger: str = "5 seconds",
-                      available_now: bool = False, copy_delay: str | None = "10 minutes") -> StreamingQuery:
+                      available_now: bool = False, copy_delay: str | None = "10 minutes",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Deliver each topic record once (stored copies dropped) into a table."""
     rows = distinct_stream_records(records, copy_delay).select("key", "value", "topic", "partition", "offset", "timestamp")
     writer = (rows.writeStream.outputMode("append").format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger, available_now).start()
+    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
 
 
 def run_until_done(query: StreamingQuery) -> None:
