@@ -118,3 +118,18 @@ def test_copy_dedupe_can_be_turned_off(spark, tmp_path):
     jobs.run_until_done(jobs.start_record_copy(read_topic_stream(spark, "txn-raw", path=topic), out, checkpoint,
                                                available_now=True, copy_delay=None))
     assert spark.read.parquet(out).count() == 4
+
+
+def test_feed_stream_chains_into_points_stream(spark, tmp_path):
+    raw, feed, points = str(tmp_path / "raw"), str(tmp_path / "feed"), str(tmp_path / "points")
+    topic_rows(spark, CASE[:4]).write.parquet(raw)
+    jobs.run_until_done(jobs.start_enriched_feed(read_topic_stream(spark, "txn-raw", path=raw), "txn-enriched",
+                                                 str(tmp_path / "ck1"), path=feed, available_now=True))
+    topic_rows(spark, CASE[4:6], start_offset=4).write.mode("append").parquet(raw)
+    jobs.run_until_done(jobs.start_enriched_feed(read_topic_stream(spark, "txn-raw", path=raw), "txn-enriched",
+                                                 str(tmp_path / "ck1"), path=feed, available_now=True))
+    jobs.run_until_done(jobs.start_points_writer(read_topic_stream(spark, "txn-enriched", path=feed), points,
+                                                 str(tmp_path / "ck2"), available_now=True))
+    stored = spark.read.parquet(points)
+    assert stored.count() == 6
+    assert stored.where(F.col("time").isNull()).count() == 0
