@@ -332,3 +332,28 @@ def velocity_alerts(df: DataFrame, span_seconds: int = 600, max_transactions: in
     return alerts.select("card_no", F.col("t").alias("span_end"),
                          F.col("transactions").cast("bigint").alias("transactions"),
                          F.col("Amount").cast("bigint").alias("Amount"))
+
+
+def state_day_summary(df: DataFrame) -> DataFrame:
+    """Per state and UTC day: transactions, spend, exact distinct cards and the share of
+    online transactions among those with a known transaction type.
+
+    Two grouped aggregates (per state, day and card, then per state and day), so the
+    distinct count needs no DISTINCT expand and a hot card folds map-side.
+    """
+    per_card = df.groupBy(F.col("state").alias("State"), F.to_date("txn_datetime").alias("day"), "card_no").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").cast("bigint").alias("amt"),
+        F.count(F.when(F.col("txn_type") == "Online", 1)).alias("online"),
+        F.count("txn_type").alias("typed"),
+        F.count("txn_datetime").alias("timed"))
+    agg = per_card.groupBy("State", "day").agg(
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.sum("amt").cast("bigint").alias("Amount"),
+        F.count("card_no").alias("cards"),
+        F.sum("online").alias("_online"),
+        F.sum("typed").alias("_typed"),
+        F.sum("timed").alias("_timed"))
+    return agg.where(F.col("_timed") > 0).select(
+        "State", "day", "transactions", "Amount", "cards",
+        F.when(F.col("_typed") > 0, F.col("_online") / F.col("_typed")).alias("online_share"))

@@ -406,3 +406,17 @@ def card_velocity_alerts(spark: SparkSession, tables_dir: str, span_seconds: int
     within ten minutes, one row per alerting transaction second."""
     rows = decoded(spark, tables_dir, ["card_no", "txn_datetime", "amount"])
     return reports.velocity_alerts(rows, span_seconds, max_transactions, max_amount)
+
+
+STATE_DAY_SUMMARY_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT state AS "State", CAST(txn_datetime AS DATE) AS day, count(*) AS transactions,
+       CAST(sum(amount) AS BIGINT) AS "Amount", count(DISTINCT card_no) AS cards,
+       CASE WHEN count(txn_type) > 0
+            THEN count(*) FILTER (WHERE txn_type = 'Online') / count(txn_type) END AS online_share
+FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2"""
+
+
+def state_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and UTC day: transactions, spend, distinct cards and the online share."""
+    rows = decoded(spark, tables_dir, ["card_no", "state", "amount", "txn_datetime", "txn_type"])
+    return reports.state_day_summary(rows)

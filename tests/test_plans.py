@@ -28,6 +28,7 @@ TOPIC_JOBS = {
     "late_revisions": transactions.late_revisions,
     "card_activity_gaps": transactions.card_activity_gaps,
     "card_velocity_alerts": transactions.card_velocity_alerts,
+    "state_day_summary": transactions.state_day_summary,
     "feed_report_reconciliation": transactions.feed_report_reconciliation,
     "keyed_json_encode": transactions.keyed_json_encode,
     "merchant_payment_totals": transactions.merchant_payment_totals,
