@@ -357,3 +357,22 @@ def state_day_summary(df: DataFrame) -> DataFrame:
     return agg.where(F.col("_timed") > 0).select(
         "State", "day", "transactions", "Amount", "cards",
         F.when(F.col("_typed") > 0, F.col("_online") / F.col("_typed")).alias("online_share"))
+
+
+def expense_mix(df: DataFrame) -> DataFrame:
+    """Spend and transactions per card tier, UTC day and expense category, with the category's
+    share of the tier's daily spend and transactions.
+
+    As in ``tier_mix``, the share is a window over already aggregated rows.
+    """
+    per_type = df.groupBy(F.col("card_type").alias("Card_type"), F.to_date("txn_datetime").alias("day"),
+                          F.col("expense_type").alias("Expense_type")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").cast("bigint").alias("Amount"),
+        F.count("txn_datetime").alias("_timed"))
+    timed = per_type.where(F.col("_timed") > 0).drop("_timed")
+    day = Window.partitionBy("Card_type", "day")
+    return timed.select(
+        "Card_type", "day", "Expense_type", "transactions", "Amount",
+        (F.col("transactions") / F.sum("transactions").over(day)).alias("transaction_share"),
+        (F.col("Amount") / F.sum("Amount").over(day)).alias("amount_share"))

@@ -420,3 +420,19 @@ def state_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and UTC day: transactions, spend, distinct cards and the online share."""
     rows = decoded(spark, tables_dir, ["card_no", "state", "amount", "txn_datetime", "txn_type"])
     return reports.state_day_summary(rows)
+
+
+EXPENSE_MIX_SQL = "WITH " + DECODED_MESSAGES_SQL + """, per_type AS (
+  SELECT card_type AS "Card_type", CAST(txn_datetime AS DATE) AS day, expense_type AS "Expense_type",
+         count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS "Amount"
+  FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT "Card_type", day, "Expense_type", transactions, "Amount",
+       transactions / sum(transactions) OVER (PARTITION BY "Card_type", day) AS transaction_share,
+       "Amount" / sum("Amount") OVER (PARTITION BY "Card_type", day) AS amount_share
+FROM per_type"""
+
+
+def expense_mix_per_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and transactions of each expense category within each card tier and UTC day, with shares."""
+    return reports.expense_mix(decoded(spark, tables_dir, ["card_type", "expense_type", "amount", "txn_datetime"]))

@@ -29,6 +29,7 @@ TOPIC_JOBS = {
     "card_activity_gaps": transactions.card_activity_gaps,
     "card_velocity_alerts": transactions.card_velocity_alerts,
     "state_day_summary": transactions.state_day_summary,
+    "expense_mix_per_tier": transactions.expense_mix_per_tier,
     "feed_report_reconciliation": transactions.feed_report_reconciliation,
     "keyed_json_encode": transactions.keyed_json_encode,
     "merchant_payment_totals": transactions.merchant_payment_totals,
