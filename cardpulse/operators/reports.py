@@ -376,3 +376,23 @@ def expense_mix(df: DataFrame) -> DataFrame:
         "Card_type", "day", "Expense_type", "transactions", "Amount",
         (F.col("transactions") / F.sum("transactions").over(day)).alias("transaction_share"),
         (F.col("Amount") / F.sum("Amount").over(day)).alias("amount_share"))
+
+
+def merchant_hour_profile(df: DataFrame) -> DataFrame:
+    """Per merchant, payment type and UTC hour of day: transactions and spend in total, the
+    number of days with activity in that hour, and the averages per such day.
+
+    Grouped per (merchant, payment type, day, hour) first and then per hour of day, so
+    both levels combine map-side.
+    """
+    per_day = df.groupBy("merchant", "payment_type", F.to_date("txn_datetime").alias("day"),
+                         F.hour("txn_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("bigint").alias("amt"),
+        F.count("txn_datetime").alias("timed"))
+    agg = per_day.where(F.col("timed") > 0).groupBy("merchant", "payment_type", "hour").agg(
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.sum("amt").cast("bigint").alias("Amount"),
+        F.count(F.lit(1)).alias("active_days"))
+    return agg.select("merchant", "payment_type", "hour", "transactions", "Amount", "active_days",
+                      (F.col("transactions") / F.col("active_days")).alias("transactions_per_day"),
+                      (F.col("Amount") / F.col("active_days")).alias("amount_per_day"))

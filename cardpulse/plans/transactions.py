@@ -436,3 +436,19 @@ FROM per_type"""
 def expense_mix_per_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend and transactions of each expense category within each card tier and UTC day, with shares."""
     return reports.expense_mix(decoded(spark, tables_dir, ["card_type", "expense_type", "amount", "txn_datetime"]))
+
+
+MERCHANT_HOUR_PROFILE_SQL = "WITH " + DECODED_MESSAGES_SQL + """, agg AS (
+  SELECT merchant, payment_type, CAST(hour(txn_datetime) AS INTEGER) AS hour, count(*) AS transactions,
+         CAST(sum(amount) AS BIGINT) AS "Amount", count(DISTINCT CAST(txn_datetime AS DATE)) AS active_days
+  FROM decoded WHERE txn_datetime IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT merchant, payment_type, hour, transactions, "Amount", active_days,
+       transactions / active_days AS transactions_per_day, "Amount" / active_days AS amount_per_day
+FROM agg"""
+
+
+def merchant_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant, payment type and UTC hour of day: totals, active days and per-day averages."""
+    return reports.merchant_hour_profile(
+        decoded(spark, tables_dir, ["merchant", "payment_type", "amount", "txn_datetime"]))

@@ -30,6 +30,7 @@ TOPIC_JOBS = {
     "card_velocity_alerts": transactions.card_velocity_alerts,
     "state_day_summary": transactions.state_day_summary,
     "expense_mix_per_tier": transactions.expense_mix_per_tier,
+    "merchant_hour_profile": transactions.merchant_hour_profile,
     "feed_report_reconciliation": transactions.feed_report_reconciliation,
     "keyed_json_encode": transactions.keyed_json_encode,
     "merchant_payment_totals": transactions.merchant_payment_totals,

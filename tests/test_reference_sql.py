@@ -34,6 +34,7 @@ CASES = {
     "card_velocity_alerts": (tx.card_velocity_alerts, tx.CARD_VELOCITY_ALERTS_SQL),
     "state_day_summary": (tx.state_day_summary, tx.STATE_DAY_SUMMARY_SQL),
     "expense_mix_per_tier": (tx.expense_mix_per_tier, tx.EXPENSE_MIX_SQL),
+    "merchant_hour_profile": (tx.merchant_hour_profile, tx.MERCHANT_HOUR_PROFILE_SQL),
     "keyed_json_encode": (tx.keyed_json_encode, tx.KEYED_FEED_MESSAGES_SQL),
     "wrapped_json_decode": (tx.wrapped_json_decode, tx.UNWRAPPED_TABLE_FIELDS_SQL),
     "topic_replay_decode": (tx.topic_replay_decode, tx.UNWRAPPED_TABLE_FIELDS_SQL),
