@@ -23,7 +23,8 @@ SPAN = 100
 ANCHOR = 24
 BASE = 0x9E3779B97F4A7C15 | 1
 UNBASE = pow(BASE, -1, 1 << 64)
-SUFFIXES_AT_ONCE = 400_000
+SUFFIXES_AT_ONCE = 200_000
+CROWDED = 5_000
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -235,14 +236,36 @@ def differing_repeats(fragments: DataFrame, span: int) -> DataFrame:
     return rows.mapInArrow(search, f"doc_id {fragments.schema['doc_id'].dataType.simpleString()}, start int, end int")
 
 
-def repeated_ranges(texts: DataFrame, span: int) -> DataFrame:
+def crowded_repeats(fragments: DataFrame, span: int) -> DataFrame:
+    """The same as ``differing_repeats`` for anchors with too many surroundings to sort in one task.
+
+    Every string of such an anchor is its own key, and only the earliest place of each is kept
+    before the shuffle.
+    """
+    strings = fragments.withColumn("at", F.explode(F.expr(f"sequence(0, octet_length(data) - {span})")))
+    digest = F.sha2(F.substring("data", F.col("at") + 1, F.lit(span)), 256)
+    places = strings.select("doc_id", (F.col("first") + F.col("at")).alias("start"),
+                            F.substring(F.unhex(digest), 1, 16).alias("digest"))
+    earliest = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    later = places.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("earliest"))
+    return later.select("doc_id", "start", (F.col("start") + span).alias("end"))
+
+
+def repeated_ranges(texts: DataFrame, span: int, crowded: int = CROWDED) -> DataFrame:
     """Byte ranges ``doc_id``, ``start``, ``end`` that together cover every repeated ``span``-byte string."""
     found = stored(repeated_runs(passage_runs(texts, span), span), "repeated-runs")
-    differing = stored(found.where("anchor IS NOT NULL").distinct(), "differing-runs")
-    data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
-    fragments = texts.join(small_side(differing), "doc_id").select(
-        "anchor", "lead", "doc_id", F.col("start").alias("first"), data.alias("data"))
-    return found.where("anchor IS NULL").select("doc_id", "start", "end").union(differing_repeats(fragments, span))
+    ranges = found.where("anchor IS NULL").select("doc_id", "start", "end")
+    differing = found.where("anchor IS NOT NULL")
+    many = stored(differing.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
+    marked = differing.distinct().join(small_side(many.withColumn("many", F.lit(True))), "anchor", "left")
+    # One row per document, so that its text is looked up once.
+    by_doc = stored(marked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "lead", "start", "end", "many")).alias("runs")),
+                    "differing-runs")
+    runs = texts.join(small_side(by_doc), "doc_id").select("doc_id", "data", F.explode("runs").alias("run"))
+    fragments = runs.select("run.anchor", "run.lead", "doc_id", F.col("run.start").alias("first"), "run.many",
+                            F.substring("data", F.col("run.start") + 1, F.col("run.end") - F.col("run.start")).alias("data"))
+    ranges = ranges.union(differing_repeats(fragments.where("many IS NULL"), span))
+    return ranges if many.isEmpty() else ranges.union(crowded_repeats(fragments.where("many"), span))
 
 
 def without_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[dict]]:
@@ -255,7 +278,8 @@ def without_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[b
     return np.frombuffer(data, np.uint8)[~covered].tobytes(), spans
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", text_col: str = "text",
+                   crowded: int = CROWDED) -> DataFrame:
     """Remove every byte that lies in a ``span``-byte string which also starts earlier.
 
     Earlier means a smaller id, or the same document and an earlier start; strings overlap
@@ -264,10 +288,11 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", te
     ``spans`` (``start`` and ``end`` of each removed stretch). A null text is empty. Rows that
     repeat an id with the same text are one document and all keep the same bytes; a text
     without an id neither loses bytes nor makes others lose any. Other columns are not read.
+    Anchors with over ``crowded`` different surroundings are compared string by string.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("data"))
-    ranges = repeated_ranges(texts.where("doc_id IS NOT NULL"), span)
+    ranges = repeated_ranges(texts.where("doc_id IS NOT NULL"), span, crowded)
     by_doc = stored(ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")),
                     "repeated-ranges")
 
