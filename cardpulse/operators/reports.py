@@ -210,8 +210,8 @@ def tier_mix(df: DataFrame) -> DataFrame:
     day = Window.partitionBy("State", "day")
     return timed.select(
         "State", "day", "Card_type", "transactions", "Amount",
-        (F.col("transactions") / F.sum("transactions").over(day)).alias("transaction_share"),
-        (F.col("Amount") / F.sum("Amount").over(day)).alias("amount_share"))
+        F.try_divide("transactions", F.sum("transactions").over(day)).alias("transaction_share"),
+        F.try_divide("Amount", F.sum("Amount").over(day)).alias("amount_share"))
 
 
 def feed_reconciliation(report_side: DataFrame, feed_side: DataFrame) -> DataFrame:
@@ -374,8 +374,8 @@ def expense_mix(df: DataFrame) -> DataFrame:
     day = Window.partitionBy("Card_type", "day")
     return timed.select(
         "Card_type", "day", "Expense_type", "transactions", "Amount",
-        (F.col("transactions") / F.sum("transactions").over(day)).alias("transaction_share"),
-        (F.col("Amount") / F.sum("Amount").over(day)).alias("amount_share"))
+        F.try_divide("transactions", F.sum("transactions").over(day)).alias("transaction_share"),
+        F.try_divide("Amount", F.sum("Amount").over(day)).alias("amount_share"))
 
 
 def merchant_hour_profile(df: DataFrame) -> DataFrame:

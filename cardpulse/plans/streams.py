@@ -16,14 +16,20 @@ from ..session import use_job_settings, work_dir
 from ..sinks.timeseries import read_points, write_points
 from ..sinks.topics import publish
 from ..sources.topics import read_topic_stream
-from ..storage import write_once
+from ..storage import is_folder, write_once
 from ..streaming import generator, jobs
 from ..tables import read_table
 
 
-def _records(spark: SparkSession, tables_dir: str, table: str = "txn_topic") -> DataFrame:
+def _records(spark: SparkSession, tables_dir: str, table: str = "txn_topic",
+             max_per_trigger: int | None = None) -> DataFrame:
+    """A topic table as a stream, stored as one file or as a folder of part files."""
     use_job_settings(spark)
-    return read_topic_stream(spark, table, path=tables_dir, file_pattern=f"{table}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return read_topic_stream(spark, table, path=path, max_per_trigger=max_per_trigger)
+    # A stream reads folders only, so a single file is picked out of the one it lies in.
+    return read_topic_stream(spark, table, path=tables_dir, file_pattern=f"{table}.parquet", max_per_trigger=max_per_trigger)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -31,62 +37,68 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      max_per_trigger: int | None = None) -> DataFrame:
     """Each raw transaction record once, delivered by a stream into a table."""
     root = out_dir or work_dir(spark, "topic-scan")
-    jobs.run_until_done(jobs.start_record_copy(_records(spark, tables_dir), f"{root}/records",
+    jobs.run_until_done(jobs.start_record_copy(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/records",
                                                f"{root}/checkpoint", available_now=True,
                                                state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/records")
 
 
-def _report_updates(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    jobs.run_until_done(jobs.start_window_report(_records(spark, tables_dir), f"{root}/updates",
+def _report_updates(spark: SparkSession, tables_dir: str, root: str,
+                    max_per_trigger: int | None = None) -> DataFrame:
+    jobs.run_until_done(jobs.start_window_report(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/updates",
                                                  f"{root}/checkpoint", available_now=True,
                                                  state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/updates")
 
 
-def update_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_per_trigger: int | None = None) -> DataFrame:
     """Window-report rows each trigger changed, tagged with the trigger's batch id."""
-    return _report_updates(spark, tables_dir, out_dir or work_dir(spark, "report-updates"))
+    return _report_updates(spark, tables_dir, out_dir or work_dir(spark, "report-updates"), max_per_trigger)
 
 
-def stream_window_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_window_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_per_trigger: int | None = None) -> DataFrame:
     """Running five-minute spend report; the final result is the last update per key."""
-    updates = _report_updates(spark, tables_dir, out_dir or work_dir(spark, "stream-report"))
+    updates = _report_updates(spark, tables_dir, out_dir or work_dir(spark, "stream-report"), max_per_trigger)
     return jobs.latest_updates(updates).select(
         "start", "end", "Card_type", "State", "totalMale", "totalFemale", "Amount")
 
 
-def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  max_per_trigger: int | None = None) -> DataFrame:
     """Run the report stream, stop, and restart it on the same checkpoint.
 
     The restart resumes from the stored offsets and state, so it adds nothing
     already counted; the result is the last update per key after both runs.
     """
     root = out_dir or work_dir(spark, "stream-resume")
-    _report_updates(spark, tables_dir, root)
-    updates = _report_updates(spark, tables_dir, root)
+    _report_updates(spark, tables_dir, root, max_per_trigger)
+    updates = _report_updates(spark, tables_dir, root, max_per_trigger)
     return jobs.latest_updates(updates).select(
         "start", "end", "Card_type", "State", "totalMale", "totalFemale", "Amount")
 
 
 def watermarked_window_report(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes",
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
     """Five-minute report that drops rows later than the watermark and emits closed windows."""
     root = out_dir or work_dir(spark, "watermarked-report")
-    jobs.run_until_done(jobs.start_watermarked_report(_records(spark, tables_dir), f"{root}/report",
+    jobs.run_until_done(jobs.start_watermarked_report(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/report",
                                                       f"{root}/checkpoint", watermark=watermark,
                                                       available_now=True,
                                                       state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/report")
 
 
-def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_per_trigger: int | None = None) -> DataFrame:
     """Feed messages published by the enrichment stream, read back from the feed topic."""
     root = out_dir or work_dir(spark, "enriched-feed")
-    jobs.run_until_done(jobs.start_enriched_feed(_records(spark, tables_dir), "txn-enriched",
+    jobs.run_until_done(jobs.start_enriched_feed(_records(spark, tables_dir, max_per_trigger=max_per_trigger), "txn-enriched",
                                                  f"{root}/checkpoint", path=f"{root}/topic",
                                                  available_now=True,
                                                  state_partitions=_state_partitions(spark)))
@@ -94,10 +106,11 @@ def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | No
                                                       F.col("value").cast("string").alias("value"))
 
 
-def feed_to_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_to_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       max_per_trigger: int | None = None) -> DataFrame:
     """Points stored by the feed-to-time-series stream, one per JSON-object feed message."""
     root = out_dir or work_dir(spark, "feed-points")
-    jobs.run_until_done(jobs.start_points_writer(_records(spark, tables_dir, "feed_topic"), f"{root}/points",
+    jobs.run_until_done(jobs.start_points_writer(_records(spark, tables_dir, "feed_topic", max_per_trigger), f"{root}/points",
                                                  f"{root}/checkpoint", available_now=True,
                                                  state_partitions=_state_partitions(spark)))
     return read_points(spark, f"{root}/points").select("measurement", "time", "tags", "fields")

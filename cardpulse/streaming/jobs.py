@@ -39,25 +39,23 @@ def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_PROVIDER
             spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def distinct_stream_records(records: DataFrame, copy_delay: str | None = "10 minutes") -> DataFrame:
-    """Drop stored copies of a (partition, offset) record from a stream.
-
-    Copies carry the same broker timestamp, so state for a record is kept only
-    until the broker-time watermark passes it: the state stays bounded while the
-    stream runs forever. Rows older than the watermark are dropped as late, so
-    ``copy_delay`` must exceed how far one topic partition can trail the others
-    within a trigger. ``None`` turns the step off: a Kafka read delivers each
-    (partition, offset) once, and only archived folders can hold stored copies.
+def distinct_stream_records(records: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Drop stored copies of a (partition, offset) record from a stream, however far apart they come.
+
+    No watermark is set, so no record is ever late. The state therefore grows with the topic and
+    belongs in RocksDB. Turn the step off for Kafka: it delivers each offset once per read, and
+    only archived folders can hold stored copies.
     """
-    if copy_delay is None:
+    if not drop_copies:
         return records
-    return records.withWatermark("timestamp", copy_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    use_state_store(records.sparkSession)
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def decoded_stream(records: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None,
-                   copy_delay: str | None = "10 minutes") -> DataFrame:
+                   drop_copies: bool = True) -> DataFrame:
     """Decoded transaction messages of a record stream, stored copies dropped."""
-    return decode_transactions(distinct_stream_records(records, copy_delay), fields=fields,
+    return decode_transactions(distinct_stream_records(records, drop_copies), fields=fields,
                                keep=keep, dedupe=False)
 
 
@@ -68,7 +66,7 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
                         trigger: str = "60 seconds", available_now: bool = False,
                         watermark: str | None = None, state_store: str | None = ROCKSDB_PROVIDER,
-                        copy_delay: str | None = "10 minutes",
+                        drop_copies: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Running five-minute spend report per tier and state, stored as updates per trigger.
 
@@ -77,8 +75,8 @@ def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
     finds its folder committed and writes nothing again, so stored updates stay exact. Without ``watermark`` every window
     stays in state and a row of any lateness still revises its window.
     """
+    rows = decoded_stream(records, ["card_type", "state", "gender", "amount", "txn_datetime"], drop_copies=drop_copies)
     use_state_store(records.sparkSession, state_store)
-    rows = decoded_stream(records, ["card_type", "state", "gender", "amount", "txn_datetime"], copy_delay=copy_delay)
     report = reports.spend_report(rows, watermark=watermark)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -123,25 +121,25 @@ def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str,
 
 def start_enriched_feed(records: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                         path: str | None = None, trigger: str = "5 seconds",
-                        available_now: bool = False, copy_delay: str | None = "10 minutes",
+                        available_now: bool = False, drop_copies: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Publish one keyed feed message per raw transaction record, none filtered (at least once)."""
     rows = decoded_stream(records, ["card_no", "gender", "card_type", "state", "txn_datetime", "amount",
-                                    "expense_type"], keep=[], copy_delay=copy_delay)
+                                    "expense_type"], keep=[], drop_copies=drop_copies)
     return publish_stream(feed_messages(rows), topic, checkpoint, servers=servers, path=path,
                           trigger=trigger, available_now=available_now, state_partitions=state_partitions)
 
 
 def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: str, trigger: str = "5 seconds",
-                        available_now: bool = False, copy_delay: str | None = "10 minutes",
+                        available_now: bool = False, drop_copies: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Store every feed message that is a JSON object as a point, partitioned by measurement and date.
 
     The file sink commits each batch once through its own log, so a restart
     neither loses nor repeats points.
     """
-    records = distinct_stream_records(feed_records, copy_delay).select("value")
-    objects = records.where(F.ltrim(F.col("value").cast("string")).startswith("{"))
+    records = distinct_stream_records(feed_records, drop_copies).select("value")
+    objects = records.where(F.ltrim(F.col("value").cast("string"), F.lit(" \t\r\n")).startswith("{"))
     points = to_points(objects).where(F.col("fields").isNotNull())
     out = points.select("measurement", "time", "tags", "fields", F.to_date("time").alias("date"))
     writer = (out.writeStream.outputMode("append").format("parquet").option("path", store_path)
@@ -150,10 +148,10 @@ def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: st
 
 
 def start_record_copy(records: DataFrame, out_path: str, checkpoint: str, trigger: str = "5 seconds",
-                      available_now: bool = False, copy_delay: str | None = "10 minutes",
+                      available_now: bool = False, drop_copies: bool = True,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Deliver each topic record once (stored copies dropped) into a table."""
-    rows = distinct_stream_records(records, copy_delay).select("key", "value", "topic", "partition", "offset", "timestamp")
+    rows = distinct_stream_records(records, drop_copies).select("key", "value", "topic", "partition", "offset", "timestamp")
     writer = (rows.writeStream.outputMode("append").format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint))
     return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)

@@ -59,3 +59,14 @@ def test_cities_csv_binds_by_header_name(spark, tmp_path):
     spark.createDataFrame([("Kerala", "Kochi"), ("Jammu & Kashmir", "Srinagar é")], "state string, city string") \
         .write.option("header", "true").csv(path)
     assert sorted(map(tuple, read_cities_csv(spark, path).collect())) == [("Kochi", "Kerala"), ("Srinagar é", "Jammu & Kashmir")]
+
+
+def test_card_snapshot_keeps_text_exactly(spark, tmp_path):
+    from cardpulse.sinks.files import write_csv_snapshot
+    from cardpulse.sources.files import read_card_snapshot
+
+    # Made-up cards with padding, quotes, commas, a backslash and line breaks.
+    rows = [("5100000000000001", 30, "M", "Gold ", ' "New", City', "a\nb"), ("5100000000000002", 31, "F", "Gold", "x\\", 'say "y"')]
+    cards = spark.createDataFrame(rows, "card_no string, age int, gender string, card_type string, city string, state string")
+    write_csv_snapshot(cards, str(tmp_path))
+    assert sorted(map(tuple, read_card_snapshot(spark, str(tmp_path)).collect())) == rows

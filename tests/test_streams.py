@@ -116,7 +116,7 @@ def test_copy_dedupe_can_be_turned_off(spark, tmp_path):
     first.unionByName(first).write.parquet(topic)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
     jobs.run_until_done(jobs.start_record_copy(read_topic_stream(spark, "txn-raw", path=topic), out, checkpoint,
-                                               available_now=True, copy_delay=None))
+                                               available_now=True, drop_copies=False))
     assert spark.read.parquet(out).count() == 4
 
 
@@ -133,3 +133,20 @@ def test_feed_stream_chains_into_points_stream(spark, tmp_path):
     stored = spark.read.parquet(points)
     assert stored.count() == 6
     assert stored.where(F.col("time").isNull()).count() == 0
+
+
+def test_no_record_is_lost_over_many_triggers(spark, tmp_path):
+    """Partitions whose broker times lie days apart, one file per trigger, some records stored twice."""
+    import datetime as dt
+
+    from cardpulse.plans import streams, transactions
+
+    table = str(tmp_path / "txn_topic.parquet")
+    for partition, days in enumerate((3, 0, 2)):
+        rows = topic_rows(spark, CASE, partition=partition, broker_time=dt.datetime(2024, 1, 1) + dt.timedelta(days=days))
+        rows.unionByName(rows.limit(1)).coalesce(1).write.mode("append").parquet(table)
+    scanned = streams.topic_stream_scan(spark, str(tmp_path), max_per_trigger=1)
+    assert scanned.count() == 3 * len(CASE)
+    report = streams.stream_window_report(spark, str(tmp_path), max_per_trigger=1)
+    batch = transactions.window_report(spark, str(tmp_path))
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, batch.select(report.columns).collect()), key=str)
