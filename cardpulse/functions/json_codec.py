@@ -39,6 +39,15 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def one_json_value(text: Column) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    Spark's parsers stop after the first value, so a second message or other text behind it
+    would be lost unseen. As an array item, anything but one value changes the array's length.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+
+
 def unwrap_json_string(text: Column) -> Column:
     """If the text is a JSON string whose content is a JSON object, return that content.
 
@@ -46,7 +55,7 @@ def unwrap_json_string(text: Column) -> Column:
     plain message decode alike.
     """
     # Only texts that start with a quote are parsed a second time.
-    inner = F.get_json_object(text, "$")
+    inner = F.get_json_object(one_json_value(text), "$")
     is_wrapped = F.ltrim(text).startswith('"') & F.ltrim(inner).startswith("{")
     return F.when(is_wrapped, inner).otherwise(text)
 
@@ -55,7 +64,7 @@ CORRUPT_FIELD = "_corrupt_record"
 
 
 def parse_wire(text: Column, fields: list[str] | None = None, flag_corrupt: bool = False) -> Column:
-    """The raw parsed message: a struct of the wire fields.
+    """The raw parsed message: a struct of the wire fields, null unless the text is one JSON value.
 
     With ``flag_corrupt`` the struct also carries ``_corrupt_record``, which the
     same parse leaves null exactly when the text is a JSON object whose fields all
@@ -67,7 +76,7 @@ def parse_wire(text: Column, fields: list[str] | None = None, flag_corrupt: bool
     if flag_corrupt:
         schema = schema.add(CORRUPT_FIELD, T.StringType())
         options["columnNameOfCorruptRecord"] = CORRUPT_FIELD
-    return F.from_json(text, schema, options)
+    return F.from_json(one_json_value(text), schema, options)
 
 
 def parse_message(text: Column, fields: list[str] | None = None, raw: Column | None = None) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.flags import gender_indicators, tier_indicators
-from ..functions.json_codec import feed_value, message_value
+from ..functions.json_codec import feed_value, message_value, one_json_value
 from ..functions.schemas import MESSAGE_FIELDS, POINT_MEASUREMENT
+from ..functions.times import parse_iso_time
 
 
 def with_gender_flags(df: DataFrame, gender: str = "gender") -> DataFrame:
@@ -55,11 +56,11 @@ def to_points(feed: DataFrame, keep: list[str] | None = None,
     ISO-8601 UTC (null when missing or unreadable) and fields is the whole value
     parsed as JSON with its types kept (null when not valid JSON).
     """
-    text = feed["value"].cast("string")
+    text = one_json_value(feed["value"].cast("string"))
     return feed.select(
         *(keep or []),
         F.lit(measurement).alias("measurement"),
-        F.get_json_object(text, "$.Datetime").try_cast("timestamp").alias("time"),
+        parse_iso_time(F.get_json_object(text, "$.Datetime")).alias("time"),
         F.create_map().cast("map<string,string>").alias("tags"),
         F.try_parse_json(text).alias("fields"),
     )

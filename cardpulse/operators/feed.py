@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from ..functions.json_codec import PARSE_OPTIONS, one_json_value
+from ..functions.times import parse_iso_time
 from .checks import feed_issues
 from .reports import tumbling_window
 
@@ -23,10 +25,13 @@ def json_fields(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per top-level field of each JSON-object value, with its JSON type and text.
 
     json_type is string, number, boolean, null, object or array; value_text is the
-    value as compact JSON (strings keep their quotes). Non-object values give no rows.
+    value as compact JSON (strings keep their quotes, whole fractions like 200.0 their point).
+    Values that are not exactly one JSON object give no rows.
     """
     keep = keep or ["partition", "offset"]
-    docs = feed.select(*keep, F.try_parse_json(F.col("value").cast("string")).alias("doc"))
+    text = one_json_value(F.col("value").cast("string"))
+    docs = feed.select(*keep, F.try_parse_json(text).alias("doc"),
+                       F.from_json(text, "map<string,string>", PARSE_OPTIONS).alias("texts"))
     spark = feed.sparkSession
     exploded = docs.lateralJoin(spark.tvf.variant_explode(F.col("doc").outer()))
     text = F.to_json(F.col("value"))
@@ -34,13 +39,14 @@ def json_fields(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     json_type = (F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
                  .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
     return exploded.where(F.col("key").isNotNull()).select(
-        *keep, F.col("key").alias("field"), json_type.alias("json_type"), text.alias("value_text"))
+        *keep, F.col("key").alias("field"), json_type.alias("json_type"),
+        F.when(json_type == "number", F.col("texts")[F.col("key")]).otherwise(text).alias("value_text"))
 
 
 def feed_window_totals(feed: DataFrame, duration: str = "5 minutes") -> DataFrame:
     """Per five-minute window, state and expense type: records, gender sums and revenue."""
-    doc = F.from_json(F.col("value").cast("string"), FEED_TOTALS_SCHEMA, {"allowSingleQuotes": "false"})
-    rows = feed.select(doc["Datetime"].try_cast("timestamp").alias("t"), doc["State"].alias("State"),
+    doc = F.from_json(one_json_value(F.col("value").cast("string")), FEED_TOTALS_SCHEMA, {"allowSingleQuotes": "false"})
+    rows = feed.select(parse_iso_time(doc["Datetime"]).alias("t"), doc["State"].alias("State"),
                        doc["Expense_type"].alias("Expense_type"), doc["Male"].alias("Male"),
                        doc["Female"].alias("Female"), doc["Revenue"].alias("Revenue"))
     # Records without a readable time fall into a null window, dropped after the

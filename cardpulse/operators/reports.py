@@ -160,19 +160,18 @@ def distinct_cards_per_state_day(df: DataFrame) -> DataFrame:
     return agg.where(F.col("_timed") > 0).drop("_timed")
 
 
-def distinct_cards_per_window(df: DataFrame, duration: str = "5 minutes",
-                              relative_error: float = 0.02) -> DataFrame:
+def distinct_cards_per_window(df: DataFrame, duration: str = "5 minutes", sketch_bits: int = 12) -> DataFrame:
     """Approximate distinct cards next to exact transaction counts per window, tier and state.
 
-    Only rows with time and card count. HyperLogLog++ sketches merge map-side, so
-    the shuffle carries one sketch per group and task. The estimate is capped by the
-    exact transaction count.
+    Only rows with time and card count. HyperLogLog sketches merge map-side, so the
+    shuffle carries one sketch per group and task; a sketch of few cards lists them, so
+    small groups are exact and cheap. The estimate is capped by the exact transaction count.
     """
     carded = F.when(F.col("txn_datetime").isNotNull(), F.col("card_no"))
     agg = df.groupBy(tumbling_window(F.col("txn_datetime"), duration).alias("window"),
                      F.col("card_type").alias("Card_type"), F.col("state").alias("State")).agg(
         F.count(carded).alias("transactions"),
-        F.approx_count_distinct(carded, relative_error).alias("cards"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(carded, sketch_bits)).alias("cards"),
     )
     return agg.where(F.col("transactions") > 0).select(
         F.col("window.start").alias("window_start"), "Card_type", "State",

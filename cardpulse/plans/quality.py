@@ -11,6 +11,8 @@ from ..operators.records import distinct_records
 from ..functions.json_codec import CORRUPT_FIELD, parse_message, parse_wire, value_text
 from ..functions.schemas import MESSAGE_FIELDS
 from ..session import use_job_settings, work_dir
+from ..sinks.files import UniquenessError, write_unique_cards
+from ..sources.topics import RECORD_COLUMNS
 from ..tables import read_table
 
 
@@ -149,9 +151,17 @@ def _t(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) ->
     return read_table(spark, tables_dir, name, spread=spread)
 
 
-def unique_key_gate(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
-    """Rows, distinct card numbers and whether the card table may be written."""
-    return checks.key_gate(_t(spark, tables_dir, "cards"), "card_no", expected)
+def unique_key_gate(spark: SparkSession, tables_dir: str, expected: int | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the card table as a snapshot if its card numbers are unique; report the check in one row.
+
+    A refused table writes nothing, so an earlier snapshot under ``out_dir`` stays the newest.
+    """
+    try:
+        gate = write_unique_cards(_t(spark, tables_dir, "cards"), out_dir or work_dir(spark, "gated-cards"), expected)
+    except UniquenessError as refused:
+        gate = refused.gate
+    return spark.createDataFrame([gate], "rows bigint, distinct_keys bigint, passed boolean")
 
 
 def card_check_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,27 +222,24 @@ def feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_split(topic: DataFrame) -> DataFrame:
     """Distinct transaction records, decoded and judged in one pass.
 
-    Columns: partition, offset, outcome ('clean' or 'quarantine'), reason,
-    null_fields, the raw value (kept for quarantined records only) and the twelve
-    decoded fields. Written partitioned by outcome, clean readers prune straight to
+    Columns: the record as it came, outcome ('clean' or 'quarantine'), reason,
+    null_fields and the twelve decoded fields. Written partitioned by outcome, clean readers prune straight to
     their partition and no record is decoded twice.
     """
-    records = topic.select("partition", "offset", "value")
+    # Copies go first: raw records cross the shuffle once, and the decode runs behind it.
+    records = distinct_records(topic.select(*RECORD_COLUMNS))
     raw = parse_wire(value_text(F.col("value")), flag_corrupt=True)
     msg = parse_message(value_text(F.col("value")), raw=raw)
     clean_object = raw.isNotNull() & raw[CORRUPT_FIELD].isNull()
-    decoded = records.select("partition", "offset", "value", clean_object.alias("_object"),
+    decoded = records.select(*RECORD_COLUMNS, clean_object.alias("_object"),
                              *[msg[n].alias(n) for n in MESSAGE_FIELDS])
     reason, null_fields = checks.quarantine_reason(F.col("value"), {n: F.col(n) for n in MESSAGE_FIELDS},
                                                    is_object=F.col("_object"))
-    # Judged per stored row; copies then collapse on the result, in which only
-    # quarantined records still carry their raw bytes.
-    return distinct_records(decoded.select(
-        "partition", "offset",
+    return decoded.select(
+        *RECORD_COLUMNS,
         F.when(reason.isNull(), "clean").otherwise("quarantine").alias("outcome"),
         reason.alias("reason"), null_fields.alias("null_fields"),
-        F.when(reason.isNotNull(), F.col("value")).alias("value"),
-        *MESSAGE_FIELDS))
+        *MESSAGE_FIELDS)
 
 
 def write_quarantine_split(judged: DataFrame, path: str) -> None:

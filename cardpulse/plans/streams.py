@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.json_codec import one_json_value
 from ..operators.enrich import to_points as make_points
 from ..operators.records import distinct_records
 from ..session import use_job_settings, work_dir
@@ -121,7 +122,7 @@ def timeseries_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     use_job_settings(spark)
     path = f"{out_dir or work_dir(spark, 'points')}/points"
     raw = read_table(spark, tables_dir, "feed_topic", spread=True).select("partition", "offset", "value")
-    valid_json = F.try_parse_json(F.col("value").cast("string")).isNotNull()
+    valid_json = F.try_parse_json(one_json_value(F.col("value").cast("string"))).isNotNull()
     points = make_points(distinct_records(raw, keep_if=valid_json))
     write_points(points, path)
     return read_points(spark, path)
@@ -139,11 +140,11 @@ def topic_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None = None, rate: float = 10.0,
                              seed: int = 7, out_dir: str | None = None,
-                             rows_per_batch: int | None = None) -> DataFrame:
+                             rows_per_batch: int | None = None, throttle: bool = False) -> DataFrame:
     """Generated transactions from an endless stream, stopped once ids reach n.
 
-    n defaults to the number of raw transaction records; ids are emitted in
-    micro-batches as fast as they can be computed, with event times 1/rate apart.
+    n defaults to the number of raw transaction records. Event times lie 1/rate apart. With
+    ``throttle`` rows also come at ``rate`` per second of clock time, else as fast as they compute.
     """
     use_job_settings(spark)
     size = n if n is not None else read_table(spark, tables_dir, "txn_topic").count()
@@ -151,7 +152,7 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
     stream = generator.transaction_stream(spark, read_table(spark, tables_dir, "cards"),
                                           read_table(spark, tables_dir, "expense_ranges"), rate=rate,
                                           seed=seed,
-                                          rows_per_batch=rows_per_batch or max(1, min(size, 1_000_000)))
+                                          rows_per_batch=None if throttle else rows_per_batch or max(1, min(size, 1_000_000)))
     highest = {"id": -1}
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +164,7 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
             highest["id"] = max(highest["id"], top)
 
     query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(processingTime="0 seconds").start())
+             .trigger(processingTime=generator.trigger_interval(rate) if throttle else "0 seconds").start())
     try:
         while highest["id"] < size - 1 and query.isActive:
             query.awaitTermination(0.5)

@@ -44,16 +44,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
-    Makes replayed stream batches idempotent without deleting anything: a batch
-    that was committed before a failure is skipped when it runs again, and an
-    uncommitted attempt left only temporary files that readers ignore.
+    Makes replayed stream batches idempotent without deleting anything: each attempt
+    writes a folder of its own, which readers ignore, and a finished one is renamed to
+    ``path``. A batch committed before a failure is skipped when it runs again.
     """
-    if is_committed(df.sparkSession, path):
+    spark, path = df.sparkSession, path.rstrip("/")
+    if is_committed(spark, path):
         return False
-    writer = df.write.mode("append").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
+    attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    df.write.format(fmt).options(**options).save(attempt)
+    fs, source = _fs(spark, attempt)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise OSError(f"could not move {attempt} to {path}")
     return True
 
 

@@ -1,9 +1,10 @@
-"""An endless stream of generated transactions at a set event rate."""
+"""An endless stream of generated transactions at a set rate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.draws import paced
 from ..operators import synth
 
 
@@ -12,17 +13,17 @@ def transaction_stream(spark: SparkSession, cards: DataFrame, ranges: DataFrame,
                        rows_per_batch: int | None = None) -> DataFrame:
     """Generated transactions without end: row id i has event time start + i / rate seconds.
 
-    With ``rows_per_batch`` the stream emits that many ids per trigger as fast as
-    it can (a backfill); otherwise ``rate`` rows per second of wall-clock time. The
-    source checkpoints the last emitted id, so a restart resumes after it.
+    Each trigger emits a fixed number of ids: ``rows_per_batch``, or as many as fall due
+    between the triggers of ``trigger_interval(rate)``, which then keeps ``rate`` rows per second
+    of clock time, fractions included. The source checkpoints the last emitted id, so a
+    restart resumes after it.
     """
-    if rate <= 0:
-        raise ValueError("rate must be positive")
-    if rows_per_batch:
-        ids = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
-               .load())
-    else:
-        ids = spark.readStream.format("rate").option("rowsPerSecond", str(max(1, int(rate)))).load()
-    ids = ids.select(F.col("value").alias("id"))
-    rows = synth.synth_transactions(spark, 0, cards, ranges, seed, start, 1.0 / rate, ids=ids)
-    return rows.select("id", "card_no", "txn_datetime", "amount", "expense_type")
+    rows, _ = paced(rate)
+    ids = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch or rows)).load()
+           .select(F.col("value").alias("id")))
+    return synth.synth_transactions(spark, 0, cards, ranges, seed, start, 1.0 / rate, ids=ids)
+
+
+def trigger_interval(rate: float) -> str:
+    """The processing-time trigger that holds a ``transaction_stream`` to its rate."""
+    return f"{round(paced(rate)[1] * 1000)} milliseconds"

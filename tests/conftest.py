@@ -44,6 +44,11 @@ def tables() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def many_tables() -> str:
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
     return data_dir("odd")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cardpulse.functions.luhn import check_digit, is_luhn_valid
 from cardpulse.operators import checks
 from cardpulse.operators.decode import decode_transactions
+from cardpulse.operators.enrich import to_points
 from cardpulse.operators.feed import feed_consistency, feed_window_totals, json_fields
 from cardpulse.plans.quality import quarantine_split
-from cardpulse.plans.synthesis import UniquenessError, build_card_table
+from cardpulse.plans.synthesis import build_card_table
+from cardpulse.sinks.files import UniquenessError
 from cardpulse.sources.files import read_card_snapshot
 
 from helpers import message, topic_rows
@@ -133,7 +135,7 @@ def test_quarantine_reasons(spark):
     assert reasons == [None, "empty", "empty", "unparseable", "unparseable", "wrapped", "not_object",
                        "not_object", "invalid_fields"]
     assert judged[8]["null_fields"] == ["amount", "merchant"]
-    assert judged[0]["outcome"] == "clean" and judged[0]["value"] is None
+    assert judged[0]["outcome"] == "clean" and judged[0]["value"] == plain.encode()
     assert judged[3]["value"] == b'{"card_no": "5'
 
 
@@ -151,3 +153,20 @@ def test_feed_checks_and_fields(spark):
     assert fields[(1, "meta")] == ("object", '{"a":1}') and not any(k[0] >= 2 for k in fields)
     totals = feed_window_totals(feed).collect()
     assert len(totals) == 1 and totals[0]["Revenue"] == 200 and totals[0]["transactions"] == 1
+
+
+def test_feed_values_with_fractions_odd_times_or_trailing_text(spark):
+    # Made-up feed values, most of them broken on purpose.
+    values = ['{"Datetime":"2024-01-01T10:04:59.000Z","State":"K","Revenue":200.0}', '{"Datetime":"12:30","Revenue":1}',
+              '{"Datetime":"2026","Revenue":1}', '{"Revenue":1} x', '{"Revenue":1}{"Revenue":2}', '\t{"Revenue":1}']
+    feed = topic_rows(spark, values, topic="txn-enriched")
+    issues = {r["offset"]: r["issues"] for r in feed_consistency(feed).collect()}
+    assert issues[0] == ["revenue_not_integer"]
+    assert issues[3] == issues[4] == ["not_object"] and issues[5] == ["missing_datetime", "missing_state"]
+    fields = {(r["offset"], r["field"]): r["value_text"] for r in json_fields(feed).collect()}
+    assert fields[(0, "Revenue")] == "200.0" and fields[(5, "Revenue")] == "1"
+    assert not any(offset in (3, 4) for offset, _ in fields)
+    points = {r["offset"]: r for r in to_points(feed, keep=["offset"]).collect()}
+    assert points[0]["time"].year == 2024 and points[1]["time"] is None and points[2]["time"] is None
+    assert points[3]["fields"] is None and points[5]["fields"] is not None
+    assert feed_window_totals(feed).count() == 1

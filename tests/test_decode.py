@@ -123,3 +123,12 @@ def test_producer_message_round_trips(spark):
     assert again.drop("partition", "offset").first().asDict() == decoded.drop("partition", "offset").first().asDict()
     text = encoded.first()["value"].decode()
     assert '"age":"34"' in text and '"amount":200' in text and '"txn_datetime":"2024-01-01 10:04:59"' in text
+
+
+def test_a_value_must_be_exactly_one_json_value(spark):
+    # Deliberately broken messages, made up for the test.
+    good = message(**GOOD)
+    broken = [good + b" trailing", good + good, good + b"," + good, good + b"]", good + b"] x"]
+    rows = decoded_by_offset(spark, [b"\t" + good + b"\n", *broken])
+    assert rows[0]["card_no"] == GOOD["card_no"]
+    assert all(rows[i][f] is None for i in range(1, 6) for f in GOOD)

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from cardpulse.operators import checks, reports
 from cardpulse.operators.decode import decode_transactions
 
@@ -58,3 +60,21 @@ def test_card_mismatch_with_a_hot_card(spark):
     expected = {i: ("details_differ" if r["card_no"] == "hot" else "unknown_card")
                 for i, r in enumerate(rows) if r["card_no"] == "hot" or int(r["card_no"][1:]) >= 100}
     assert out == expected
+
+
+def test_mismatching_messages_of_one_card_are_joined_in_many_tasks(spark):
+    _, topic = build(spark)
+    cards = spark.createDataFrame([("hot", 31, "M", "Gold", "C", "S")],
+                                  "card_no string, age int, gender string, card_type string, city string, state string")
+    msgs = decode_transactions(topic, fields=["card_no", "age", "gender", "card_type", "city", "state"])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = checks.message_card_mismatch(msgs, cards).where("card_no = 'hot'")
+        tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 1000 and len(tasks) >= 6

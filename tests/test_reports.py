@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cardpulse.operators import reports
 from cardpulse.operators.decode import decode_transactions
+from cardpulse.tables import read_table
 
 from helpers import message, topic_rows
 
@@ -108,3 +111,14 @@ def test_velocity_alerts_across_midnight(spark):
                                   max_amount=10_000).collect()
     assert [(r["card_no"], r["span_end"], r["transactions"], r["Amount"]) for r in out] == [
         ("hot", dt.datetime(2024, 1, 2, 0, 1), 4, 400)]
+
+
+def test_distinct_cards_stay_within_the_error_bound(spark, many_tables):
+    rows = decode_transactions(read_table(spark, many_tables, "txn_topic", spread=True), ["card_no", "card_type", "state", "txn_datetime"])
+    group = ["window_start", "Card_type", "State"]
+    timed = rows.where("txn_datetime is not null and card_no is not null").withColumn("window_start", F.window("txn_datetime", "5 minutes")["start"])
+    exact = {tuple(r)[:3]: r["n"] for r in timed.groupBy(*group).agg(F.countDistinct("card_no").alias("n")).collect()}
+    found = {tuple(r)[:3]: r["cards"] for r in reports.distinct_cards_per_window(rows).collect()}
+    assert found.keys() == exact.keys()
+    errors = sorted(abs(found[k] - n) / n for k, n in exact.items())
+    assert errors[-1] <= 0.15 and errors[int(0.95 * len(errors))] <= 0.05

@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cardpulse.functions.schemas import TABLE_SCHEMA
+from cardpulse.operators.profiles import offset_gaps
+from cardpulse.plans.quality import unique_key_gate
 from cardpulse.sinks.files import TransactionLog
 from cardpulse.sinks.timeseries import read_points, write_points
 from cardpulse.sinks.topics import publish
-from cardpulse.sources.files import read_cities_csv, read_transaction_log
+from cardpulse.sources.files import read_card_snapshot, read_cities_csv, read_transaction_log
 from cardpulse.sources.topics import read_topic
+from cardpulse.storage import write_once
 
 
 def test_archived_topic_offsets_rise_across_writes(spark, tmp_path):
@@ -21,9 +24,9 @@ def test_archived_topic_offsets_rise_across_writes(spark, tmp_path):
     publish(msgs, "t", path=path)
     rows = read_topic(spark, "t", path=path).collect()
     assert len(rows) == 6 and len({(r["partition"], r["offset"]) for r in rows}) == 6
-    first = spark.read.parquet(f"{path}/write=000000000000").agg(F.max("offset")).first()[0]
-    second = spark.read.parquet(f"{path}/write=000000000001").agg(F.min("offset")).first()[0]
-    assert second > first
+    ends = {r["partition"]: r[1] for r in spark.read.parquet(f"{path}/write=000000000000").groupBy("partition").agg(F.max("offset")).collect()}
+    second = spark.read.parquet(f"{path}/write=000000000001").groupBy("partition").agg(F.min("offset")).collect()
+    assert {r["partition"]: r[1] - 1 for r in second} == ends
     assert sorted((r["key"] or b"", r["value"]) for r in rows) == sorted([(b"", b"v1"), (b"k", b"v2"), (b"", b"v1")] * 2)
 
 
@@ -63,10 +66,44 @@ def test_cities_csv_binds_by_header_name(spark, tmp_path):
 
 def test_card_snapshot_keeps_text_exactly(spark, tmp_path):
     from cardpulse.sinks.files import write_csv_snapshot
-    from cardpulse.sources.files import read_card_snapshot
 
     # Made-up cards with padding, quotes, commas, a backslash and line breaks.
     rows = [("5100000000000001", 30, "M", "Gold ", ' "New", City', "a\nb"), ("5100000000000002", 31, "F", "Gold", "x\\", 'say "y"')]
     cards = spark.createDataFrame(rows, "card_no string, age int, gender string, card_type string, city string, state string")
     write_csv_snapshot(cards, str(tmp_path))
     assert sorted(map(tuple, read_card_snapshot(spark, str(tmp_path)).collect())) == rows
+
+
+def test_archived_offsets_are_dense_and_a_repeated_batch_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    msgs = spark.range(0, 200, 1, 5).select(F.lit(None).cast("binary").alias("key"),
+                                            F.col("id").cast("string").cast("binary").alias("value"))
+    publish(msgs, "t", path=path)
+    publish(msgs, "t", path=path, batch="s-0")
+    publish(msgs, "t", path=path, batch="s-0")
+    publish(msgs.limit(1), "t", path=path, batch="s-1")
+    publish(msgs, "t", path=path, batch="s-10")
+    gaps = offset_gaps(read_topic(spark, "t", path=path)).collect()
+    assert sum(r["records"] for r in gaps) == 601
+    assert all(r["min_offset"] == r["missing"] == r["copies"] == 0 for r in gaps)
+
+
+def test_a_write_that_broke_off_is_not_doubled(spark, tmp_path):
+    path = str(tmp_path / "out" / "batch_id=0")
+    rows = spark.range(10)
+    rows.write.parquet(str(tmp_path / "out" / "_attempt-broken"))
+    assert write_once(rows, path) and not write_once(rows, path)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_unique_cards_are_written_and_repeated_ones_refused(spark, tmp_path):
+    tables = {}
+    for name, numbers in {"good": "abc", "bad": "abb"}.items():
+        tables[name] = str(tmp_path / name)
+        spark.createDataFrame([(k, 30, "M", "Gold", "C", "S") for k in numbers],
+                              "card_no string, age int, gender string, card_type string, city string, state string") \
+            .write.parquet(f"{tables[name]}/cards.parquet")
+    out = str(tmp_path / "cards")
+    assert tuple(unique_key_gate(spark, tables["good"], out_dir=out).first()) == (3, 3, True)
+    assert tuple(unique_key_gate(spark, tables["bad"], out_dir=out).first()) == (3, 2, False)
+    assert sorted(r["card_no"] for r in read_card_snapshot(spark, out).collect()) == ["a", "b", "c"]
