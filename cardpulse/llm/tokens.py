@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .common import stored
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 CACHED_WORDS = 600_000
@@ -100,8 +101,9 @@ def length_table(lengths: DataFrame, block: int = 1024) -> DataFrame:
     No documents give no rows. Sums run within blocks of ``block`` lengths and over the blocks'
     totals, so no window holds more than ``block`` rows or one row per block.
     """
-    counts = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
-              .withColumn("block", F.floor(F.col("n_tokens") / block)))
+    # Both uses below read the stored histogram, so no text is encoded twice.
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "token-lengths")
+    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / block))
     tokens = F.col("n_tokens") * F.col("documents")
     later_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
