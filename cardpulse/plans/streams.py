@@ -22,7 +22,7 @@ from ..streaming import generator, jobs
 from ..tables import read_table
 
 
-def _records(spark: SparkSession, tables_dir: str, table: str = "txn_topic",
+def topic_records(spark: SparkSession, tables_dir: str, table: str = "txn_topic",
              max_per_trigger: int | None = None) -> DataFrame:
     """A topic table as a stream, stored as one file or as a folder of part files."""
     use_job_settings(spark)
@@ -42,7 +42,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None
                       max_per_trigger: int | None = None) -> DataFrame:
     """Each raw transaction record once, delivered by a stream into a table."""
     root = out_dir or work_dir(spark, "topic-scan")
-    jobs.run_until_done(jobs.start_record_copy(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/records",
+    jobs.run_until_done(jobs.start_record_copy(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/records",
                                                f"{root}/checkpoint", available_now=True,
                                                state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/records")
@@ -50,7 +50,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def _report_updates(spark: SparkSession, tables_dir: str, root: str,
                     max_per_trigger: int | None = None) -> DataFrame:
-    jobs.run_until_done(jobs.start_window_report(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/updates",
+    jobs.run_until_done(jobs.start_window_report(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/updates",
                                                  f"{root}/checkpoint", available_now=True,
                                                  state_partitions=_state_partitions(spark)))
     return spark.read.parquet(f"{root}/updates")
@@ -88,7 +88,7 @@ def watermarked_window_report(spark: SparkSession, tables_dir: str, watermark: s
                               out_dir: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
     """Five-minute report that drops rows later than the watermark and emits closed windows."""
     root = out_dir or work_dir(spark, "watermarked-report")
-    jobs.run_until_done(jobs.start_watermarked_report(_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/report",
+    jobs.run_until_done(jobs.start_watermarked_report(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/report",
                                                       f"{root}/checkpoint", watermark=watermark,
                                                       available_now=True,
                                                       state_partitions=_state_partitions(spark)))
@@ -99,7 +99,7 @@ def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | No
                          max_per_trigger: int | None = None) -> DataFrame:
     """Feed messages published by the enrichment stream, read back from the feed topic."""
     root = out_dir or work_dir(spark, "enriched-feed")
-    jobs.run_until_done(jobs.start_enriched_feed(_records(spark, tables_dir, max_per_trigger=max_per_trigger), "txn-enriched",
+    jobs.run_until_done(jobs.start_enriched_feed(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), "txn-enriched",
                                                  f"{root}/checkpoint", path=f"{root}/topic",
                                                  available_now=True,
                                                  state_partitions=_state_partitions(spark)))
@@ -111,7 +111,7 @@ def feed_to_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None
                        max_per_trigger: int | None = None) -> DataFrame:
     """Points stored by the feed-to-time-series stream, one per JSON-object feed message."""
     root = out_dir or work_dir(spark, "feed-points")
-    jobs.run_until_done(jobs.start_points_writer(_records(spark, tables_dir, "feed_topic", max_per_trigger), f"{root}/points",
+    jobs.run_until_done(jobs.start_points_writer(topic_records(spark, tables_dir, "feed_topic", max_per_trigger), f"{root}/points",
                                                  f"{root}/checkpoint", available_now=True,
                                                  state_partitions=_state_partitions(spark)))
     return read_points(spark, f"{root}/points").select("measurement", "time", "tags", "fields")

@@ -41,7 +41,7 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> bool:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None, **options) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
     Makes replayed stream batches idempotent without deleting anything: each attempt
@@ -52,7 +52,7 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> boo
     if is_committed(spark, path):
         return False
     attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
-    df.write.format(fmt).options(**options).save(attempt)
+    df.write.format(fmt).options(**options).save(attempt, partitionBy=partition_by)
     fs, source = _fs(spark, attempt)
     if not fs.rename(source, _fs(spark, path)[1]):
         raise OSError(f"could not move {attempt} to {path}")
