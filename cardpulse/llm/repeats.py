@@ -219,10 +219,13 @@ def differing_repeats(fragments: DataFrame, span: int) -> DataFrame:
                 [pa.array([ids[p] for p in piece[opens]], id_type), pa.array(start[opens].astype(np.int32)),
                  pa.array((start[closes] + span).astype(np.int32))], ["doc_id", "start", "end"])
 
-        waiting = 0
+        waiting, last = 0, None
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for anchor, lead, doc_id, first, fragment in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row == last:  # a repeated row is no earlier text
+                    continue
+                last = anchor, lead, doc_id, first, fragment = row
                 if waiting > SUFFIXES_AT_ONCE and anchor != anchors[-1]:
                     yield finish()
                     anchors, ids, firsts, leads, data, waiting = [], [], [], [], [], 0
