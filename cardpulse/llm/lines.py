@@ -15,13 +15,15 @@ from ..tables import read_table
 from .common import free_name, small_side, stored
 
 MIN_WORDS = 6
+# Any character that is not white space, in any script.
+NOT_BLANK = r"(?U)\S"
 
 
-def text_lines(texts: DataFrame, min_words: int) -> DataFrame:
-    """``place`` (document and line number), ``line`` and ``n`` words of all lines that are judged."""
+def text_lines(texts: DataFrame) -> DataFrame:
+    """``place`` (document and line number), ``line`` and ``n`` words of all lines that are not blank."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     n = F.expr("length(line) - length(replace(line, ' ', '')) + 1")
-    return lines.select(F.struct("doc_id", "at").alias("place"), "line", n.alias("n")).where(F.col("n") >= min_words)
+    return lines.where(F.col("line").rlike(NOT_BLANK)).select(F.struct("doc_id", "at").alias("place"), "line", n.alias("n"))
 
 
 def half_keys(line: str, n: str) -> Column:
@@ -78,10 +80,10 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(texts: DataFrame, min_words: int) -> DataFrame:
-    """``place`` of every line that equals an earlier line or is near to one."""
+    """``place`` of every line that equals an earlier line or, from ``min_words`` words, is near to one."""
     digest = F.expr("substring(unhex(sha2(line, 256)), 1, 16)")
-    lines = stored(text_lines(texts, min_words).select("place", digest.alias("digest"), half_keys("line", "n").alias("halves")),
-                   "line-digests")
+    halves = F.when(F.col("n") >= min_words, half_keys("line", "n"))
+    lines = stored(text_lines(texts).select("place", digest.alias("digest"), halves.alias("halves")), "line-digests")
     distinct = stored(lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
                                                   F.min("halves").alias("halves")), "distinct-lines")
     copied = small_side(distinct.where("copies > 1").select("digest", "first"))
@@ -90,7 +92,8 @@ def repeated_lines(texts: DataFrame, min_words: int) -> DataFrame:
     halves = distinct.select("first", F.explode("halves").alias("half"))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
     suspects = stored(halves.join(small_side(shared), "half").select(F.col("first").alias("place")).distinct(), "similar-lines")
-    similar = text_lines(texts, min_words).join(small_side(suspects), "place", "left_semi").dropDuplicates(["place"])
+    long_lines = text_lines(texts).where(F.col("n") >= min_words)
+    similar = long_lines.join(small_side(suspects), "place", "left_semi").dropDuplicates(["place"])
     return copies.union(near_lines(stored(similar, "similar-texts")))
 
 
@@ -112,8 +115,9 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_
     """Drop every line that repeats an earlier one or is one word apart from it.
 
     Earlier means a smaller id, or the same document and an earlier line; lines are judged as
-    given, not by what is left. Words end at single spaces, and lines of fewer than ``min_words``
-    words always stay. Returns ``doc_id``, ``text`` (the lines that stay) and ``n_removed``. A null
+    given, not by what is left. Words end at single spaces. Lines of fewer than ``min_words`` words
+    only go if they equal an earlier one, as one word is much of what they say; blank lines stay.
+    Returns ``doc_id``, ``text`` (the lines that stay) and ``n_removed``. A null
     text stays null; a text without an id stays whole and takes part in nothing. Rows that repeat
     an id are taken for one document. Other columns are not read.
     """

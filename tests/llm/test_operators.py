@@ -91,14 +91,21 @@ def test_line_dedup_equals_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split(" ")
-            if len(words) < 6 or not any(one_word_apart(words, e) for e in earlier):
+            near = [e for e in earlier if e == words or (min(len(e), len(words)) >= 6 and one_word_apart(words, e))]
+            if not line.strip() or not near:
                 kept.append(line)
-            if len(words) >= 6:
-                earlier.append(words)
+            earlier.append(words)
         expected[i] = None if text is None else "\n".join(kept)
     assert {r.doc_id: r.text for r in lines.dedup_lines(documents(spark, texts)).collect()} == expected
 
 
+def test_short_lines_go_only_if_equal(spark):
+    # Made-up lines: short ones, a script without spaces, and blank ones.
+    texts = ["All rights reserved.\n\n \t\n没有空格的一行文字", "All rights reserved.\n\n \t\nNo rights reserved.", "没有空格的一行文字\nnew\nnew"]
+    assert {r.doc_id: (r.text, r.n_removed) for r in lines.dedup_lines(documents(spark, texts)).collect()} == {
+        0: (texts[0], 0), 1: ("\n \t\nNo rights reserved.", 1), 2: ("new", 2)}
+
+
 def test_url_verdicts(spark):
     pages = [(1, "http://A.org/x"), (2, "http://m.example.org/es/1?q"), (3, "http://x.com/de/1"), (4, "http://x.net/de/2"),
              (5, None), (6, "nothing"), (7, "http://a.org")] + [(10 + i, "http://y.com/de/3") for i in range(20)]
