@@ -129,12 +129,11 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated lines, for further use: all columns stay, ``n_chars`` follows the text.
 
-    A document that lost lines and has no other line of ``min_words`` words is dropped, as all it
-    said stands in earlier documents. Documents that lose nothing are returned as they are.
+    A document that lost lines and has only blank ones left is dropped, as all it said stands in
+    earlier lines. Documents that lose nothing are returned as they are.
     """
     kept, gone = with_kept_lines(docs, min_words, "doc_id", "text")
-    says_more = F.exists(F.split("text", "\n"), lambda line: F.size(F.split(line, " ")) >= min_words)
-    kept = kept.where(F.col(gone).isNull() | says_more)
+    kept = kept.where(F.col(gone).isNull() | F.col("text").rlike(NOT_BLANK))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(length))

@@ -106,6 +106,14 @@ def test_short_lines_go_only_if_equal(spark):
         0: (texts[0], 0), 1: ("\n \t\nNo rights reserved.", 1), 2: ("new", 2)}
 
 
+def test_documents_with_lines_of_their_own_stay(spark):
+    shared = "this made up line has more than six words"
+    texts = [shared, f"{shared}\nonly here", f"{shared}\n \nonly here", f"没有空格的一行文字\n{shared}", "", None]
+    kept = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept} == {
+        0: (shared, len(shared)), 1: ("only here", 9), 3: ("没有空格的一行文字", 9), 4: ("", 0), 5: (None, 0)}
+
+
 def test_url_verdicts(spark):
     pages = [(1, "http://A.org/x"), (2, "http://m.example.org/es/1?q"), (3, "http://x.com/de/1"), (4, "http://x.net/de/2"),
              (5, None), (6, "nothing"), (7, "http://a.org")] + [(10 + i, "http://y.com/de/3") for i in range(20)]
