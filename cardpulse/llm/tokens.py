@@ -8,6 +8,7 @@ not there are encoded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -34,6 +35,12 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that were added to a vocabulary whole, from the .json file beside its rank file."""
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder(dict):
     """Maps a word to the ids of a space and that word, four little-endian bytes each."""
 
@@ -42,7 +49,11 @@ class Encoder(dict):
         super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        # Without special tokens, text that looks like a control token is ordinary text.
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in added_tokens(path).items()}
+        # Of tokens that start at the same place the longest counts; without any, nothing matches.
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # Added tokens are cut out before, so what is encoded here is ordinary text.
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -57,7 +68,15 @@ class Encoder(dict):
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of ``text``, four bytes each; none for null."""
+        """The ids of ``text``, four bytes each; none for null. An added token in it is one id."""
+        if not text:
+            return b""
+        ordinary, *rest = self.cuts.split(text)
+        return self.ordinary(ordinary) + b"".join(
+            self.added[token] + self.ordinary(part) for token, part in zip(rest[::2], rest[1::2]))
+
+    def ordinary(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if not text:
             return b""
         if _SPACE_RUN.search(text):

@@ -131,7 +131,7 @@ def test_tokens_equal_the_tokenizer_library(spark):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder, rng = tokens.Encoder(tokens.vocabulary_path()), random.Random(1)
     for _ in range(3000):
-        text = "".join(rng.choice("ab1é²  \n\t'sSt.,!_ 中") for _ in range(rng.randrange(30)))
+        text = "".join(rng.choice([*"ab1é²  \n\t'sSt.,!_ 中", "<|endoftext|>"]) for _ in range(rng.randrange(30)))
         ids = np.array(reference.encode(text, add_special_tokens=False).ids, "<u4")
         assert encoder.encode(text) == ids.tobytes(), text
     table = tokens.length_table(tokens.token_lengths(documents(spark, [None, "", "a b", "a b", "a b c d"]), tokens.vocabulary_path()))
