@@ -25,7 +25,8 @@ from .common import stored
 LETTERS = "a-zÀ-ÿ"
 MIN_LETTERS = 7
 COUNTED_WORDS = 300_000
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 50_000
+SEARCHES_AT_ONCE = 5_000
 CROWDED = 100_000
 
 
@@ -90,67 +91,67 @@ def one_edit_pairs(letters: np.ndarray, first: np.ndarray, step: np.ndarray, siz
 
     The list is sorted within groups; ``begins`` holds the groups' first places (and the end of the list),
     ``half`` the letters that all words of each group begin with. Letter ``d`` of word ``i`` is
-    ``letters[first[i] + d * step[i]]``. All words search at once, letter by letter: a search is a
+    ``letters[first[i] + d * step[i]]``. Many words search at once, letter by letter: a search is a
     range of the list and the three entries of the matrix row that can be within one edit.
     """
     counts = np.diff(begins)
     group = np.repeat(np.arange(len(counts)), counts)
-    waiting = np.flatnonzero(counts[group] > 1)
-    waiting = waiting[np.argsort(half[group[waiting]], kind="stable")]
-    depths = half[group[waiting]]
+    every = np.flatnonzero(counts[group] > 1)
+    every = every[np.argsort(half[group[every]], kind="stable")]
     splits = np.argsort(shared, kind="stable")
     split_depths = shared[splits]
-    found, none = [], np.zeros(0, np.int64)
-    word = low = high = left = middle = right = none
-    depth = int(depths[0]) if len(depths) else 0
-    started = 0
-    while started < len(waiting) or len(word):
-        if not len(word):
-            depth = max(depth, int(depths[started]))
-        # Words that share all letters so far are 1, 0 and 1 edits from one letter fewer, as many and one more.
-        until = np.searchsorted(depths, depth, "right")
-        new = waiting[started:until]
-        started, one = until, np.ones(len(new), np.int64)
-        word, low, high = (np.concatenate(p) for p in ((word, new), (low, begins[group[new]]), (high, begins[group[new] + 1])))
-        left, middle, right = (np.concatenate(p) for p in ((left, one), (middle, one * 0), (right, one)))
-
-        # A word that ends here is the first of its range; its distance is the entry at the searcher's length.
-        ends = size[low] == depth
-        longer = size[word] - depth
-        distance = np.where(longer == 0, middle, np.where(longer == 1, right, np.where(longer == -1, left, 2)))
-        hit = ends & (distance == 1)
-        found.append((word[hit], low[hit]))
-
-        # Split each range by its next letter.
-        at = splits[np.searchsorted(split_depths, depth):np.searchsorted(split_depths, depth, "right")]
-        a, b = np.searchsorted(at, low, "right"), np.searchsorted(at, high)
-        children = (b - a) + ~ends
-        parent = np.repeat(np.arange(len(word)), children)
-        nth = np.arange(len(parent)) - np.repeat(children.cumsum() - children, children)
-        nth -= (~ends)[parent]
-        inner = a[parent] + nth
-        start = np.where(nth < 0, low[parent], at[np.minimum(inner, len(at) - 1)] if len(at) else 0)
-        last = inner + 1 >= b[parent]
-        stop = np.where(last, high[parent], at[np.minimum(inner + 1, len(at) - 1)] if len(at) else 0)
-
-        # The next row of the matrix. Entries beyond the searcher's end count as 2.
-        word, letter = word[parent], letters[first[start] + step[start] * depth]
-        mine, from_, room = first[word], step[word], size[word]
-
-        def differs(d: int) -> np.ndarray:
-            inside = (d >= 0) & (d < room)
-            return np.where(inside, letters[np.where(inside, mine + from_ * d, 0)] != letter, 2)
-
-        before = np.minimum(left[parent] + differs(depth - 1), middle[parent] + 1)
-        here = np.minimum(np.minimum(middle[parent] + differs(depth), right[parent] + 1), before + 1)
-        after = np.minimum(right[parent] + differs(depth + 1), here + 1)
-        alive = np.minimum(np.minimum(before, here), after) < 2
-        word, low, high = word[alive], start[alive], stop[alive]
-        left, middle, right = before[alive], here[alive], after[alive]
-        depth += 1
-    if not found:
-        return none, none
-    return np.concatenate([w for w, _ in found]), np.concatenate([c for _, c in found])
+
+    def search(waiting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        depths, started, depth = half[group[waiting]], 0, 0
+        word = low = high = left = middle = right = waiting[:0]
+        while started < len(waiting) or len(word):
+            if not len(word):
+                depth = max(depth, int(depths[started]))
+            # Words that share all letters so far are 1, 0 and 1 edits from one letter fewer, as many and one more.
+            until = np.searchsorted(depths, depth, "right")
+            new = waiting[started:until]
+            started, one = until, np.ones(len(new), np.int64)
+            word, low, high = (np.concatenate(p) for p in ((word, new), (low, begins[group[new]]), (high, begins[group[new] + 1])))
+            left, middle, right = (np.concatenate(p) for p in ((left, one), (middle, one * 0), (right, one)))
+
+            # A word that ends here is the first of its range; its distance is the entry at the searcher's length.
+            ends = size[low] == depth
+            longer = size[word] - depth
+            distance = np.where(longer == 0, middle, np.where(longer == 1, right, np.where(longer == -1, left, 2)))
+            hit = ends & (distance == 1)
+            yield word[hit], low[hit]
+
+            # Split each range by its next letter.
+            at = splits[np.searchsorted(split_depths, depth):np.searchsorted(split_depths, depth, "right")]
+            a, b = np.searchsorted(at, low, "right"), np.searchsorted(at, high)
+            children = (b - a) + ~ends
+            parent = np.repeat(np.arange(len(word)), children)
+            nth = np.arange(len(parent)) - np.repeat(children.cumsum() - children, children)
+            nth -= (~ends)[parent]
+            inner = a[parent] + nth
+            start = np.where(nth < 0, low[parent], at[np.minimum(inner, len(at) - 1)] if len(at) else 0)
+            last = inner + 1 >= b[parent]
+            stop = np.where(last, high[parent], at[np.minimum(inner + 1, len(at) - 1)] if len(at) else 0)
+
+            # The next row of the matrix. Entries beyond the searcher's end count as 2.
+            word, letter = word[parent], letters[first[start] + step[start] * depth]
+            mine, from_, room = first[word], step[word], size[word]
+
+            def differs(d: int) -> np.ndarray:
+                inside = (d >= 0) & (d < room)
+                return np.where(inside, letters[np.where(inside, mine + from_ * d, 0)] != letter, 2)
+
+            before = np.minimum(left[parent] + differs(depth - 1), middle[parent] + 1)
+            here = np.minimum(np.minimum(middle[parent] + differs(depth), right[parent] + 1), before + 1)
+            after = np.minimum(right[parent] + differs(depth + 1), here + 1)
+            alive = np.minimum(np.minimum(before, here), after) < 2
+            word, low, high = word[alive], start[alive], stop[alive]
+            left, middle, right = before[alive], here[alive], after[alive]
+            depth += 1
+
+    # In blocks, as a search has many ranges at first.
+    found = [pairs for a in range(0, len(every), SEARCHES_AT_ONCE) for pairs in search(every[a:a + SEARCHES_AT_ONCE])]
+    return (np.concatenate([every[:0], *(w for w, _ in found)]), np.concatenate([every[:0], *(o for _, o in found)]))
 
 
 def near_in_groups(rows: pa.Table) -> pa.RecordBatch:
