@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-INT_TEXT_DOT_ZERO = r"^[+-]?[0-9]+(\.0)?$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+INT_TEXT_DOT_ZERO = r"^[+-]?[0-9]+(\.0)?\z"
 
 
 def int_from_text(text: Column, allow_dot_zero: bool = False) -> Column:
@@ -14,7 +14,7 @@ def int_from_text(text: Column, allow_dot_zero: bool = False) -> Column:
     Values outside the 32-bit range give null.
     """
     pattern = INT_TEXT_DOT_ZERO if allow_dot_zero else INT_TEXT
-    digits = F.regexp_replace(text, r"\.0$", "") if allow_dot_zero else text
+    digits = F.regexp_replace(text, r"\.0\z", "") if allow_dot_zero else text
     return F.when(text.rlike(pattern), digits.try_cast("int"))
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.json_codec import one_json_value
 from ..operators.enrich import to_points as make_points
 from ..operators.records import distinct_records
+from ..operators.reports import REPORT_COLUMNS
 from ..session import use_job_settings, work_dir
 from ..sinks.timeseries import read_points, write_points
 from ..sinks.topics import publish
-from ..sources.topics import read_topic_stream
+from ..sources.topics import RECORD_COLUMNS, read_topic_stream
 from ..storage import is_folder, write_once
 from ..streaming import generator, jobs
+from ..streaming.updates import current_rows
 from ..tables import read_table
 
 
@@ -33,6 +35,14 @@ def topic_records(spark: SparkSession, tables_dir: str, table: str = "txn_topic"
     return read_topic_stream(spark, table, path=tables_dir, file_pattern=f"{table}.parquet", max_per_trigger=max_per_trigger)
 
 
+def clean_records(spark: SparkSession, tables_dir: str, root: str, table: str = "txn_topic",
+                  max_per_trigger: int | None = None) -> DataFrame:
+    """A topic table as a stream of its records, each once: the copy under ``<root>/records``, brought up to date first."""
+    records = topic_records(spark, tables_dir, table, max_per_trigger)
+    jobs.run_until_done(jobs.start_record_copy(records, f"{root}/records", f"{root}/records-checkpoint", available_now=True))
+    return read_topic_stream(spark, table, path=f"{root}/records", max_per_trigger=max_per_trigger)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """State partitions of a new stateful stream: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
@@ -42,32 +52,29 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None
                       max_per_trigger: int | None = None) -> DataFrame:
     """Each raw transaction record once, delivered by a stream into a table."""
     root = out_dir or work_dir(spark, "topic-scan")
-    jobs.run_until_done(jobs.start_record_copy(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/records",
-                                               f"{root}/checkpoint", available_now=True,
-                                               state_partitions=_state_partitions(spark)))
-    return spark.read.parquet(f"{root}/records")
+    clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
+    return spark.read.parquet(f"{root}/records").select(*RECORD_COLUMNS)
 
 
-def _report_updates(spark: SparkSession, tables_dir: str, root: str,
-                    max_per_trigger: int | None = None) -> DataFrame:
-    jobs.run_until_done(jobs.start_window_report(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), f"{root}/updates",
-                                                 f"{root}/checkpoint", available_now=True,
+def _run_report(spark: SparkSession, tables_dir: str, root: str, max_per_trigger: int | None = None) -> str:
+    """Bring the running report up to date; the folder of its updates."""
+    records = clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
+    jobs.run_until_done(jobs.start_window_report(records, f"{root}/updates", f"{root}/checkpoint", available_now=True,
                                                  state_partitions=_state_partitions(spark)))
-    return spark.read.parquet(f"{root}/updates")
+    return f"{root}/updates"
 
 
 def update_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                 max_per_trigger: int | None = None) -> DataFrame:
     """Window-report rows each trigger changed, tagged with the trigger's batch id."""
-    return _report_updates(spark, tables_dir, out_dir or work_dir(spark, "report-updates"), max_per_trigger)
+    return spark.read.parquet(_run_report(spark, tables_dir, out_dir or work_dir(spark, "report-updates"), max_per_trigger))
 
 
 def stream_window_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_per_trigger: int | None = None) -> DataFrame:
     """Running five-minute spend report; the final result is the last update per key."""
-    updates = _report_updates(spark, tables_dir, out_dir or work_dir(spark, "stream-report"), max_per_trigger)
-    return jobs.latest_updates(updates).select(
-        "start", "end", "Card_type", "State", "totalMale", "totalFemale", "Amount")
+    updates = _run_report(spark, tables_dir, out_dir or work_dir(spark, "stream-report"), max_per_trigger)
+    return current_rows(spark, updates, jobs.REPORT_KEY).select(*REPORT_COLUMNS)
 
 
 def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -78,10 +85,8 @@ def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     already counted; the result is the last update per key after both runs.
     """
     root = out_dir or work_dir(spark, "stream-resume")
-    _report_updates(spark, tables_dir, root, max_per_trigger)
-    updates = _report_updates(spark, tables_dir, root, max_per_trigger)
-    return jobs.latest_updates(updates).select(
-        "start", "end", "Card_type", "State", "totalMale", "totalFemale", "Amount")
+    _run_report(spark, tables_dir, root, max_per_trigger)
+    return stream_window_report(spark, tables_dir, root, max_per_trigger)
 
 
 def watermarked_window_report(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes",
@@ -99,10 +104,9 @@ def stream_enriched_feed(spark: SparkSession, tables_dir: str, out_dir: str | No
                          max_per_trigger: int | None = None) -> DataFrame:
     """Feed messages published by the enrichment stream, read back from the feed topic."""
     root = out_dir or work_dir(spark, "enriched-feed")
-    jobs.run_until_done(jobs.start_enriched_feed(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger), "txn-enriched",
-                                                 f"{root}/checkpoint", path=f"{root}/topic",
-                                                 available_now=True,
-                                                 state_partitions=_state_partitions(spark)))
+    records = clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
+    jobs.run_until_done(jobs.start_enriched_feed(records, "txn-enriched", f"{root}/checkpoint", path=f"{root}/topic",
+                                                 available_now=True))
     return spark.read.parquet(f"{root}/topic").select(F.col("key").cast("string").alias("key"),
                                                       F.col("value").cast("string").alias("value"))
 
@@ -111,9 +115,8 @@ def feed_to_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None
                        max_per_trigger: int | None = None) -> DataFrame:
     """Points stored by the feed-to-time-series stream, one per JSON-object feed message."""
     root = out_dir or work_dir(spark, "feed-points")
-    jobs.run_until_done(jobs.start_points_writer(topic_records(spark, tables_dir, "feed_topic", max_per_trigger), f"{root}/points",
-                                                 f"{root}/checkpoint", available_now=True,
-                                                 state_partitions=_state_partitions(spark)))
+    records = clean_records(spark, tables_dir, root, "feed_topic", max_per_trigger)
+    jobs.run_until_done(jobs.start_points_writer(records, f"{root}/points", f"{root}/checkpoint", available_now=True))
     return read_points(spark, f"{root}/points").select("measurement", "time", "tags", "fields")
 
 
@@ -138,21 +141,25 @@ def topic_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(path).select("key", "value")
 
 
-def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None = None, rate: float = 10.0,
-                             seed: int = 7, out_dir: str | None = None,
-                             rows_per_batch: int | None = None, throttle: bool = False) -> DataFrame:
+def generated_history(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    """As many generated transactions as the raw topic has records, from the generator stream at full speed."""
+    return synth_transaction_stream(spark, tables_dir, read_table(spark, tables_dir, "txn_topic").count(), seed=seed, throttle=False)
+
+
+def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int, rate: float = 10.0, throttle: bool = True,
+                             seed: int = 7, start: str = "2026-03-02 00:00:00", out_dir: str | None = None,
+                             rows_per_batch: int | None = None) -> DataFrame:
     """Generated transactions from an endless stream, stopped once ids reach n.
 
-    n defaults to the number of raw transaction records. Event times lie 1/rate apart. With
-    ``throttle`` rows also come at ``rate`` per second of clock time, else as fast as they compute.
+    Event times lie 1/rate apart from ``start``. Rows come at ``rate`` per second of clock time or,
+    without ``throttle``, as fast as they compute.
     """
     use_job_settings(spark)
-    size = n if n is not None else read_table(spark, tables_dir, "txn_topic").count()
     root = out_dir or work_dir(spark, "txn-stream")
     stream = generator.transaction_stream(spark, read_table(spark, tables_dir, "cards"),
                                           read_table(spark, tables_dir, "expense_ranges"), rate=rate,
-                                          seed=seed,
-                                          rows_per_batch=None if throttle else rows_per_batch or max(1, min(size, 1_000_000)))
+                                          seed=seed, start=start,
+                                          rows_per_batch=None if throttle else rows_per_batch or max(1, min(n, 1_000_000)))
     highest = {"id": -1}
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -166,10 +173,10 @@ def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int | None
     query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(processingTime=generator.trigger_interval(rate) if throttle else "0 seconds").start())
     try:
-        while highest["id"] < size - 1 and query.isActive:
+        while highest["id"] < n - 1 and query.isActive:
             query.awaitTermination(0.5)
         if query.exception() is not None:
             raise query.exception()
     finally:
         query.stop()
-    return spark.read.parquet(f"{root}/rows").where(F.col("id") < size).drop("batch_id")
+    return spark.read.parquet(f"{root}/rows").where(F.col("id") < n).drop("batch_id")

@@ -8,13 +8,13 @@ from ..functions.schemas import CARD_FIELDS, TABLE_FIELDS
 from ..operators.decode import decode_transactions
 from ..operators.holders import settle_cards
 from ..operators.ingest import judge_log_lines, judge_messages
-from ..session import start_stream, use_job_settings, work_dir
+from ..session import use_job_settings, work_dir
 from ..sinks.files import write_unique_cards
 from ..storage import write_once
-from ..streaming.jobs import distinct_stream_records, run_until_done
+from ..streaming.jobs import run_until_done
 from ..tables import read_table
 from .logs import VALID_LOG_ROWS_SQL
-from .streams import topic_records
+from .streams import clean_records
 from .transactions import DECODED_MESSAGES_SQL, UNWRAPPED_MESSAGES_SQL
 
 HISTORY_COLUMNS = ["source", *TABLE_FIELDS]
@@ -69,10 +69,10 @@ def transaction_history_build(spark: SparkSession, tables_dir: str, out_dir: str
     def store(batch: DataFrame, batch_id: int) -> None:
         write_once(history(judge_messages(batch), "topic", F.col("value")), f"{table}/load=topic-{batch_id}", partition_by="outcome")
 
-    records = distinct_stream_records(topic_records(spark, tables_dir, max_per_trigger=max_per_trigger))
+    records = clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
     writer = (records.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
               .trigger(availableNow=True))
-    run_until_done(start_stream(writer, spark, spark.sparkContext.defaultParallelism))
+    run_until_done(writer.start())
     stored = spark.read.schema(from_log.schema.add("load", "string")).parquet(table)
     return stored.where(F.col("outcome") == "valid").select(*HISTORY_COLUMNS)
 

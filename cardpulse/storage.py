@@ -41,6 +41,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders ``<prefix><number>`` under ``path`` by their number; only ``write_once`` makes them, so they are complete."""
+    names = [d for d in child_dirs(spark, path) if d.startswith(prefix)]
+    return {int(d.removeprefix(prefix)): f"{path}/{d}" for d in names}
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None, **options) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 

@@ -5,6 +5,9 @@ Every job takes a streaming DataFrame of topic records (see
 a trigger. ``available_now=True`` processes what is there and stops, which is
 how backfills and tests run the same code; restarting on the same checkpoint
 resumes offsets and state without counting anything twice.
+
+Records must come once each, as Kafka delivers them. An archived topic that can hold stored
+copies goes through ``start_record_copy`` first; all other jobs then follow its clean copy.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.schemas import TOPIC_RECORD_SCHEMA
 from ..operators import reports
 from ..operators.decode import decode_transactions
 from ..operators.enrich import feed_messages, to_points
@@ -19,6 +23,8 @@ from ..operators.records import RECORD_KEY
 from ..session import start_stream
 from ..sinks.topics import publish_stream
 from ..storage import write_once
+from .once import new_records
+from .updates import store_update
 
 REPORT_KEY = ["start", "Card_type", "State"]
 
@@ -39,26 +45,6 @@ def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_PROVIDER
             spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def distinct_stream_records(records: DataFrame, drop_copies: bool = True) -> DataFrame:
-    """Drop stored copies of a (partition, offset) record from a stream, however far apart they come.
-
-    No watermark is set, so no record is ever late. The state therefore grows with the topic and
-    belongs in RocksDB. Turn the step off for Kafka: it delivers each offset once per read, and
-    only archived folders can hold stored copies.
-    """
-    if not drop_copies:
-        return records
-    use_state_store(records.sparkSession)
-    return records.dropDuplicates(RECORD_KEY)
-
-
-def decoded_stream(records: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None,
-                   drop_copies: bool = True) -> DataFrame:
-    """Decoded transaction messages of a record stream, stored copies dropped."""
-    return decode_transactions(distinct_stream_records(records, drop_copies), fields=fields,
-                               keep=keep, dedupe=False)
-
-
 def _trigger(writer, trigger: str | None, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
 
@@ -66,39 +52,27 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 def start_window_report(records: DataFrame, updates_path: str, checkpoint: str,
                         trigger: str = "60 seconds", available_now: bool = False,
                         watermark: str | None = None, state_store: str | None = ROCKSDB_PROVIDER,
-                        drop_copies: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None, merge_every: int | None = 100) -> StreamingQuery:
     """Running five-minute spend report per tier and state, stored as updates per trigger.
 
     Update mode: each trigger stores only the groups it changed, as running
     totals, under ``<updates_path>/batch_id=<id>``. A batch replayed after a failure
-    finds its folder committed and writes nothing again, so stored updates stay exact. Without ``watermark`` every window
-    stays in state and a row of any lateness still revises its window.
+    finds its folder committed and writes nothing again, so stored updates stay exact. After every
+    ``merge_every`` triggers they are merged, so that ``updates.current_rows`` opens few of them.
+    Without ``watermark`` every window stays in state and a row of any lateness still revises its window.
     """
-    rows = decoded_stream(records, ["card_type", "state", "gender", "amount", "txn_datetime"], drop_copies=drop_copies)
+    rows = decode_transactions(records, ["card_type", "state", "gender", "amount", "txn_datetime"], dedupe=False)
     use_state_store(records.sparkSession, state_store)
     report = reports.spend_report(rows, watermark=watermark)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{updates_path.rstrip('/')}/batch_id={batch_id}")
+        store_update(batch, batch_id, updates_path.rstrip("/"), REPORT_KEY, merge_every)
 
     writer = (report.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(store))
     return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
 
 
-def latest_updates(updates: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """The last stored update per key: the report's current totals.
-
-    Updates are running totals, not deltas, so the latest one wins; summing them
-    would count twice.
-    """
-    key = key or REPORT_KEY
-    rest = [c for c in updates.columns if c not in key and c != "batch_id"]
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("v"))
-    return latest.select(*key, "v.*")
-
-
 def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str, watermark: str = "10 minutes",
                              trigger: str = "60 seconds", available_now: bool = False,
                              state_store: str | None = ROCKSDB_PROVIDER,
@@ -121,40 +95,44 @@ def start_watermarked_report(records: DataFrame, out_path: str, checkpoint: str,
 
 def start_enriched_feed(records: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                         path: str | None = None, trigger: str = "5 seconds",
-                        available_now: bool = False, drop_copies: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = False) -> StreamingQuery:
     """Publish one keyed feed message per raw transaction record, none filtered (at least once)."""
-    rows = decoded_stream(records, ["card_no", "gender", "card_type", "state", "txn_datetime", "amount",
-                                    "expense_type"], keep=[], drop_copies=drop_copies)
+    rows = decode_transactions(records, ["card_no", "gender", "card_type", "state", "txn_datetime", "amount",
+                                         "expense_type"], keep=[], dedupe=False)
     return publish_stream(feed_messages(rows), topic, checkpoint, servers=servers, path=path,
-                          trigger=trigger, available_now=available_now, state_partitions=state_partitions)
+                          trigger=trigger, available_now=available_now)
 
 
 def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: str, trigger: str = "5 seconds",
-                        available_now: bool = False, drop_copies: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = False) -> StreamingQuery:
     """Store every feed message that is a JSON object as a point, partitioned by measurement and date.
 
     The file sink commits each batch once through its own log, so a restart
     neither loses nor repeats points.
     """
-    records = distinct_stream_records(feed_records, drop_copies).select("value")
-    objects = records.where(F.ltrim(F.col("value").cast("string"), F.lit(" \t\r\n")).startswith("{"))
+    objects = feed_records.select("value").where(F.ltrim(F.col("value").cast("string"), F.lit(" \t\r\n")).startswith("{"))
     points = to_points(objects).where(F.col("fields").isNotNull())
     out = points.select("measurement", "time", "tags", "fields", F.to_date("time").alias("date"))
     writer = (out.writeStream.outputMode("append").format("parquet").option("path", store_path)
               .option("checkpointLocation", checkpoint).partitionBy("measurement", "date"))
-    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
+    return _trigger(writer, trigger, available_now).start()
 
 
 def start_record_copy(records: DataFrame, out_path: str, checkpoint: str, trigger: str = "5 seconds",
-                      available_now: bool = False, drop_copies: bool = True,
-                      state_partitions: int | None = None) -> StreamingQuery:
-    """Deliver each topic record once (stored copies dropped) into a table."""
-    rows = distinct_stream_records(records, drop_copies).select("key", "value", "topic", "partition", "offset", "timestamp")
-    writer = (rows.writeStream.outputMode("append").format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint))
-    return start_stream(_trigger(writer, trigger, available_now), records.sparkSession, state_partitions)
+                      available_now: bool = False, drop_copies: bool = True) -> StreamingQuery:
+    """Deliver each topic record once into a folder in the topic record layout, which other streams can follow.
+
+    Stored copies of a record are dropped however far apart they come. What was delivered is
+    remembered as offset ranges beside the checkpoint; no record has state of its own.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if drop_copies:
+            batch = new_records(batch, batch_id, f"{checkpoint.rstrip('/')}-offsets")
+        write_once(batch, f"{out_path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = (records.select(*[f.name for f in TOPIC_RECORD_SCHEMA]).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(store))
+    return _trigger(writer, trigger, available_now).start()
 
 
 def run_until_done(query: StreamingQuery) -> None:

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.functions.luhn import check_digit, is_luhn_valid
+from cardpulse.functions.schemas import TABLE_FIELDS
 from cardpulse.operators import checks
 from cardpulse.operators.decode import decode_transactions
 from cardpulse.operators.enrich import to_points
 from cardpulse.operators.feed import feed_consistency, feed_window_totals, json_fields
+from cardpulse.operators.ingest import judge_log_lines
 from cardpulse.plans.quality import quarantine_split
 from cardpulse.plans.synthesis import build_card_table
 from cardpulse.sinks.files import UniquenessError
@@ -50,6 +52,18 @@ def test_luhn_audit_flags_without_rejecting(spark):
     assert out["4111x"]["expected_last"] is None and not out["4111x"]["well_formed"]
 
 
+def test_a_line_break_is_no_part_of_a_number(spark):
+    # A made-up card number that came with its line end.
+    number = "5555555555554444\n"
+    cards = spark.createDataFrame([(number, 30, "M", "Gold", "C", "S")], CARD_COLUMNS)
+    row = checks.luhn_audit(cards).first()
+    assert (row["well_formed"], row["luhn_valid"], row["expected_last"]) == (False, False, None)
+    assert checks.card_check_digits(cards).count() == 0
+    line = spark.createDataFrame([(number, "30\n", "M", "Gold", "C", "S", "2024-01-01 00:00:00", "5\n", "Fuel")],
+                                 ", ".join(f"{c} string" for c in TABLE_FIELDS))
+    assert judge_log_lines(line).first()["problems"] == ["bad_card_no", "bad_age", "bad_amount"]
+
+
 def test_key_gate(spark):
     ok = spark.createDataFrame([("a",), ("b",), ("c",)], "card_no string")
     bad = spark.createDataFrame([("a",), ("b",), ("b",)], "card_no string")

@@ -128,7 +128,8 @@ def test_producer_message_round_trips(spark):
 def test_a_value_must_be_exactly_one_json_value(spark):
     # Deliberately broken messages, made up for the test.
     good = message(**GOOD)
-    broken = [good + b" trailing", good + good, good + b"," + good, good + b"]", good + b"] x"]
+    broken = [good + b" trailing", good + good, good + b"," + good, good + b"]", good + b"] x",
+              good + b"," + good + b"] ", good + b',"w":0} ']
     rows = decoded_by_offset(spark, [b"\t" + good + b"\n", *broken])
     assert rows[0]["card_no"] == GOOD["card_no"]
-    assert all(rows[i][f] is None for i in range(1, 6) for f in GOOD)
+    assert all(rows[i][f] is None for i in range(1, 8) for f in GOOD)

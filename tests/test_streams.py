@@ -8,7 +8,8 @@ from cardpulse.operators import reports
 from cardpulse.operators.decode import decode_transactions
 from cardpulse.operators.enrich import feed_messages
 from cardpulse.sources.topics import read_topic_stream
-from cardpulse.streaming import jobs
+from cardpulse.streaming import jobs, once
+from cardpulse.streaming.updates import current_rows, merge_updates
 
 from helpers import message, topic_rows
 from test_reports import CASE, EXPECTED
@@ -29,7 +30,7 @@ def test_window_report_resumes_across_restarts(spark, tmp_path):
                                                  checkpoint, available_now=True))
     stored = spark.read.parquet(updates)
     assert stored.count() == stored_before
-    final = jobs.latest_updates(stored).select(*reports.REPORT_COLUMNS)
+    final = current_rows(spark, updates, jobs.REPORT_KEY).select(*reports.REPORT_COLUMNS)
     assert {tuple(r) for r in final.collect()} == EXPECTED
     late = stored.where((F.col("start") == "2024-01-01 10:00:00") & (F.col("State") == "Kerala"))
     assert sorted((r["batch_id"], r["Amount"]) for r in late.collect())[-1][1] == 357
@@ -150,3 +151,48 @@ def test_no_record_is_lost_over_many_triggers(spark, tmp_path):
     report = streams.stream_window_report(spark, str(tmp_path), max_per_trigger=1)
     batch = transactions.window_report(spark, str(tmp_path))
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, batch.select(report.columns).collect()), key=str)
+
+
+def test_ranges_of_a_gapless_topic_stay_flat(spark, tmp_path):
+    """Three partitions over many triggers; every trigger also brings copies of the oldest records."""
+    ledger, delivered = str(tmp_path / "ledger"), []
+    schema = "partition int, offset bigint, value string"
+    for trigger in range(6):
+        offsets = [*range(trigger * 50, trigger * 50 + 50), *range(5)]
+        batch = spark.createDataFrame([(p, o, "x") for p in range(3) for o in offsets], schema)
+        for _ in range(2):  # a batch that runs again gives the same records
+            fresh = sorted((r.partition, r.offset) for r in once.new_records(batch, trigger, ledger).collect())
+        delivered += fresh
+        assert spark.read.parquet(f"{ledger}/through={trigger}").count() == 3
+    assert sorted(delivered) == [(p, o) for p in range(3) for o in range(300)]
+
+
+def test_ranges_equal_brute_force(spark):
+    import random
+    rng, schema = random.Random(4), "partition int, offset bigint"
+    old, new = ({(rng.randrange(2), rng.randrange(90)) for _ in range(n)} for n in (70, 60))
+    ranges = once.offset_ranges(spark.createDataFrame(sorted(old) * 2, schema), block=7)
+    covered = [(r.partition, o) for r in ranges.collect() for o in range(r["first"], r["last"] + 1)]
+    assert sorted(covered) == sorted(old)
+    assert not {(r.partition, r["last"] + 1) for r in ranges.collect()} & old
+    fresh = once.outside_ranges(spark.createDataFrame(sorted(new), schema), ranges, block=7)
+    assert {tuple(r) for r in fresh.collect()} == new - old
+
+
+def test_merged_updates_change_no_result(spark, tmp_path):
+    topic, updates, checkpoint = str(tmp_path / "topic"), str(tmp_path / "updates"), str(tmp_path / "ck")
+    for i, value in enumerate(CASE):
+        topic_rows(spark, [value], start_offset=i).coalesce(1).write.mode("append").parquet(topic)
+
+    def result():
+        return {tuple(r) for r in current_rows(spark, updates, jobs.REPORT_KEY).select(*reports.REPORT_COLUMNS).collect()}
+
+    records = read_topic_stream(spark, "txn-raw", path=topic, max_per_trigger=1)
+    jobs.run_until_done(jobs.start_window_report(records, updates, checkpoint, available_now=True, merge_every=4))
+    assert result() == EXPECTED
+    files = current_rows(spark, updates, jobs.REPORT_KEY).inputFiles()
+    assert any("_merged" in f for f in files) and not any("batch_id=0/" in f for f in files)
+    (tmp_path / "updates" / "_merged" / "_attempt-unfinished").mkdir()  # a merge that is under way
+    assert result() == EXPECTED
+    merge_updates(spark, updates, jobs.REPORT_KEY)
+    assert result() == EXPECTED and not merge_updates(spark, updates, jobs.REPORT_KEY)
