@@ -12,16 +12,37 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.json_codec import one_json_value
 from ..operators.enrich import to_points as make_points
-from ..operators.records import distinct_records
+from ..operators.bursts import SESSION_KEY
+from ..operators.records import RECORD_KEY, distinct_records
 from ..operators.reports import REPORT_COLUMNS
 from ..session import use_job_settings, work_dir
 from ..sinks.timeseries import read_points, write_points
 from ..sinks.topics import publish
 from ..sources.topics import RECORD_COLUMNS, read_topic_stream
 from ..storage import is_folder, write_once
-from ..streaming import generator, jobs
+from ..streaming import cards as card_streams, generator, jobs
 from ..streaming.updates import current_rows
 from ..tables import read_table
+from .transactions import DECODED_MESSAGES_SQL
+
+
+# DuckDB reference SQL: one window over each card.
+CARD_SESSIONS_SQL = "WITH " + DECODED_MESSAGES_SQL + """, marked AS (
+  SELECT *, CASE WHEN txn_datetime - lag(txn_datetime) OVER c <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM decoded WHERE card_no IS NOT NULL AND txn_datetime IS NOT NULL
+  WINDOW c AS (PARTITION BY card_no ORDER BY txn_datetime, "partition", "offset")
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY card_no ORDER BY txn_datetime, "partition", "offset") AS number FROM marked
+)
+SELECT card_no, min(txn_datetime) AS session_start, max(txn_datetime) AS session_end, count(*) AS transactions,
+       CAST(sum(amount) AS BIGINT) AS "Amount"
+FROM numbered GROUP BY card_no, number"""
+
+TEST_CHARGES_SQL = "WITH " + DECODED_MESSAGES_SQL + """
+SELECT l."partition", l."offset", l.card_no, l.txn_datetime, l.amount, count(*) AS test_charges, max(t.txn_datetime) AS last_test
+FROM decoded l JOIN decoded t ON t.card_no = l.card_no AND t.amount BETWEEN 1 AND 500
+ AND t.txn_datetime BETWEEN l.txn_datetime - INTERVAL 600 SECOND AND l.txn_datetime - INTERVAL 1 SECOND
+WHERE l.amount >= 10000 GROUP BY ALL"""
 
 
 def topic_records(spark: SparkSession, tables_dir: str, table: str = "txn_topic",
@@ -146,6 +167,26 @@ def generated_history(spark: SparkSession, tables_dir: str, seed: int = 7) -> Da
     return synth_transaction_stream(spark, tables_dir, read_table(spark, tables_dir, "txn_topic").count(), seed=seed, throttle=False)
 
 
+def stream_card_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int = 600, out_dir: str | None = None,
+                         max_per_trigger: int | None = None) -> DataFrame:
+    """Each card's bursts of use, as the session stream leaves them."""
+    root = out_dir or work_dir(spark, "card-sessions")
+    records = clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
+    jobs.run_until_done(card_streams.start_card_sessions(records, f"{root}/sessions", f"{root}/checkpoint", pause_seconds, available_now=True))
+    sessions = current_rows(spark, f"{root}/sessions", SESSION_KEY)
+    return sessions.where("NOT withdrawn").select("card_no", "session_start", "session_end", "transactions", "Amount")
+
+
+def stream_test_charges(spark: SparkSession, tables_dir: str, small: int = 500, large: int = 10_000, span_seconds: int = 600,
+                        out_dir: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+    """Large charges that follow a small one on the same card within the span, as the alert stream leaves them."""
+    root = out_dir or work_dir(spark, "test-charges")
+    records = clean_records(spark, tables_dir, root, max_per_trigger=max_per_trigger)
+    jobs.run_until_done(card_streams.start_test_charge_alerts(records, f"{root}/alerts", f"{root}/checkpoint", small, large,
+                                                              span_seconds, available_now=True))
+    return current_rows(spark, f"{root}/alerts", RECORD_KEY).drop("batch_id")
+
+
 def synth_transaction_stream(spark: SparkSession, tables_dir: str, n: int, rate: float = 10.0, throttle: bool = True,
                              seed: int = 7, start: str = "2026-03-02 00:00:00", out_dir: str | None = None,
                              rows_per_batch: int | None = None) -> DataFrame:

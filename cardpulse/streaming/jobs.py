@@ -115,7 +115,7 @@ def start_points_writer(feed_records: DataFrame, store_path: str, checkpoint: st
     out = points.select("measurement", "time", "tags", "fields", F.to_date("time").alias("date"))
     writer = (out.writeStream.outputMode("append").format("parquet").option("path", store_path)
               .option("checkpointLocation", checkpoint).partitionBy("measurement", "date"))
-    return _trigger(writer, trigger, available_now).start()
+    return run_trigger(writer, trigger, available_now)
 
 
 def start_record_copy(records: DataFrame, out_path: str, checkpoint: str, trigger: str = "5 seconds",
@@ -132,6 +132,11 @@ def start_record_copy(records: DataFrame, out_path: str, checkpoint: str, trigge
 
     writer = (records.select(*[f.name for f in TOPIC_RECORD_SCHEMA]).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(store))
+    return run_trigger(writer, trigger, available_now)
+
+
+def run_trigger(writer, trigger: str | None, available_now: bool) -> StreamingQuery:
+    """Start a stream without state on a fixed trigger, or as a run over what is there."""
     return _trigger(writer, trigger, available_now).start()
 
 

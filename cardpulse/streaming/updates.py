@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..storage import numbered_folders, write_once
 
@@ -30,21 +30,29 @@ def store_update(batch: DataFrame, batch_id: int, path: str, key: list[str], mer
         merge_updates(batch.sparkSession, path, key)
 
 
-def _parts(spark: SparkSession, path: str) -> tuple[str | None, dict[int, str]]:
+def _parts(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, dict[int, str]]:
     """The newest merged version, and the updates that it doesn't hold yet by trigger."""
     merged = numbered_folders(spark, f"{path}/{MERGED}", "through=")
-    through = max(merged, default=-1)
+    through = max((n for n in merged if before is None or n < before), default=-1)
     updates = numbered_folders(spark, path, "batch_id=")
-    return merged.get(through), {n: folder for n, folder in updates.items() if n > through}
+    return merged.get(through), {n: folder for n, folder in updates.items() if n > through and (before is None or n < before)}
 
 
-def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame | None:
-    """The table as of the last stored update, or None before the first one."""
-    base, updates = _parts(spark, path)
+def current_rows(spark: SparkSession, path: str, key: list[str], before: int | None = None,
+                 where: Column | None = None) -> DataFrame | None:
+    """The table as of the last stored update, or None before the first one.
+
+    ``before`` leaves out the updates from that trigger on, for a trigger that may be running again.
+    ``where`` limits what is read. It must be a condition that stays true in a key's later updates
+    once it is true.
+    """
+    base, updates = _parts(spark, path, before)
     parts = [spark.read.parquet(base)] if base else []
     if updates:
         parts.append(spark.read.option("basePath", path).parquet(*updates.values())
                      .withColumn("batch_id", F.col("batch_id").cast("long")))
+    if where is not None:
+        parts = [part.where(where) for part in parts]
     if not updates:
         return parts[0] if parts else None
     return latest_updates(reduce(DataFrame.unionByName, parts), key)
