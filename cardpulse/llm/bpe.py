@@ -8,9 +8,9 @@ candidate pairs by rank, and the bytes form a linked list.
 from __future__ import annotations
 
 import base64
-import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .common import slices
 from .repeats import PrefixHashes
 from .tokens import SPLIT_PATTERN, vocabulary_path
 
-MERGED_WORDS = 500_000
-WORDS_AT_ONCE = 1_000_000
+MERGED_WORDS = 400_000
+WORDS_AT_ONCE = 200_000
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -62,16 +63,16 @@ class PerfectHash:
             if sizes[b] < 2:
                 break
             mine = hashes[order[begins[b]:begins[b] + sizes[b]]]
-            first = 1
+            first, count = 1, 4
             while not self.seeds[b]:
-                tried = np.arange(first, first + 64)
+                tried = np.arange(first, first + count)
                 places = spread(mine[None], tried[:, None], n)
                 ordered = np.sort(places, axis=1)
                 fits = np.flatnonzero(free[places].all(axis=1) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1))
                 if len(fits):
                     self.seeds[b] = tried[fits[0]]
                     free[places[fits[0]]] = False
-                first += 64
+                first, count = first + count, 4 * count
         single = np.flatnonzero(sizes == 1)
         self.seeds[single] = -1 - np.flatnonzero(free)
 
@@ -89,37 +90,50 @@ class BytePairs:
         import regex
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        words = pa.array(self.ranks, pa.binary())
-        self.table = PerfectHash(words)
-        by_place = np.argsort(self.table.places(words))
-        self.words = words.take(pa.array(by_place))
-        self.ids = np.fromiter(self.ranks.values(), np.int32, len(self.ranks))[by_place]
-        self.by_id = pa.array((token for _, token in sorted((i, t) for t, i in self.ranks.items())), pa.binary())
-        if self.ids.max() != len(self.ids) - 1:
+        self.by_id = pa.array(sorted(self.ranks, key=self.ranks.get), pa.binary())
+        if max(self.ranks.values()) != len(self.ranks) - 1:
             raise ValueError(f"{path} must rank its tokens from 0 without gaps")
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.merged: dict[bytes, list[int]] = {}
+        self.merged: dict[bytes, bytes] = {}
+
+    @cached_property
+    def table(self) -> PerfectHash:
+        """The whole-word table. Tasks get it from the driver, which works it out once."""
+        return PerfectHash(self.by_id)
+
+    @cached_property
+    def id_at(self) -> np.ndarray:
+        """The id of the word at each place of the table."""
+        return np.argsort(self.table.places(self.by_id)).astype(np.int32)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word: the adjacent pair of lowest rank is joined, the leftmost first, until none is a token."""
-        ranks, n = self.ranks, len(word)
+        rank_of, n = self.ranks.get, len(word)
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the piece that starts at each byte
-        heap = [ranks[pair] << 32 | i for i in range(n - 1) if (pair := word[i:i + 2]) in ranks]
+        # What each piece and the next one make: their rank, then the place, in one number. -1 is no token.
+        joined = [-1 if (rank := rank_of(word[i:i + 2])) is None else rank << 32 | i for i in range(n - 1)] + [-1]
+        heap = [pair for pair in joined if pair >= 0]
         heapify(heap)
         while heap:
-            rank, i = divmod(heappop(heap), 1 << 32)
-            middle = end[i]
-            # A piece that was joined to the one before has no end; a grown one has other ranks.
-            if not middle or middle == n or ranks.get(word[i:end[middle]]) != rank:
+            pair = heappop(heap)
+            i = pair & 0xFFFFFFFF
+            if joined[i] != pair:  # one of the two has grown or gone since
                 continue
-            end[i], end[middle] = end[middle], 0
-            after = end[i]
+            middle = end[i]
+            after = end[i] = end[middle]
+            joined[middle] = joined[i] = -1
             if after < n:
                 before[after] = i
-                if (joined := ranks.get(word[i:end[after]])) is not None:
-                    heappush(heap, joined << 32 | i)
-            if i and (joined := ranks.get(word[before[i]:after])) is not None:
-                heappush(heap, joined << 32 | before[i])
+                if (rank := rank_of(word[i:end[after]])) is not None:
+                    joined[i] = rank << 32 | i
+                    heappush(heap, joined[i])
+            if i:
+                left = before[i]
+                rank = rank_of(word[left:after])
+                joined[left] = -1 if rank is None else rank << 32 | left
+                if rank is not None:
+                    heappush(heap, joined[left])
+        ranks = self.ranks
         out, i = [], 0
         while i < n:
             out.append(ranks[word[i:end[i]]])
@@ -128,23 +142,23 @@ class BytePairs:
 
     def word_ids(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each word, from the table or else by merging."""
-        places = self.table.places(words)
-        known = pc.equal(self.words.take(pa.array(places)), words).to_numpy(zero_copy_only=False)
+        ids = self.id_at[self.table.places(words)]
+        known = pc.equal(self.by_id.take(pa.array(ids)), words).to_numpy(zero_copy_only=False)
         missed = np.flatnonzero(~known)
         found = []
         for word in words.take(pa.array(missed)).to_pylist():
-            ids = self.merged.get(word)
-            if ids is None:
-                ids = self.merge(word)
+            merged = self.merged.get(word)
+            if merged is None:
+                merged = array("i", self.merge(word)).tobytes()
                 if len(self.merged) >= MERGED_WORDS:
                     self.merged.clear()
                 if len(word) <= 100:
-                    self.merged[word] = ids
-            found.append(ids)
+                    self.merged[word] = merged
+            found.append(merged)
         counts = np.ones(len(words), np.int64)
-        counts[missed] = [len(ids) for ids in found]
-        flat = np.repeat(np.where(known, self.ids[places], 0), counts)
-        flat[np.repeat(~known, counts)] = [i for ids in found for i in ids]
+        counts[missed] = [len(merged) // 4 for merged in found]
+        flat = np.repeat(ids, counts)
+        flat[np.repeat(~known, counts)] = np.frombuffer(b"".join(found), np.int32)
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], counts.cumsum()]), pa.int32()), pa.array(flat, pa.int32()))
 
     def split_text(self, text: str) -> Iterator[list[str]]:
@@ -189,10 +203,10 @@ class BytePairs:
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
         tokens = self.by_id.take(ids.flatten())
-        ends = np.concatenate([[0], pc.binary_length(tokens).to_numpy(zero_copy_only=False).cumsum()])
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:tokens.offset + len(tokens) + 1] if len(tokens) else np.zeros(1, np.int32)
         rows = np.concatenate([[0], pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False).cumsum()])
-        joined = pa.py_buffer(b"".join(tokens.to_pylist()))
-        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[rows].astype(np.int32)), joined])
+        # The tokens lie one after another, so a text is the stretch from its first to its last one.
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[rows]), tokens.buffers()[2] or pa.py_buffer(b"")])
 
 
 @lru_cache(maxsize=2)
@@ -209,10 +223,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     table gives no rows. Other columns are not read.
     """
 
+    table = byte_pairs(vocabulary).table
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = byte_pairs(vocabulary)
+        coder.table = table
         for batch in batches:
-            ids = byte_pairs(vocabulary).encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for part in slices(batch):
+                ids = coder.encode(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string"))
     return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -223,8 +242,8 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, byte_pairs(vocabulary).decode(batch.column(1))],
-                                             ["doc_id", "ids", "data"])
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([*part.columns, byte_pairs(vocabulary).decode(part.column(1))], ["doc_id", "ids", "data"])
 
     given = encoded.select("doc_id", "ids")
     return given.mapInArrow(decode, f"doc_id {given.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,16 @@ def free_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+SLICE_BYTES = 4 << 20
+
+
+def slices(batch: pa.RecordBatch, column: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose ``column`` has about ``size`` bytes on average, so that memory follows the longest row only."""
+    rows = max(1, batch.num_rows * size // max(1, batch.column(column).nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 BROADCAST_ROWS = 500_000
 
 

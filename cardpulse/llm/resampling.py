@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import stored
+from .common import slices, stored
 
 BUCKETS = 10_000
 # Everything in lower-cased ASCII that is neither a letter nor a digit ends a word.
 WORD_ENDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-TEXT_BYTES = 16 << 20
 
 
 def features_of(texts: pa.StringArray, buckets: int) -> pa.ListArray:
@@ -56,9 +55,7 @@ def hashed_features(texts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.column(1).nbytes))
-            for a in range(0, batch.num_rows, rows):
-                part = batch.slice(a, rows)
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays([part.column(0), features_of(part.column(1), buckets)], ["doc_id", "features"])
 
     given = texts.toDF("doc_id", "text").withColumn("text", F.col("text").cast("string"))

@@ -45,7 +45,7 @@ def test_long_texts_split_like_short_ones(coder, library, monkeypatch):
 
 
 def test_every_token_has_its_own_place(coder):
-    assert sorted(coder.table.places(coder.words).tolist()) == list(range(len(coder.words)))
+    assert sorted(coder.table.places(coder.by_id).tolist()) == list(range(len(coder.by_id)))
     assert coder.word_ids(coder.by_id).to_pylist() == [[i] for i in range(len(coder.by_id))]
 
 
