@@ -15,6 +15,7 @@ from ..tables import read_table
 from .common import free_name, small_side, stored
 
 MIN_WORDS = 6
+LONG_LINE = 256
 # Any character that is not white space, in any script.
 NOT_BLANK = r"(?U)\S"
 
@@ -43,6 +44,34 @@ def without_word(line: str, n: str, i: str) -> str:
             f"if({i} < {n}, substring_index({line}, ' ', {i} - {n}), null))")
 
 
+def running_hashes(words: str, block: int = 256) -> str:
+    """SQL for the hashes of the first 0, 1, 2... words of an array; whole blocks are appended, not single words."""
+    one_block = ("aggregate(block, struct(done.h as h, cast(array() as array<bigint>) as part), (b, w) -> "
+                 "struct(xxhash64(b.h, w) as h, array_append(b.part, xxhash64(b.h, w)) as part))")
+    return (f"aggregate(transform(sequence(0, (size({words}) - 1) div {block}), k -> slice({words}, k * {block} + 1, {block})), "
+            "struct(0L as h, cast(array(0L) as array<bigint>) as part), (done, block) -> element_at(transform("
+            f"array({one_block}), x -> struct(x.h as h, concat(done.part, x.part) as part)), 1), done -> done.part)")
+
+
+def line_variants(lines: DataFrame) -> DataFrame:
+    """``place``, ``i``, ``words`` and ``hash`` of every line as it is (``i`` = 0) and without one word.
+
+    Variants of up to ``LONG_LINE`` words are cut out and hashed, and ``i`` is the word left out. Of a
+    longer one the words before and after the gap are hashed, which running hashes give at once; a line as
+    it is then comes once for every place where another may have a word more.
+    """
+    short = lines.where(F.col("n") <= LONG_LINE + 1).select("place", F.explode(F.expr(
+        f"transform(sequence(if(n > {LONG_LINE}, 1, 0), n), i -> struct(i, n - if(i = 0, 0, 1) as words, "
+        f"xxhash64(if(i = 0, line, {without_word('line', 'n', 'i')})) as hash))")).alias("v"))
+    first, last = running_hashes("split(line, ' ')"), running_hashes("reverse(split(line, ' '))")
+    long = lines.where(F.col("n") > LONG_LINE).select("place", F.explode(F.expr(f"""
+        flatten(transform(array(struct({first} as first, {last} as last)), h -> concat(
+            transform(sequence(1, n + 1), i -> struct(0 as i, n as words, xxhash64(h.first[i - 1], h.last[n + 1 - i], i) as hash)),
+            if(n = {LONG_LINE} + 1, array(), transform(sequence(1, n), i ->
+                struct(1 as i, n - 1 as words, xxhash64(h.first[i - 1], h.last[n - i], i) as hash))))))""")).alias("v"))
+    return short.union(long).select("place", "v.*")
+
+
 def one_word_apart(a: str, b: str) -> Column:
     """True if the lines' common first and last words leave at most one word of the longer one."""
     x, y = F.split(a, " "), F.split(b, " ")
@@ -59,13 +88,11 @@ def near_lines(lines: DataFrame) -> DataFrame:
     """``place`` of every line that is one word apart from an earlier one.
 
     ``lines`` has one row per distinct line: ``place`` (of its first occurrence), ``line``, ``n``.
-    A variant is the line without its ``i``-th word. Lines with the same variant at the same
-    ``i`` differ in that word; a variant that equals a whole line (``i`` = 0) has one word more.
-    Each meeting keeps only its earliest places, so frequent variants make no pairs.
+    Lines with the same variant at the same ``i`` differ in the word left out; a variant that equals
+    a whole line (``i`` = 0) has one word more. Each meeting keeps only its earliest places, so
+    frequent variants make no pairs.
     """
-    variants = lines.select("place", "n", F.explode(F.expr(
-        "transform(sequence(0, n), i -> struct(i, n - if(i = 0, 0, 1) as words, "
-        f"xxhash64(if(i = 0, line, {without_word('line', 'n', 'i')})) as hash))")).alias("v")).select("place", "v.*")
+    variants = line_variants(lines)
     meeting = variants.groupBy("hash", "words", "i").agg(F.min("place").alias("earliest"))
     whole = F.min(F.when(F.col("i") == 0, F.col("earliest")))
     longer = F.min(F.when(F.col("i") > 0, F.col("earliest")))

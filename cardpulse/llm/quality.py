@@ -8,21 +8,22 @@ numpy inside Spark tasks over all documents and their whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import free_name
+from .common import free_name, stored
 
 CHUNK, OVERLAP = 512, 64
 FILTERS, WIDTH = 16, 4
 SAMPLE_PER_LABEL = 2500
-SAMPLE_CHUNKS = 4
 KEEP_SCORE = 0.3
 
 
@@ -48,14 +49,29 @@ class ByteConvNet:
         # Two neighbouring bytes are looked up at once.
         self.pairs = [(t[j][:, None] + t[j + 1][None]).reshape(65536, -1) for j in range(0, WIDTH, 2)]
 
-    def pooled(self, rows: np.ndarray) -> np.ndarray:
-        """The largest response of each filter in each chunk."""
+    def responses(self, rows: np.ndarray) -> np.ndarray:
+        """What each filter makes of each place in each chunk, without its bias."""
         codes = (rows[:, :-1].astype(np.intp) << 8) | rows[:, 1:]
         positions = CHUNK - WIDTH + 1
         found = self.pairs[0].take(codes[:, :positions], axis=0)
         for k, pair in enumerate(self.pairs[1:], 1):
             found += pair.take(codes[:, 2 * k:2 * k + positions], axis=0)
-        return np.maximum(found.max(axis=1) + self.filter_bias, 0)
+        return found
+
+    def pooled(self, rows: np.ndarray) -> np.ndarray:
+        """The largest response of each filter in each chunk."""
+        return np.maximum(self.responses(rows).max(axis=1) + self.filter_bias, 0)
+
+    def picked(self, rows: np.ndarray, block: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's largest response in each chunk, and the ``WIDTH`` bytes that gave it."""
+        tops, seen = [], []
+        for a in range(0, len(rows), block):
+            part = rows[a:a + block]
+            found = self.responses(part)
+            at = found.argmax(axis=1)
+            tops.append(np.take_along_axis(found, at[:, None], 1)[:, 0] + self.filter_bias)
+            seen.append(np.stack([np.take_along_axis(part, at + j, 1) for j in range(WIDTH)], axis=1))
+        return np.concatenate(tops), np.concatenate(seen)
 
     def scores(self, texts: list[str | None], block: int = 64) -> np.ndarray:
         """Probability of label 1 for each whole text; null counts as empty."""
@@ -77,43 +93,40 @@ class ByteConvNet:
         return 1 / (1 + np.exp(-(totals / counts[:, None] @ self.weight + self.bias)))
 
 
-def train(samples: list[np.ndarray], labels: np.ndarray, weights: np.ndarray,
-          steps: int = 800, batch: int = 50, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
-    """Fit the network with Adam; ``samples`` holds the chunks of each document."""
+def train(read: Callable[[], Iterable[Row]], steps: int = 300, batch: int = 50, rate: float = 0.02, seed: int = 7) -> ByteConvNet:
+    """Fit the network with Adam on whole texts.
+
+    Each call of ``read`` goes once through the samples: ``data`` (bytes), ``label`` and ``weight``, in
+    mixed order. Of a text only what the filters picked in each chunk is kept until its gradient.
+    """
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.3, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), np.zeros(1)]
-    if not samples:
-        return ByteConvNet(*values[:3], 0.0)
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     step = 0
     while step < steps:
-        order = rng.permutation(len(samples))
-        for a in range(0, len(order), batch):
-            picked = order[a:a + batch]
-            rows = np.concatenate([samples[i] for i in picked])
-            owner = np.repeat(np.arange(len(picked)), [len(samples[i]) for i in picked])
-            share = 1 / np.bincount(owner)[owner]
-            table, filter_bias, weight, bias = values
-            positions = CHUNK - WIDTH + 1
-            t32 = table.astype(np.float32)
-            found = sum(t32[j].take(rows[:, j:j + positions], axis=0) for j in range(WIDTH))
-            at = found.argmax(axis=1)
-            top = np.take_along_axis(found, at[:, None], 1)[:, 0] + filter_bias
-            pooled = np.maximum(top, 0)
-            means = np.zeros((len(picked), FILTERS))
-            np.add.at(means, owner, pooled * share[:, None])
-            error = 1 / (1 + np.exp(-(means @ weight + bias[0]))) - labels[picked]
-            error *= weights[picked] / weights[picked].sum()
-            back = (error[owner] * share)[:, None] * weight * (top > 0)
-            slopes = [np.zeros_like(table), back.sum(axis=0), means.T @ error, np.array([error.sum()])]
+        samples, before = iter(read()), step
+        while step < steps and (rows := list(islice(samples, batch))):
+            net = ByteConvNet(*values[:3], float(values[3][0]))
+            tops, picked = zip(*(net.picked(chunks(row["data"])) for row in rows))
+            owner = np.repeat(np.arange(len(rows)), [len(top) for top in tops])
+            top, seen, share = np.concatenate(tops), np.concatenate(picked), 1 / np.bincount(owner)[owner]
+            means = np.zeros((len(rows), FILTERS))
+            np.add.at(means, owner, np.maximum(top, 0) * share[:, None])
+            weights = np.array([row["weight"] for row in rows])
+            error = 1 / (1 + np.exp(-(means @ net.weight + net.bias))) - np.array([row["label"] for row in rows])
+            error *= weights / weights.sum()
+            back = (error[owner] * share)[:, None] * net.weight * (top > 0)
+            slopes = [np.zeros_like(net.table), back.sum(axis=0), means.T @ error, np.array([error.sum()])]
             for j in range(WIDTH):
-                np.add.at(slopes[0][j], (np.take_along_axis(rows, at + j, 1), np.arange(FILTERS)), back)
+                np.add.at(slopes[0][j], (seen[:, j], np.arange(FILTERS)), back)
             step += 1
             for v, g, (m, s) in zip(values, slopes, moments):
                 m += 0.1 * (g - m)
                 s += 0.001 * (g * g - s)
                 v -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    return ByteConvNet(values[0], values[1], values[2], float(values[3][0]))
+        if step == before:  # nothing to learn from: all texts score alike
+            return ByteConvNet(values[0], values[1], np.zeros(FILTERS), 0.0)
+    return ByteConvNet(*values[:3], float(values[3][0]))
 
 
 def held_out(id_col: str) -> F.Column:
@@ -126,36 +139,23 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str = "qualit
                     per_label: int = SAMPLE_PER_LABEL) -> ByteConvNet:
     """Train on up to ``per_label`` documents of each label that are not held out.
 
-    Of each document, ``SAMPLE_CHUNKS`` chunks spread over its whole length are used. Documents
-    are picked by a hash of their id, and each label weighs what it weighs among all labelled
-    documents. Rows with a null id or label are left out. Without any label all scores are alike.
+    Their whole texts are stored and read again for each round, a batch at a time, so the driver never
+    holds them all. Documents are picked by a hash of their id, and each label weighs what it weighs
+    among all labelled documents. Rows with a null id or label are left out. Without any label all
+    scores are alike.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1) & F.col("id").isNotNull() & ~held_out("id")))
     shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    picked = None
-    for label in sorted(shares):
-        some = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
-        picked = some if picked is None else picked.union(some)
-    if picked is None:
-        return train([], np.zeros(0), np.zeros(0))
-
-    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            data = []
-            for text in frame["text"]:
-                rows = chunks((text or "").encode("utf-8", "replace"))
-                data.append(rows[np.unique(np.linspace(0, len(rows) - 1, SAMPLE_CHUNKS).astype(int))].tobytes())
-            yield pd.DataFrame({"id": frame["id"].astype(str), "label": frame["label"], "data": data})
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = texts.join(picked, "id").mapInPandas(spread, "id string, label int, data binary").collect()
-    rows.sort(key=lambda r: (r["id"], r["label"], r["data"]))
-    found = np.array([r["label"] for r in rows], float)
-    weight = np.array([shares[r["label"]] for r in rows], float)
-    for label in shares:
-        weight[found == label] /= max(1, (found == label).sum())
-    return train([np.frombuffer(r["data"], np.uint8).reshape(-1, CHUNK) for r in rows], found, weight)
+    if not shares:
+        return train(list)
+    picked = reduce(DataFrame.union, [
+        known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
+        .withColumn("weight", F.lit(count / min(count, per_label))) for label, count in sorted(shares.items())])
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("data"))
+    mixed = texts.join(picked, "id").orderBy(F.xxhash64(F.lit("mixed"), "id"), "label", "data")
+    samples = stored(mixed.select("data", "label", "weight"), "labelled-texts")
+    return train(samples.toLocalIterator)
 
 
 def with_scores(docs: DataFrame, model: ByteConvNet, score_col: str, text_col: str = "text") -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from ..tables import read_table
 
 SCALE = 1024
@@ -111,21 +112,22 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, query_block: int
     than ``k``. Vectors that are null or hold null or non-finite components take no part.
     Components that only one of two vectors has count as 0. Each repeated row is a candidate of
     its own; of a repeated query id the smallest vector asks. Queries go to the executors in blocks
-    of about ``query_block``, so memory doesn't grow with their number.
+    of about ``query_block``, and each block's result is stored before the next one starts, so neither
+    memory nor the plan grows with their number.
     """
     candidates = usable(vectors)
     queries = candidates.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-queries.count() // query_block)
-    found = None
+    path = work_dir(vectors.sparkSession, "nearest")
     for block in range(blocks):
         mine = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").toPandas()
         if mine.empty:
             continue
-        part = block_top_k(candidates, mine["vec_id"].to_numpy(np.int64),
-                           scaled(mine["embedding"], max(map(len, mine["embedding"]))), k)
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = candidates.where("false").select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0).cast("long").alias("score"))
+        block_top_k(candidates, mine["vec_id"].to_numpy(np.int64), scaled(mine["embedding"], max(map(len, mine["embedding"]))),
+                    k).write.mode("append").parquet(path)
+    if not blocks:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    found = vectors.sparkSession.read.schema("query_id long, vec_id long, score long").parquet(path)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

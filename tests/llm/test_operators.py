@@ -82,7 +82,9 @@ def one_word_apart(a, b):
                for i in range(max(len(a), len(b)))) or a == b
 
 
-def test_line_dedup_equals_brute_force(spark):
+@pytest.mark.parametrize("long_line", [256, 7])
+def test_line_dedup_equals_brute_force(spark, monkeypatch, long_line):
+    monkeypatch.setattr(lines, "LONG_LINE", long_line)
     rng = random.Random(5)
     texts = [None, ""] + ["\n".join(" ".join(rng.choice("ab") for _ in range(rng.randrange(11)))
                                     for _ in range(rng.randrange(4))) for _ in range(150)]
@@ -99,6 +101,12 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in lines.dedup_lines(documents(spark, texts)).collect()} == expected
 
 
+def test_near_lines_of_very_many_words(spark):
+    words = [f"w{i}" for i in range(30_000)]
+    texts = [" ".join(words), " ".join(words[:20_000] + ["new"] + words[20_000:]), " ".join(words[2:])]
+    assert {r.doc_id: r.n_removed for r in lines.dedup_lines(documents(spark, texts)).collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_short_lines_go_only_if_equal(spark):
     # Made-up lines: short ones, a script without spaces, and blank ones.
     texts = ["All rights reserved.\n\n \t\n没有空格的一行文字", "All rights reserved.\n\n \t\nNo rights reserved.", "没有空格的一行文字\nnew\nnew"]
@@ -195,6 +203,26 @@ def test_quality_on_held_out_documents(spark):
     assert held_out and all(r.predicted == r.doc_id % 2 for r in held_out)
 
 
+def test_quality_is_learned_from_the_middle_of_long_texts(spark):
+    """Made-up texts of some twelve chunks that differ only in their middle."""
+    rng = random.Random(4)
+    filler = ["the", "of", "thing", "and", "winter", "rain"]
+    texts = [" ".join([rng.choice(filler) for _ in range(450)] + ["zq" if i % 2 else "xk"] * 300 + [rng.choice(filler) for _ in range(450)])
+             for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scored = [r for r in quality.score_documents(documents(spark, texts), labels).collect() if r.held_out]
+    assert scored and all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_plan_of_vector_search_does_not_grow_with_the_queries(spark):
+    rows = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+
+    def plan(block):
+        return vectors.top_k(rows, F.lit(True), k=2, query_block=block)._jdf.queryExecution().optimizedPlan().toString().count("\n")
+
+    assert plan(10) == plan(60)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = documents(spark, ["a"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
