@@ -60,16 +60,15 @@ def line_variants(lines: DataFrame) -> DataFrame:
     longer one the words before and after the gap are hashed, which running hashes give at once; a line as
     it is then comes once for every place where another may have a word more.
     """
-    short = lines.where(F.col("n") <= LONG_LINE + 1).select("place", F.explode(F.expr(
-        f"transform(sequence(if(n > {LONG_LINE}, 1, 0), n), i -> struct(i, n - if(i = 0, 0, 1) as words, "
-        f"xxhash64(if(i = 0, line, {without_word('line', 'n', 'i')})) as hash))")).alias("v"))
+    cut = (f"transform(sequence(if(n > {LONG_LINE}, 1, 0), n), i -> struct(i, n - if(i = 0, 0, 1) as words, "
+           f"xxhash64(if(i = 0, line, {without_word('line', 'n', 'i')})) as hash))")
     first, last = running_hashes("split(line, ' ')"), running_hashes("reverse(split(line, ' '))")
-    long = lines.where(F.col("n") > LONG_LINE).select("place", F.explode(F.expr(f"""
-        flatten(transform(array(struct({first} as first, {last} as last)), h -> concat(
-            transform(sequence(1, n + 1), i -> struct(0 as i, n as words, xxhash64(h.first[i - 1], h.last[n + 1 - i], i) as hash)),
-            if(n = {LONG_LINE} + 1, array(), transform(sequence(1, n), i ->
-                struct(1 as i, n - 1 as words, xxhash64(h.first[i - 1], h.last[n - i], i) as hash))))))""")).alias("v"))
-    return short.union(long).select("place", "v.*")
+    joined = f"""flatten(transform(array(struct({first} as first, {last} as last)), h -> concat(
+        transform(sequence(1, n + 1), i -> struct(0 as i, n as words, xxhash64(h.first[i - 1], h.last[n + 1 - i], i) as hash)),
+        if(n = {LONG_LINE} + 1, array(), transform(sequence(1, n), i ->
+            struct(1 as i, n - 1 as words, xxhash64(h.first[i - 1], h.last[n - i], i) as hash))))))"""
+    variants = f"concat(if(n > {LONG_LINE} + 1, array(), {cut}), if(n <= {LONG_LINE}, array(), {joined}))"
+    return lines.select("place", F.explode(F.expr(variants)).alias("v")).select("place", "v.*")
 
 
 def one_word_apart(a: str, b: str) -> Column:
