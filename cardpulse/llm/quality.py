@@ -25,6 +25,7 @@ CHUNK, OVERLAP = 512, 64
 FILTERS, WIDTH = 16, 4
 SAMPLE_PER_LABEL = 2500
 KEEP_SCORE = 0.3
+HELD_BYTES = 32 << 20
 
 
 def chunks(data: bytes) -> np.ndarray:
@@ -139,8 +140,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str = "qualit
                     per_label: int = SAMPLE_PER_LABEL) -> ByteConvNet:
     """Train on up to ``per_label`` documents of each label that are not held out.
 
-    Their whole texts are stored and read again for each round, a batch at a time, so the driver never
-    holds them all. Documents are picked by a hash of their id, and each label weighs what it weighs
+    Their whole texts are stored. The driver holds them if they have at most ``HELD_BYTES``, and else
+    reads them again for each round, a batch at a time. Documents are picked by a hash of their id, and each label weighs what it weighs
     among all labelled documents. Rows with a null id or label are left out. Without any label all
     scores are alike.
     """
@@ -155,6 +156,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str = "qualit
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("data"))
     mixed = texts.join(picked, "id").orderBy(F.xxhash64(F.lit("mixed"), "id"), "label", "data")
     samples = stored(mixed.select("data", "label", "weight"), "labelled-texts")
+    if (samples.agg(F.sum(F.octet_length("data"))).first()[0] or 0) <= HELD_BYTES:
+        rows = samples.collect()
+        return train(lambda: rows)
     return train(samples.toLocalIterator)
 
 

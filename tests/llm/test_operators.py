@@ -191,7 +191,9 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
-def test_quality_on_held_out_documents(spark):
+@pytest.mark.parametrize("held_bytes", [1 << 20, 0])
+def test_quality_on_held_out_documents(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(quality, "HELD_BYTES", held_bytes)
     rng = random.Random(2)
     words = ["the", "of", "thing", "and", "winter", "rain"]
     good = [" ".join(rng.choice(words) for _ in range(60)) + "." for _ in range(200)]
