@@ -1,13 +1,16 @@
-"""Jobs that keep the stored tables in order: one transaction history, and a card table without conflicts."""
+"""Jobs that keep the stored tables in order: one transaction history, a card table without conflicts,
+transactions recovered from faulty messages, and no trace of removed cards."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.schemas import CARD_FIELDS, TABLE_FIELDS
+from ..functions.schemas import CARD_FIELDS, MESSAGE_FIELDS, TABLE_FIELDS
 from ..operators.decode import decode_transactions
+from ..operators.erasure import removed_traces, without_removed_cards
 from ..operators.holders import settle_cards
 from ..operators.ingest import judge_log_lines, judge_messages
+from ..operators.recovery import recover_transactions
 from ..session import use_job_settings, work_dir
 from ..sinks.files import write_unique_cards
 from ..storage import write_once
@@ -19,6 +22,14 @@ from .transactions import DECODED_MESSAGES_SQL, UNWRAPPED_MESSAGES_SQL
 
 HISTORY_COLUMNS = ["source", *TABLE_FIELDS]
 
+# Tables that hold card numbers: the columns to search, and those that tell a table's rows apart.
+SEARCHED_TABLES = {
+    "txn_topic": (["key", "value"], ["partition", "offset"]),
+    "feed_topic": (["key", "value"], ["partition", "offset"]),
+    "txn_log": (["card_no"], ["card_no"]),
+    "card_changes": (["card_no"], ["card_no"]),
+}
+
 # DuckDB reference SQL.
 TRANSACTION_HISTORY_SQL = "SELECT 'log' AS source, * EXCLUDE (log_file) FROM (" + VALID_LOG_ROWS_SQL + """)
 UNION ALL BY NAME
@@ -93,3 +104,38 @@ def card_table_repair(spark: SparkSession, tables_dir: str, out_dir: str | None
     stored = spark.read.parquet(run)
     write_unique_cards(stored, f"{root}/cards")
     return stored
+
+
+def transaction_recovery(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the transactions that can be read from all messages, small faults mended; return them.
+
+    The table lies under ``<out_dir>/transactions``. Records that stay unreadable or incomplete are
+    beside them in the partition ``outcome=quarantine``, with their raw value.
+    """
+    use_job_settings(spark)
+    path = f"{out_dir or work_dir(spark, 'transaction-recovery')}/transactions"
+    judged = recover_transactions(read_table(spark, tables_dir, "txn_topic", spread=True))
+    outcome = F.when(F.col("valid"), "valid").otherwise("quarantine").alias("outcome")
+    stored = judged.select("partition", "offset", *MESSAGE_FIELDS, "recovered", "value", outcome)
+    stored.write.partitionBy("outcome").parquet(path)
+    clean = spark.read.schema(stored.schema).parquet(path).where(F.col("outcome") == "valid")
+    return clean.select("partition", "offset", *MESSAGE_FIELDS, "recovered")
+
+
+def removed_card_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write topics, log and card changes without any row that names a card missing in the card table.
+
+    The cleaned tables lie under ``out_dir`` by their own names; the given ones stay. Nothing else is
+    stored on the way, as it would hold the numbers to be erased. Returns what each table lost.
+    """
+    use_job_settings(spark)
+    root = out_dir or work_dir(spark, "removed-card-erasure")
+    cards = read_table(spark, tables_dir, "cards")
+    lost = []
+    for name, (searched, row_key) in SEARCHED_TABLES.items():
+        table, path = read_table(spark, tables_dir, name), f"{root}/{name}.parquet"
+        without_removed_cards(table, searched, row_key, cards).write.parquet(path)
+        before, kept = table.count(), spark.read.schema(table.schema).parquet(path).count()
+        removed = removed_traces(table, searched, row_key, cards).select("trace").distinct().count()
+        lost.append((name, before, before - kept, removed))
+    return spark.createDataFrame(lost, "table_name string, rows_before long, rows_erased long, cards_erased long")
