@@ -42,12 +42,17 @@ def slices(batch: pa.RecordBatch, column: int = 1, size: int = SLICE_BYTES) -> I
 
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 256 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for a broadcast join if it is proven to have at most ``max_rows`` rows.
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast join if it is proven to have at most ``BROADCAST_ROWS`` rows
+    and, written out as text, ``BROADCAST_BYTES`` bytes.
 
-    Call it on a stored table, whose rows are cheap to count. A larger one is returned as it is,
-    and Spark joins it by a shuffle.
+    Call it on a stored table, which is cheap to measure. A larger one is returned as it is, and
+    Spark joins it by a shuffle.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    if df.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df

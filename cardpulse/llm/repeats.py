@@ -10,6 +10,9 @@ orders them, and neighbours that share 100 bytes are verified byte by byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ ANCHOR = 24
 BASE = 0x9E3779B97F4A7C15 | 1
 UNBASE = pow(BASE, -1, 1 << 64)
 SUFFIXES_AT_ONCE = 200_000
+BLOCK_BYTES = 4 << 20
 CROWDED = 5_000
 
 
@@ -58,9 +62,9 @@ class PrefixHashes:
 def anchored_runs(data: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, ...]:
     """Cut the starts of all ``span``-byte strings into runs that share an anchor.
 
-    Returns, for each run, the anchor's hash, a hash of all bytes that the run's strings cover
-    together with the anchor's place in them, the first start, the number of starts, and how
-    many bytes the anchor lies behind the first start.
+    Returns, for each run, the anchor's hash, both halves of a strong digest of all bytes that the
+    run's strings cover, the first start, the number of starts, and how many bytes the anchor lies
+    behind the first start.
     """
     hashes = PrefixHashes(data)
     least = hashes.of_all(ANCHOR)
@@ -77,9 +81,21 @@ def anchored_runs(data: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, ...]:
     least, place = smaller(slice(None, starts), slice(width - reach, width - reach + starts))
     first = np.flatnonzero(np.diff(place, prepend=-1))
     count = np.diff(np.append(first, starts))
-    lead = place[first] - first
-    body = hashes.of(first, count + span - 1) * np.uint64(BASE) + lead.astype(np.uint64)
-    return least[first].view(np.int64), body.view(np.int64), first, count, lead
+    text, ends = memoryview(data), first + count + span - 1
+    digests = b"".join([blake2b(text[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), ends.tolist())])
+    body, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return least[first].view(np.int64), body, check, first, count, place[first] - first
+
+
+def runs_by_block(data: np.ndarray, span: int = SPAN, block: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
+    """``anchored_runs`` of a text of any length, in memory that a block of it takes.
+
+    Blocks overlap so that each string lies in one. A run that is cut at their border loses nothing:
+    its parts keep the anchor, and are compared string by string with runs that are cut elsewhere.
+    """
+    for start in range(0, len(data) - span + 1, block):
+        anchor, body, check, first, count, lead = anchored_runs(data[start:start + block + span - 1], span)
+        yield anchor, body, check, first + start, count, lead
 
 
 def common_length(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -140,8 +156,8 @@ def repeated_starts(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, s
     return ordered[near[np.concatenate(same)] + 1]
 
 
-def passage_runs(texts: DataFrame, span: int) -> DataFrame:
-    """The anchored runs of all texts: ``anchor``, ``body``, ``doc_id``, ``first``, ``n``, ``lead``.
+def passage_runs(texts: DataFrame, span: int, block: int = BLOCK_BYTES) -> DataFrame:
+    """The anchored runs of all texts: ``anchor``, ``body``, ``check``, ``doc_id``, ``first``, ``n``, ``lead``.
 
     Of equal runs within a batch only the earliest keeps its anchor. The others certainly repeat;
     they have ``lead`` -1 and any anchor, so that a frequent passage doesn't fill one task.
@@ -151,27 +167,27 @@ def passage_runs(texts: DataFrame, span: int) -> DataFrame:
         for batch in batches:
             rows, parts = [], []
             for row, text in enumerate(batch.column(1)):
-                if len(text.as_buffer()) >= span:
-                    parts.append(anchored_runs(np.frombuffer(text.as_buffer(), np.uint8), span))
-                    rows.append(np.full(len(parts[-1][0]), row))
+                for part in runs_by_block(np.frombuffer(text.as_buffer(), np.uint8), span, block):
+                    parts.append(part)
+                    rows.append(np.full(len(part[0]), row))
             if not parts:
                 continue
-            anchor, body, first, n, lead = (np.concatenate(column) for column in zip(*parts))
+            anchor, body, check, first, n, lead = (np.concatenate(column) for column in zip(*parts))
             row = np.concatenate(rows)
             age = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)[1][row]
-            order = np.lexsort((first, age, body, anchor))
-            equal = (np.diff(anchor[order]) == 0) & (np.diff(body[order]) == 0)
+            order = np.lexsort((first, age, check, body, anchor))
+            equal = (np.diff(anchor[order]) == 0) & (np.diff(body[order]) == 0) & (np.diff(check[order]) == 0)
             moved = (np.diff(age[order]) != 0) | (np.diff(first[order]) != 0)
             later = order[1:][equal & moved]
             lead[later] = -1
             anchor[later] = body[later] ^ (row[later] * 1_000_003 + first[later]) * 0x5851F42D4C957F2D
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(body), batch.column(0).take(pa.array(row)), pa.array(first.astype(np.int32)),
-                 pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32))],
-                ["anchor", "body", "doc_id", "first", "n", "lead"])
+                [pa.array(anchor), pa.array(body), pa.array(check), batch.column(0).take(pa.array(row)),
+                 pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32))],
+                ["anchor", "body", "check", "doc_id", "first", "n", "lead"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"anchor long, body long, doc_id {id_type}, first int, n int, lead int")
+    return texts.mapInArrow(cut, f"anchor long, body long, check long, doc_id {id_type}, first int, n int, lead int")
 
 
 def repeated_runs(runs: DataFrame, span: int) -> DataFrame:
@@ -181,10 +197,11 @@ def repeated_runs(runs: DataFrame, span: int) -> DataFrame:
     each kind is only returned if its anchor has other kinds, too: parts of it may repeat.
     """
     same_anchor = Window.partitionBy("anchor")
-    by_age = same_anchor.orderBy("body", "doc_id", "first")
+    by_age = same_anchor.orderBy("body", "check", "doc_id", "first")
     moved = (F.lag("doc_id").over(by_age) != F.col("doc_id")) | (F.lag("first").over(by_age) != F.col("first"))
-    repeats = F.coalesce((F.col("lead") < 0) | ((F.lag("body").over(by_age) == F.col("body")) & moved), F.lit(False))
-    mixed = F.min("body").over(same_anchor) != F.max("body").over(same_anchor)
+    equal = (F.lag("body").over(by_age) == F.col("body")) & (F.lag("check").over(by_age) == F.col("check"))
+    repeats = F.coalesce((F.col("lead") < 0) | (equal & moved), F.lit(False))
+    mixed = reduce(or_, [F.min(c).over(same_anchor) != F.max(c).over(same_anchor) for c in ("body", "check")])
     return (runs.withColumns({"whole": repeats, "mixed": mixed}).where("whole OR mixed")
             .select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n") + span - 1).alias("end"),
                     F.when(~F.col("whole"), F.col("anchor")).alias("anchor"), "lead"))
@@ -254,9 +271,9 @@ def crowded_repeats(fragments: DataFrame, span: int) -> DataFrame:
     return later.select("doc_id", "start", (F.col("start") + span).alias("end"))
 
 
-def repeated_ranges(texts: DataFrame, span: int, crowded: int = CROWDED) -> DataFrame:
+def repeated_ranges(texts: DataFrame, span: int, crowded: int = CROWDED, block: int = BLOCK_BYTES) -> DataFrame:
     """Byte ranges ``doc_id``, ``start``, ``end`` that together cover every repeated ``span``-byte string."""
-    found = stored(repeated_runs(passage_runs(texts, span), span), "repeated-runs")
+    found = stored(repeated_runs(passage_runs(texts, span, block), span), "repeated-runs")
     ranges = found.where("anchor IS NULL").select("doc_id", "start", "end")
     differing = found.where("anchor IS NOT NULL")
     many = stored(differing.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
@@ -273,16 +290,16 @@ def repeated_ranges(texts: DataFrame, span: int, crowded: int = CROWDED) -> Data
 
 def without_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[dict]]:
     """What is left of ``data`` without the ranges, and the ranges joined where they touch."""
-    size = len(data)
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(np.minimum(ends, size), minlength=size + 1)
-    covered = change.cumsum()[:size] > 0
-    edges = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-    spans = [{"start": int(a), "end": int(b)} for a, b in edges]
-    return np.frombuffer(data, np.uint8)[~covered].tobytes(), spans
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order].astype(np.int64), np.maximum.accumulate(np.minimum(ends[order], len(data)))
+    opens = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    begins, closes = starts[opens].tolist(), reach[np.append(opens[1:], len(starts)) - 1].tolist()
+    kept = b"".join([data[a:b] for a, b in zip([0, *closes], [*begins, len(data)])])
+    return kept, [{"start": a, "end": b} for a, b in zip(begins, closes) if a < b]
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", text_col: str = "text",
-                   crowded: int = CROWDED) -> DataFrame:
+                   crowded: int = CROWDED, block: int = BLOCK_BYTES) -> DataFrame:
     """Remove every byte that lies in a ``span``-byte string which also starts earlier.
 
     Earlier means a smaller id, or the same document and an earlier start; strings overlap
@@ -291,11 +308,12 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", te
     ``spans`` (``start`` and ``end`` of each removed stretch). A null text is empty. Rows that
     repeat an id with the same text are one document and all keep the same bytes; a text
     without an id neither loses bytes nor makes others lose any. Other columns are not read.
-    Anchors with over ``crowded`` different surroundings are compared string by string.
+    Anchors with over ``crowded`` different surroundings are compared string by string. Texts are
+    searched in blocks of ``block`` bytes, so that memory doesn't grow with their length.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("data"))
-    ranges = repeated_ranges(texts.where("doc_id IS NOT NULL"), span, crowded)
+    ranges = repeated_ranges(texts.where("doc_id IS NOT NULL"), span, crowded, block)
     by_doc = stored(ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")),
                     "repeated-ranges")
 

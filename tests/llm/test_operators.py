@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.llm import (archive, decontamination, lines, packing, quality, repeats, simhash, tokens, urls, vectors)
+from cardpulse.llm import (archive, common, decontamination, lines, packing, quality, repeats, simhash, tokens, urls, vectors)
 
 DOCS = "doc_id long, text string, Bits string, n_chars int"
 
@@ -60,8 +60,9 @@ def test_overfull_shards_lose_no_link(spark):
     assert len(set(group)) == 1
 
 
-@pytest.mark.parametrize("crowded", [10_000, 2])
-def test_repeated_text_equals_brute_force(spark, crowded):
+@pytest.mark.parametrize("crowded, block, broadcast_bytes", [(10_000, 1 << 20, 1 << 20), (2, 1 << 20, 0), (10_000, 130, 0)])
+def test_repeated_text_equals_brute_force(spark, crowded, block, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(common, "BROADCAST_BYTES", broadcast_bytes)
     texts, seen, expected = odd_texts(), set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -71,7 +72,7 @@ def test_repeated_text_equals_brute_force(spark, crowded):
                 gone[s:s + 100] = True
             seen.add(data[s:s + 100])
         expected[i] = bytes(np.frombuffer(data, np.uint8)[~gone])
-    found = repeats.remove_repeats(documents(spark, texts).repartition(4), crowded=crowded)
+    found = repeats.remove_repeats(documents(spark, texts).repartition(4), crowded=crowded, block=block)
     assert {r.doc_id: bytes(r.kept) for r in found.collect()} == expected
 
 
