@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# A run of exactly 16 digits that starts like a card number.
-CARD_TRACE = r"(?<![0-9])5[1-5][0-9]{14}(?![0-9])"
+# A run of exactly 16 digits that starts like a card number. The 5 stands first, so that only places with a 5 are looked at.
+CARD_TRACE = r"5(?<![0-9]5)[1-5][0-9]{14}(?![0-9])"
 
 
 def card_traces(*columns: Column) -> Column:
@@ -18,19 +18,18 @@ def card_traces(*columns: Column) -> Column:
 
 
 def removed_traces(table: DataFrame, searched: list[str], row_key: list[str], cards: DataFrame) -> DataFrame:
-    """Each ``row_key`` of ``table`` with each card number in its ``searched`` columns that ``cards`` lacks.
-
-    A row's traces follow from its key: rows that agree in it are copies.
-    """
+    """The ``row_key`` of each row of ``table`` with each card number in its ``searched`` columns that ``cards`` lacks."""
     kinds = dict(table.dtypes)
     texts = [F.decode(c, "ISO-8859-1") if kinds[c] == "binary" else F.col(c) for c in searched]
-    traces = table.select(*row_key, F.explode(card_traces(*texts)).alias("trace")).distinct()
-    # Only different numbers meet the card table, so a busy card is one row there.
-    removed = traces.select("trace").distinct().join(cards.select(F.col("card_no").alias("trace")), "trace", "left_anti")
-    return traces.join(removed, "trace")
+    traces = table.select(*row_key, F.explode(card_traces(*texts)).alias("trace"))
+    # The card table grows with the business. It is shuffled, as a broadcast would take all of it through the driver.
+    known = cards.select(F.col("card_no").alias("trace")).distinct().hint("merge")
+    return traces.join(known, "trace", "left_anti")
 
 
-def without_removed_cards(table: DataFrame, searched: list[str], row_key: list[str], cards: DataFrame) -> DataFrame:
-    """``table`` without the rows that hold the number of a card that ``cards`` lacks; copies of others stay."""
-    erased = removed_traces(table, searched, row_key, cards).select(*row_key).distinct()
-    return table.join(erased, row_key, "left_anti").select(*table.columns)
+def without_traces(table: DataFrame, row_key: list[str], removed: DataFrame) -> DataFrame:
+    """``table`` without the rows that ``removed_traces`` found; copies of others stay.
+
+    A row's traces follow from its key: rows that agree in it are copies.
+    """
+    return table.join(removed.select(*row_key).distinct(), row_key, "left_anti").select(*table.columns)

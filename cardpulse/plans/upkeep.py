@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.schemas import CARD_FIELDS, MESSAGE_FIELDS, TABLE_FIELDS
 from ..operators.decode import decode_transactions
-from ..operators.erasure import removed_traces, without_removed_cards
+from ..operators.erasure import removed_traces, without_traces
 from ..operators.holders import settle_cards
 from ..operators.ingest import judge_log_lines, judge_messages
 from ..operators.recovery import recover_transactions
@@ -125,8 +125,9 @@ def transaction_recovery(spark: SparkSession, tables_dir: str, out_dir: str | No
 def removed_card_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write topics, log and card changes without any row that names a card missing in the card table.
 
-    The cleaned tables lie under ``out_dir`` by their own names; the given ones stay. Nothing else is
-    stored on the way, as it would hold the numbers to be erased. Returns what each table lost.
+    The cleaned tables lie under ``out_dir`` by their own names; the given ones stay. What is found is
+    cached while its table is written and dropped then, as it holds the numbers to be erased. Returns
+    what each table lost.
     """
     use_job_settings(spark)
     root = out_dir or work_dir(spark, "removed-card-erasure")
@@ -134,8 +135,13 @@ def removed_card_erasure(spark: SparkSession, tables_dir: str, out_dir: str | No
     lost = []
     for name, (searched, row_key) in SEARCHED_TABLES.items():
         table, path = read_table(spark, tables_dir, name), f"{root}/{name}.parquet"
-        without_removed_cards(table, searched, row_key, cards).write.parquet(path)
+        removed = removed_traces(table, searched, row_key, cards).persist()
+        try:
+            cards_erased = removed.select("trace").distinct().count()
+            # Planned once the cache is filled: its size tells whether the table's rows need a shuffle.
+            without_traces(table, row_key, removed).write.parquet(path)
+        finally:
+            removed.unpersist(blocking=True)
         before, kept = table.count(), spark.read.schema(table.schema).parquet(path).count()
-        removed = removed_traces(table, searched, row_key, cards).select("trace").distinct().count()
-        lost.append((name, before, before - kept, removed))
+        lost.append((name, before, before - kept, cards_erased))
     return spark.createDataFrame(lost, "table_name string, rows_before long, rows_erased long, cards_erased long")
