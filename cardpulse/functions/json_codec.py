@@ -44,11 +44,12 @@ def one_json_value(text: Column) -> Column:
 
     Spark's parsers stop after the first value, so a second message or other text behind it
     would be lost unseen. As an array item, anything but one value changes the array's length,
-    unless it closes the array itself; then it is no value of an object's field.
+    unless it closes the array itself; then it is no value of an object's field. Only a text with a
+    closing bracket can do that, so others are parsed once here.
     """
     one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     one_field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"w":0}')))) == 2
-    return F.when(one_item & one_field, text)
+    return F.when(one_item & (~F.contains(text, F.lit("]")) | one_field), text)
 
 
 def unwrap_json_string(text: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.times import parse_iso_time
 from ..operators.decode import decode_transactions
 from ..operators.enrich import feed_messages
-from ..operators.reports import tumbling_window
 from ..storage import numbered_folders, write_once
 from .jobs import run_trigger
 from .updates import current_rows, store_update
@@ -17,15 +16,39 @@ WINDOW_SECONDS = 300
 FEED_FIELDS = ["card_no", "gender", "card_type", "state", "txn_datetime", "amount", "expense_type"]
 
 
+def window_start(time: Column) -> Column:
+    """Start of the epoch-aligned window that holds ``time``. It names ``time`` once, so a time read from text is parsed once."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / WINDOW_SECONDS) * WINDOW_SECONDS)
+
+
 def message_sides(records: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed messages that transaction records call for, and those that the feed has, in one stream."""
-    def side(messages: DataFrame, wanted: int) -> DataFrame:
-        start = tumbling_window(parse_iso_time(F.get_json_object("value", "$.Datetime")), f"{WINDOW_SECONDS} seconds")["start"]
-        return messages.select("timestamp", start.alias("window_start"), F.sha2(F.to_json(F.struct("key", "value")), 256).alias("message"),
+    def side(messages: DataFrame, time: Column, wanted: int) -> DataFrame:
+        return messages.select("timestamp", window_start(time).alias("window_start"),
+                               F.sha2(F.to_json(F.struct("key", "value")), 256).alias("message"),
                                F.lit(wanted).alias("wanted"), F.lit(1 - wanted).alias("fed"))
 
-    called_for = feed_messages(decode_transactions(records, FEED_FIELDS, keep=["timestamp"], dedupe=False), keep=["timestamp"])
-    return side(called_for, 1).unionByName(side(feed.select("timestamp", F.col("key").cast("string"), F.col("value").cast("string")), 0))
+    rows = decode_transactions(records, FEED_FIELDS, keep=["timestamp"], dedupe=False)
+    # The value's Datetime is this time. As text, only years of four digits can be read back from the feed.
+    sent_at = F.when(F.year("txn_datetime").between(0, 9999), F.col("txn_datetime"))
+    called_for = side(feed_messages(rows, keep=["timestamp", "txn_datetime"]), sent_at, 1)
+    found = feed.select("timestamp", F.col("key").cast("string"), F.col("value").cast("string"))
+    found = found.withColumn("datetime", F.get_json_object("value", "$.Datetime"))
+    return called_for.unionByName(side(found, parse_iso_time(F.col("datetime")), 0))
+
+
+def message_counts(sides: DataFrame) -> DataFrame:
+    """How often each message was called for and found, with the last broker time.
+
+    Only messages with a difference keep a row of their own. All others of a window share one without
+    ``message``: they change no difference, whatever comes later.
+    """
+    def summed(rows: DataFrame, message: Column) -> DataFrame:
+        return rows.groupBy("window_start", message.alias("message")).agg(
+            F.sum("wanted").alias("wanted"), F.sum("fed").alias("fed"), F.max("timestamp").alias("timestamp"))
+
+    each = summed(sides, F.col("message"))
+    return summed(each, F.when(F.col("wanted") != F.col("fed"), F.col("message"))).withColumnRenamed("timestamp", "read_to")
 
 
 def window_losses(counts: DataFrame) -> DataFrame:
@@ -49,9 +72,7 @@ def start_feed_loss_alerts(records: DataFrame, feed: DataFrame, alerts_path: str
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = batch.groupBy("window_start", "message").agg(F.sum("wanted").alias("wanted"), F.sum("fed").alias("fed"),
-                                                              F.max("timestamp").alias("read_to"))
-        write_once(counts, f"{checkpoint}-counts/batch_id={batch_id}")
+        write_once(message_counts(batch), f"{checkpoint}-counts/batch_id={batch_id}")
         new = spark.read.parquet(f"{checkpoint}-counts/batch_id={batch_id}")
         clocks = numbered_folders(spark, f"{checkpoint}-clock", "batch_id=")
         earlier = max((n for n in clocks if n < batch_id), default=None)

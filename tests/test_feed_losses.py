@@ -47,3 +47,25 @@ def test_a_withheld_message_is_reported_when_its_window_closes(spark, tmp_path):
     assert reported() == [] and reported(close_all=True) == [(10, 2, 2)]
     arrive(40)
     assert reported() == [(10, 2, 2)]
+
+
+def test_matched_messages_are_stored_as_one_row_per_window(spark, tmp_path):
+    raw, feed, counts = str(tmp_path / "raw"), str(tmp_path / "feed"), str(tmp_path / "ck-counts")
+
+    def arrive(first, times, withheld):
+        """Made-up transactions of one card; the feed lacks the first ``withheld`` of them."""
+        values = [message(card_no="c", amount=i % 20, txn_datetime=time) for i, time in enumerate(times)]
+        topic_rows(spark, values, start_offset=first).write.mode("append").parquet(raw)
+        sent = feed_messages(decode_transactions(topic_rows(spark, values))).collect()[withheld:]
+        topic_rows(spark, [m.value for m in sent], keys=[m.key.encode() for m in sent], start_offset=first).write.mode("append").parquet(feed)
+        jobs.run_until_done(losses.start_feed_loss_alerts(
+            read_topic_stream(spark, "raw", path=raw), read_topic_stream(spark, "feed", path=feed), str(tmp_path / "alerts"),
+            str(tmp_path / "ck"), available_now=True))
+        rows = losses.reported_losses(spark, str(tmp_path / "alerts"), str(tmp_path / "ck"), close_all=True).collect()
+        return [(r.window_start, r.messages, r.missing) for r in rows]
+
+    # The last time has a year that the feed's text can't give back, so it belongs to no window.
+    assert arrive(0, [str(NOON)] * 20 + ["+10000-01-01 00:00:00"], withheld=1) == [(NOON, 20, 1)]
+    assert spark.read.parquet(counts).where("window_start IS NOT NULL").count() == 2
+    # The same messages again: one was matched before and is missing now.
+    assert arrive(100, [str(NOON)] * 2, withheld=2) == [(NOON, 22, 3)]
