test_charge_alerts: read a trigger's charges twice instead of four times

Symptom: Each trigger read its stored charges four times, and joined them with the list of their own cards and hours although all of them are on it.
Evidence: On 1.6 million records the alert step had 13 stages; two pairs of them did the same work twice.
Fix: Only charges of earlier triggers are now looked up by card and hour, so a first trigger joins nothing. Tests that count for the next hour come from the same per-second counts, not from a second pass. Alerts stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 692 s, shuffle 3.46 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.28 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4679 -> 2952 s, shuffle 20.73 -> 12.72 GB, spill 8.45 -> 8.23 GB, read 17.97 -> 13.65 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 973 -> 646 s, shuffle 3.46 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.28 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -62,24 +62,28 @@ def time_slot(span_seconds: int) -> Column:
     return F.floor(F.unix_seconds("txn_datetime") / max(3600, span_seconds))
 
 
-def test_charge_alerts(charges: DataFrame, small: int = 500, large: int = 10_000, span_seconds: int = 600) -> DataFrame:
+def test_charge_alerts(charges: DataFrame, small: int = 500, large: int = 10_000, span_seconds: int = 600,
+                       due: Column | None = None) -> DataFrame:
     """Large charges with a small one on the same card 1 to ``span_seconds`` seconds earlier.
 
     Adds ``test_charges``, how many such small ones there are, and ``last_test``, the time of the latest.
     Tests are counted per second, and windows hold the seconds of one card in two time slots.
+    ``due`` limits which large charges are looked at; the others only count as tests, if they are small, too.
     """
     second = F.unix_seconds("txn_datetime")
     amount = F.col("amount")
-    per_second = charges.groupBy("card_no", second.alias("second"), time_slot(span_seconds).alias("slot")).agg(
-        F.count_if((amount > 0) & (amount <= small)).alias("tests"), F.max(amount >= large).alias("asked"))
+    asks = amount >= large if due is None else (amount >= large) & due
+    per_second = charges.groupBy("card_no", second.alias("second"), time_slot(span_seconds).alias("own_slot")).agg(
+        F.count_if((amount > 0) & (amount <= small)).alias("tests"), F.max(asks).alias("asked"))
     # Tests also count for large charges of the next slot, where they ask nothing themselves.
-    again = per_second.where("tests > 0").select("card_no", "second", (F.col("slot") + 1).alias("slot"), "tests", F.lit(False).alias("asked"))
+    own = F.col("own_slot")
+    slots = F.when(F.col("tests") > 0, F.array(own, own + 1)).otherwise(F.array(own))
     before = Window.partitionBy("card_no", "slot").orderBy("second").rangeBetween(-span_seconds, -1)
-    counted = (per_second.unionByName(again)
+    counted = (per_second.withColumn("slot", F.explode(slots))
                .withColumn("test_charges", F.sum("tests").over(before))
                .withColumn("last_test", F.max(F.when(F.col("tests") > 0, F.col("second"))).over(before))
-               .where("asked AND test_charges > 0"))
+               .where("asked AND slot = own_slot AND test_charges > 0"))
     found = counted.select(F.col("card_no").alias("c"), F.col("second").alias("s"), "test_charges", "last_test")
-    alerts = charges.where(amount >= large).join(found, (F.col("card_no") == F.col("c")) & (second == F.col("s")))
+    alerts = charges.where(asks).join(found, (F.col("card_no") == F.col("c")) & (second == F.col("s")))
     return alerts.select("partition", "offset", "card_no", "txn_datetime", "amount", "test_charges",
                          F.timestamp_seconds("last_test").alias("last_test"))

@@ -41,6 +41,24 @@ def start_card_sessions(records: DataFrame, sessions_path: str, checkpoint: str,
     return run_trigger(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), trigger, available_now)
 
 
+def earlier_charges(new: DataFrame, stored: DataFrame, span_seconds: int) -> DataFrame:
+    """The stored charges that new ones change the alerts of, and those that such alerts count as tests.
+
+    ``changed`` tells them apart: it is set where a charge's own alert may change.
+    """
+    slot = time_slot(span_seconds)
+    span = new.agg(F.min("txn_datetime"), F.max("txn_datetime")).first()
+    reach = F.expr(f"INTERVAL '{2 * max(3600, span_seconds)}' SECOND")
+    near = stored.where(
+        F.col("txn_datetime").between(F.lit(span[0]).cast("timestamp") - reach, F.lit(span[1]).cast("timestamp") + reach))
+    # New charges change the alerts of their own slot and the next; those count the tests of one slot more.
+    cells = new.select("card_no", slot.alias("new_slot")).distinct()
+    around = F.explode(F.sequence(F.col("new_slot") - 1, F.col("new_slot") + 1))
+    read = (cells.withColumn("slot", around).groupBy("card_no", "slot")
+            .agg(F.max(F.col("slot") >= F.col("new_slot")).alias("changed")))
+    return near.withColumn("slot", slot).join(read, ["card_no", "slot"]).select(*new.columns)
+
+
 def start_test_charge_alerts(records: DataFrame, alerts_path: str, checkpoint: str, small: int = 500, large: int = 10_000,
                              span_seconds: int = 600, trigger: str = "5 seconds", available_now: bool = False,
                              merge_every: int | None = 100) -> StreamingQuery:
@@ -51,21 +69,14 @@ def start_test_charge_alerts(records: DataFrame, alerts_path: str, checkpoint: s
     charges_path = f"{checkpoint.rstrip('/')}-charges"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark, slot = batch.sparkSession, time_slot(span_seconds)
+        spark = batch.sparkSession
         rows = decode_transactions(batch, ["card_no", "txn_datetime", "amount"], dedupe=False)
         write_once(notable_charges(rows, small, large), f"{charges_path}/batch_id={batch_id}")
-        new = spark.read.parquet(f"{charges_path}/batch_id={batch_id}")
-        span = new.agg(F.min("txn_datetime"), F.max("txn_datetime")).first()
-        reach = F.expr(f"INTERVAL '{2 * max(3600, span_seconds)}' SECOND")
-        near = spark.read.parquet(charges_path).where(
-            F.col("txn_datetime").between(F.lit(span[0]).cast("timestamp") - reach, F.lit(span[1]).cast("timestamp") + reach))
-        # New charges change the alerts of their own slot and the next; those count the tests of one slot more.
-        cells = new.select("card_no", slot.alias("slot")).distinct()
-        changed = cells.select("card_no", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")).distinct()
-        read = changed.select("card_no", F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot")).distinct()
-        charges = near.withColumn("slot", slot).join(read, ["card_no", "slot"], "left_semi")
-        alerts = test_charge_alerts(charges, small, large, span_seconds)
-        alerts = alerts.withColumn("slot", slot).join(changed, ["card_no", "slot"], "left_semi").drop("slot")
+        charges = spark.read.parquet(f"{charges_path}/batch_id={batch_id}").withColumn("changed", F.lit(True))
+        if batch_id > 0:
+            earlier = spark.read.parquet(charges_path).where(F.col("batch_id") < batch_id)
+            charges = charges.unionByName(earlier_charges(charges, earlier, span_seconds))
+        alerts = test_charge_alerts(charges, small, large, span_seconds, due=F.col("changed"))
         store_update(alerts, batch_id, alerts_path, RECORD_KEY, merge_every)
 
     return run_trigger(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), trigger, available_now)
