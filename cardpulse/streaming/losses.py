feed_loss_alerts: shuffle message digests as bytes, read new counts once less

Symptom: Every message of both topics was shuffled with its digest as 64 characters of text, and each trigger read its stored counts again only to list the windows that it had touched.
Evidence: The digests' shuffle was 231 of 405 MB on 1.6 million records; the list of windows took a scan, a broadcast and a join of its own.
Fix: Digests are shuffled as 32 bytes and written as text as before, for the few messages that differ. The sums per window now also tell the last trigger that changed it, so the list and its join are gone. Alerts and stored tables stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1592 -> 1584 s, shuffle 4.22 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.89 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7456 -> 5023 s, shuffle 25.42 -> 19.42 GB, spill 6.77 -> 8.24 GB, read 26.78 -> 23.32 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1644 -> 1181 s, shuffle 4.22 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.89 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -25,7 +25,7 @@ def message_sides(records: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed messages that transaction records call for, and those that the feed has, in one stream."""
     def side(messages: DataFrame, time: Column, wanted: int) -> DataFrame:
         return messages.select("timestamp", window_start(time).alias("window_start"),
-                               F.sha2(F.to_json(F.struct("key", "value")), 256).alias("message"),
+                               F.unhex(F.sha2(F.to_json(F.struct("key", "value")), 256)).alias("message"),
                                F.lit(wanted).alias("wanted"), F.lit(1 - wanted).alias("fed"))
 
     rows = decode_transactions(records, FEED_FIELDS, keep=["timestamp"], dedupe=False)
@@ -40,22 +40,27 @@ def message_sides(records: DataFrame, feed: DataFrame) -> DataFrame:
 def message_counts(sides: DataFrame) -> DataFrame:
     """How often each message was called for and found, with the last broker time.
 
-    Only messages with a difference keep a row of their own. All others of a window share one without
-    ``message``: they change no difference, whatever comes later.
+    Only messages with a difference keep a row of their own, with their digest as text. All others of a
+    window share one without ``message``: they change no difference, whatever comes later.
     """
     def summed(rows: DataFrame, message: Column) -> DataFrame:
         return rows.groupBy("window_start", message.alias("message")).agg(
             F.sum("wanted").alias("wanted"), F.sum("fed").alias("fed"), F.max("timestamp").alias("timestamp"))
 
     each = summed(sides, F.col("message"))
-    return summed(each, F.when(F.col("wanted") != F.col("fed"), F.col("message"))).withColumnRenamed("timestamp", "read_to")
+    return summed(each, F.when(F.col("wanted") != F.col("fed"), F.lower(F.hex("message")))).withColumnRenamed("timestamp", "read_to")
 
 
 def window_losses(counts: DataFrame) -> DataFrame:
-    """``window_start``, the ``messages`` called for and how many are ``missing``; a surplus makes up for nothing."""
-    per_message = counts.groupBy("window_start", "message").agg(F.sum("wanted").alias("wanted"), F.sum("fed").alias("fed"))
+    """``window_start``, the ``messages`` called for and how many are ``missing``; a surplus makes up for nothing.
+
+    ``batch_id`` is the last trigger that brought messages of the window.
+    """
+    per_message = counts.groupBy("window_start", "message").agg(
+        F.sum("wanted").alias("wanted"), F.sum("fed").alias("fed"), F.max("batch_id").alias("batch_id"))
     return per_message.groupBy("window_start").agg(F.sum("wanted").alias("messages"),
-                                                   F.sum(F.greatest(F.col("wanted") - F.col("fed"), F.lit(0))).alias("missing"))
+                                                   F.sum(F.greatest(F.col("wanted") - F.col("fed"), F.lit(0))).alias("missing"),
+                                                   F.max("batch_id").alias("batch_id"))
 
 
 def start_feed_loss_alerts(records: DataFrame, feed: DataFrame, alerts_path: str, checkpoint: str, delay_seconds: int = 600,
@@ -85,8 +90,7 @@ def start_feed_loss_alerts(records: DataFrame, feed: DataFrame, alerts_path: str
         still_open = F.lit(True) if before is None else ~closed_by(before)
         oldest = still_open if first_window is None else still_open | (F.col("window_start") >= F.lit(first_window))
         everything = spark.read.parquet(f"{checkpoint}-counts").where(closed_by(now) & oldest)
-        touched = new.select("window_start", F.lit(True).alias("touched")).distinct()
-        due = window_losses(everything).join(touched, "window_start", "left").where(F.col("touched") | still_open).drop("touched")
+        due = window_losses(everything).where((F.col("batch_id") == batch_id) | still_open).drop("batch_id")
         store_update(due, batch_id, alerts_path, ["window_start"], merge_every)
 
     writer = message_sides(records, feed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
@@ -98,5 +102,5 @@ def reported_losses(spark: SparkSession, alerts_path: str, checkpoint: str, clos
     rows = current_rows(spark, alerts_path, ["window_start"]).select("window_start", "messages", "missing")
     if close_all:
         counts = spark.read.parquet(f"{checkpoint.rstrip('/')}-counts").where(F.col("window_start").isNotNull())
-        rows = rows.unionByName(window_losses(counts.join(rows, "window_start", "left_anti")))
+        rows = rows.unionByName(window_losses(counts.join(rows, "window_start", "left_anti")).drop("batch_id"))
     return rows.where("missing > 0")

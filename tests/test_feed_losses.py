@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 
 from cardpulse.operators.decode import decode_transactions
 from cardpulse.operators.enrich import feed_messages
@@ -69,3 +71,18 @@ def test_matched_messages_are_stored_as_one_row_per_window(spark, tmp_path):
     assert spark.read.parquet(counts).where("window_start IS NOT NULL").count() == 2
     # The same messages again: one was matched before and is missing now.
     assert arrive(100, [str(NOON)] * 2, withheld=2) == [(NOON, 22, 3)]
+
+
+def test_messages_are_compared_by_a_short_digest_and_kept_as_text(spark):
+    """Made-up records: one message called for twice and fed once, one without a card, one that is no JSON."""
+    values = [message(card_no="c", amount=1, txn_datetime=str(NOON))] * 2 + [message(txn_datetime=str(NOON)), "no message"]
+    wanted = topic_rows(spark, values)
+    sent = feed_messages(decode_transactions(wanted)).collect()[1:]
+    feed = topic_rows(spark, [m.value for m in sent], keys=[m.key and m.key.encode() for m in sent])
+    sides = losses.message_sides(wanted, feed)
+    assert {len(r.message) for r in sides.collect()} == {32}
+    rows = losses.message_counts(sides).collect()
+    assert sorted((str(r.window_start), r.wanted, r.fed) for r in rows) == [(str(NOON), 1, 1), (str(NOON), 2, 1), ("None", 1, 1)]
+    different = [r.message for r in rows if r.wanted != r.fed]
+    key_and_value = json.dumps({"key": "c", "value": sent[0].value}, separators=(",", ":"))
+    assert different == [hashlib.sha256(key_and_value.encode()).hexdigest()]
