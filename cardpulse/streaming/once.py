@@ -27,9 +27,9 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def offset_ranges(records: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The ranges of consecutive offsets that ``records`` cover, found block by block."""
-    keys = records.select(*RECORD_KEY, F.floor(F.col("offset") / block).alias("block")).distinct()
-    place = F.row_number().over(Window.partitionBy("partition", "block").orderBy("offset"))
+    """The ranges of consecutive offsets that ``records`` cover, found block by block. Copies share a place."""
+    keys = records.select(*RECORD_KEY, F.floor(F.col("offset") / block).alias("block"))
+    place = F.dense_rank().over(Window.partitionBy("partition", "block").orderBy("offset"))
     runs = (keys.withColumn("run", F.col("offset") - place).groupBy("partition", "block", "run")
             .agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
     return joined_ranges(runs.select("partition", "first", "last"))
@@ -47,18 +47,23 @@ def outside_ranges(records: DataFrame, ranges: DataFrame, block: int = BLOCK) ->
     return blocked.join(near, seen, "left_anti").drop("_block")
 
 
-def new_records(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+def new_records(batch: DataFrame, batch_id: int, ledger: str, path: str | None = None) -> DataFrame:
     """The records of a micro-batch that neither it nor an earlier one has delivered before.
 
     ``ledger`` is the folder of delivered ranges, one version per batch. A batch that runs again
-    is compared with the version before its own, so it gives the same records again.
+    is compared with the version before its own, so it gives the same records again. With ``path``
+    the records are stored there first and their ranges read from that, not from the topic again.
     """
     spark = batch.sparkSession
     versions = numbered_folders(spark, ledger, "through=")
     earlier = max((v for v in versions if v < batch_id), default=None)
-    ranges, fresh = offset_ranges(batch), distinct_records(batch)
-    if earlier is not None:
-        delivered = spark.read.parquet(versions[earlier])
-        ranges, fresh = joined_ranges(delivered.unionByName(ranges)), outside_ranges(fresh, delivered)
-    write_once(ranges, f"{ledger}/through={batch_id}")
+    delivered = None if earlier is None else spark.read.parquet(versions[earlier])
+    fresh = distinct_records(batch)
+    if delivered is not None:
+        fresh = outside_ranges(fresh, delivered)
+    if path:
+        write_once(fresh, path)
+        fresh = spark.read.schema(fresh.schema).parquet(path)
+    ranges = offset_ranges(fresh)
+    write_once(ranges if delivered is None else joined_ranges(delivered.unionByName(ranges)), f"{ledger}/through={batch_id}")
     return fresh

@@ -167,6 +167,24 @@ def test_ranges_of_a_gapless_topic_stay_flat(spark, tmp_path):
     assert sorted(delivered) == [(p, o) for p in range(3) for o in range(300)]
 
 
+def test_ranges_come_from_the_stored_copy_not_from_the_topic(spark, tmp_path):
+    """Two triggers of five rows with copies inside and across them; a counter tells how often topic rows are read."""
+    ledger, read = str(tmp_path / "ledger"), spark.sparkContext.accumulator(0)
+    schema = "partition int, offset bigint, value string"
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    for trigger, offsets in enumerate(([0, 1, 1, 2, 7], [2, 3, 7, 8, 8])):
+        rows = spark.sparkContext.parallelize([(0, o, None if o == 1 else "x") for o in offsets], 2).map(counted)
+        once.new_records(spark.createDataFrame(rows, schema), trigger, ledger, str(tmp_path / f"records/batch_id={trigger}"))
+        # A later trigger also looks up which earlier ranges lie near its rows.
+        assert read.value == (5, 15)[trigger]
+    assert sorted(r.offset for r in spark.read.parquet(str(tmp_path / "records")).collect()) == [0, 1, 2, 3, 7, 8]
+    assert sorted((r["first"], r["last"]) for r in spark.read.parquet(f"{ledger}/through=1").collect()) == [(0, 3), (7, 8)]
+
+
 def test_ranges_equal_brute_force(spark):
     import random
     rng, schema = random.Random(4), "partition int, offset bigint"
